@@ -6,12 +6,18 @@ Jobs read ``usage_records``, ``list_prices`` and, for job lifecycle flags,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import billing as ops
-from tessera.sources.tables import overwrite_table, read_table
+from tessera.operators import forecast
+from tessera.sources.tables import append_table, checkpoint_root, define_view, overwrite_table, read_table
 
 CURATED_USAGE_TABLE = "tessera_silver.usage_curated"
+FORECAST_TABLE = "tessera_gold.billing_forecast"
+FORECAST_VIEW = "detailed_billing_forecast"
 
 
 def _usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +90,40 @@ def late_usage_days(spark: SparkSession, folder: str, lag_days: int = 1) -> Data
     return ops.late_usage_days(_usage(spark, folder), lag_days)
 
 
+def forecast_input(spark: SparkSession, folder: str, unit: str = "DBU") -> DataFrame:
+    """Complete days of every (workspace, family) series, 'ALL' totals included."""
+    return forecast.series_rows(usage_subtotals(spark, folder, unit))
+
+
+def billing_forecast(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date | None = None,
+    table: str = FORECAST_TABLE,
+    view: str = FORECAST_VIEW,
+) -> DataFrame:
+    """Forecasts daily list cost 93 days ahead for every series.
+
+    The overall ('ALL', 'ALL') series replaces the forecast table; every
+    other series is then appended. The serving view over the table is
+    (re)defined. Run it once a day: ``as_of`` (default today) stamps the
+    rows as ``training_date``.
+    """
+    as_of = as_of or dt.date.today()
+    checkpoint_root(spark)
+    series = forecast_input(spark, folder).checkpoint()
+    overall = (F.col("workspace_id") == ops.ALL) & (F.col("sku") == ops.ALL)
+    overwrite_table(forecast.forecast_series(series.where(overall), as_of), table)
+    stored = append_table(forecast.forecast_series(series.where(~overall), as_of), table)
+    define_view(forecast.forecast_detail(stored), view)
+    return stored
+
+
+def forecast_short_series(spark: SparkSession, folder: str) -> DataFrame:
+    """History-only rows of series too short to model."""
+    return forecast.short_series(forecast_input(spark, folder))
+
+
 _FAMILY_SQL = """CASE WHEN contains(sku_name, 'ALL_PURPOSE') THEN 'ALL_PURPOSE'
                       WHEN contains(sku_name, 'JOBS') THEN 'JOBS'
                       WHEN contains(sku_name, 'DLT') THEN 'DLT'
@@ -211,3 +251,12 @@ FROM usage_records
 GROUP BY ALL
 HAVING late_rows > 0
 """
+
+FORECAST_SHORT_SERIES_SQL = f"""
+WITH s AS (
+  SELECT ds, sku, workspace_id, cost_at_list_price AS y, dbus
+  FROM ({USAGE_SUBTOTALS_SQL}) WHERE cost_at_list_price IS NOT NULL AND dbus IS NOT NULL
+)
+SELECT ds, y AS yhat, y AS yhat_upper, y AS yhat_lower, y, dbus, sku, workspace_id
+FROM s QUALIFY count(*) OVER (PARTITION BY workspace_id, sku) <= 10
+"""

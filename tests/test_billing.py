@@ -50,3 +50,50 @@ def test_subtotal_grains_agree_per_day(spark, odd):
 def test_price_side_is_broadcast(spark, odd):
     plan_text = plan.priced_usage(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan_text or "BroadcastExchange" in plan_text
+
+
+def test_forecast_short_series(spark, odd):
+    assert_same(plan.forecast_short_series(spark, odd), odd, plan.FORECAST_SHORT_SERIES_SQL)
+
+
+def test_billing_forecast_shape_and_band(spark, small):
+    import datetime as dt
+
+    as_of = dt.date(2024, 7, 1)
+    out = plan.billing_forecast(spark, small, as_of=as_of)
+    rows = out.collect()
+    series = {}
+    for r in rows:
+        series.setdefault((r.workspace_id, r.sku), []).append(r)
+        assert r.training_date == as_of
+        assert r.yhat_lower <= r.yhat + 1e-9 and r.yhat <= r.yhat_upper + 1e-9
+    inside = total = 0
+    for rs in series.values():
+        hist = [r for r in rs if r.y is not None]
+        fut = [r for r in rs if r.y is None]
+        if len(hist) > 10:
+            assert len(fut) == 93
+            assert max(r.ds for r in fut) - max(r.ds for r in hist) == dt.timedelta(days=93)
+            inside += sum(r.yhat_lower <= r.y <= r.yhat_upper for r in hist)
+            total += len(hist)
+        else:
+            assert not fut and all(r.yhat == r.y == r.yhat_lower == r.yhat_upper for r in hist)
+    assert total and inside / total >= 0.6
+    assert ("ALL", "ALL") in series
+    assert spark.table(plan.FORECAST_VIEW).count() == len(rows)
+
+
+def test_forecaster_recovers_trend_and_weekly_cycle():
+    import numpy as np
+    import pandas as pd
+
+    from tessera.operators.forecast import fit_predict
+
+    ds = pd.date_range("2023-01-01", periods=400, freq="D")
+    t = np.arange(400)
+    y = 100 + 0.5 * t + 20 * (ds.dayofweek < 5)
+    out = fit_predict(pd.DataFrame({"ds": ds.date, "y": y}), horizon=30)
+    future = out.tail(30)
+    ft = np.arange(400, 430)
+    truth = 100 + 0.5 * ft + 20 * (pd.date_range(ds[-1] + pd.Timedelta(days=1), periods=30).dayofweek < 5)
+    assert np.abs(future["yhat"].to_numpy() - truth).mean() < 5.0
