@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import rates as ops
 from tessera.sources.tables import checkpoint_root, overwrite_table, read_table
+from tessera.streaming.rate_stream import ingest_available
+
+FRAGMENT_TABLE = "tessera_bronze.rate_fragments"
 
 TABLES = {
     "provider_groups": "tessera_silver.rate_provider_groups",
@@ -117,3 +120,35 @@ def negotiated_price_lookup(
         billing_code = billing_code if billing_code is not None else code
         tin = tin if tin is not None else busy_tin
     return ops.price_lookup(parsed, groups, billing_code, tin)
+
+
+def price_transparency(
+    spark: SparkSession,
+    landing: str,
+    base: str,
+    reset: bool = False,
+    fragment_table: str = FRAGMENT_TABLE,
+) -> DataFrame:
+    """Rate documents in ``landing`` -> fragment table -> the five rate tables.
+
+    Lands new documents with the checkpointed stream (state under
+    ``base``), routes fragments by ``header_key``, parses each in-network
+    item once (checkpointed, so the four item tables share one parse) and
+    stores provider groups, procedure codes, negotiated rates, negotiated
+    prices and the provider bridge. Returns each table's row count.
+    """
+    frags = ingest_available(spark, landing, base, table=fragment_table, reset=reset)
+    checkpoint_root(spark)
+    parsed = ops.items(frags).checkpoint()
+    built = {
+        "provider_groups": ops.provider_groups(frags),
+        "procedure_codes": ops.procedure_codes(parsed),
+        "negotiated_rates": ops.negotiated_rates(parsed),
+        "rate_prices": ops.rate_prices(parsed, "negotiated"),
+        "rate_providers": ops.rate_providers(parsed),
+    }
+    counts = []
+    for name, df in built.items():
+        stored = overwrite_table(df, TABLES[name])
+        counts.append((name, stored.count()))
+    return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")

@@ -22,7 +22,6 @@ Spark's own JSON functions.
 
 from __future__ import annotations
 
-import gzip
 import io
 import json
 from collections.abc import Iterator
@@ -183,7 +182,8 @@ def split_contents(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK
 
 
 def open_text(path: str):
-    """Opens a local or remote file as UTF-8 text, decompressing ``.gz`` while reading."""
+    """Opens a local or remote file as UTF-8 text; compressed files (``.gz``,
+    ``.zst``, ...) are decompressed while reading, detected by extension."""
     from pyarrow import fs
 
     if path.startswith("file:"):
@@ -195,9 +195,7 @@ def open_text(path: str):
         filesystem, inner = fs.FileSystem.from_uri(path)
     else:
         filesystem, inner = fs.LocalFileSystem(), path
-    raw = filesystem.open_input_stream(inner)
-    if inner.endswith(".gz"):
-        raw = gzip.GzipFile(fileobj=raw)
+    raw = filesystem.open_input_stream(inner, compression="detect")
     return io.TextIOWrapper(raw, encoding="utf-8")
 
 
@@ -208,15 +206,14 @@ def split_paths(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK,
     The file name reported is the last path segment, without a ``.gz``
     suffix.
     """
-    from urllib.parse import unquote
 
     def rows():
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                name = unquote(path.rsplit("/", 1)[-1])
+                name = path.rsplit("/", 1)[-1]
                 if name.endswith(".gz"):
                     name = name[:-3]
-                with open_text(unquote(path)) as reader:
+                with open_text(path) as reader:
                     for key, ordinal, payload in split_document(reader, chunk):
                         yield name, key, ordinal, payload
 
