@@ -114,6 +114,18 @@ def panel(survey: DataFrame) -> DataFrame:
     return tagged.select(*KEY_COLUMNS, *measures)
 
 
+def panel_from_tables(yearly: Iterable[tuple[str, DataFrame]], columns: str = "first") -> DataFrame:
+    """Panel from separate yearly tables: each tagged with its year, then unioned by name.
+
+    ``yearly`` holds (year, table) pairs, for example from
+    :func:`tessera.sources.tables.scan_table_family`. Columns follow the first
+    table (``columns="all"`` keeps every table's columns); a measure a year
+    lacks is NULL, and reordered columns still line up.
+    """
+    tagged = [tag_period(df, year) for year, df in yearly]
+    return union_aligned(tagged, columns)
+
+
 def with_measures_map(panel_df: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Keys plus ``measures``: a map from every measure name to its value (NULL kept)."""
     measures = measures or measure_columns(panel_df)

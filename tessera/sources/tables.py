@@ -46,6 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def scan_table_family(spark: SparkSession, database: str, prefix: str, suffix: str) -> list[tuple[str, DataFrame]]:
+    """Every table of ``database`` whose name contains ``prefix``, with the text
+    between ``prefix`` and ``suffix`` (a year, for yearly tables), sorted by it.
+
+    Only table names are listed on the driver; each table stays a lazy scan.
+    """
+    out = []
+    for t in spark.catalog.listTables(database):
+        name = t.name
+        if prefix not in name:
+            continue
+        rest = name.split(prefix, 1)[1]
+        tag = rest.split(suffix, 1)[0] if suffix in rest else ""
+        out.append((tag, spark.table(f"{database}.{name}")))
+    return sorted(out, key=lambda p: p[0])
+
+
 def _split_name(name: str) -> tuple[str | None, str]:
     if "." in name:
         db, table = name.split(".", 1)
@@ -169,11 +186,12 @@ def delete_rows(spark: SparkSession, name: str, predicate: str | None = None) ->
     """Delete all rows, or those where ``predicate`` is true.
 
     Plain Parquet has no row delete, so the kept rows are staged in a
-    checkpoint folder, then written back over the table.
+    checkpoint folder, then written back over the table; deleting all rows
+    writes an empty table with the same schema.
     """
     if predicate is None:
-        spark.sql(f"TRUNCATE TABLE {_quote(name)}")
-        return spark.table(name)
+        empty = spark.createDataFrame([], spark.table(name).schema)
+        return overwrite_table(empty, name, _location(spark, name))
     kept = spark.table(name).where(~F.coalesce(F.expr(predicate), F.lit(False)))
     checkpoint_root(spark)
     staged = kept.checkpoint(eager=True)
