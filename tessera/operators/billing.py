@@ -239,3 +239,26 @@ def late_usage_days(usage: DataFrame, lag_days: int = 1) -> DataFrame:
         )
         .where(F.col("late_rows") > 0)
     )
+
+
+def job_cost_attribution(usage: DataFrame, prices: DataFrame, audit: DataFrame) -> DataFrame:
+    """List cost per job across all its SKUs, with usage span and lifecycle flags.
+
+    Usage is aggregated per (workspace, job) before the flags are joined.
+    """
+    rows = usage.where(F.col("usage_metadata.job_id").isNotNull()).withColumn(
+        "job_id", F.col("usage_metadata.job_id")
+    )
+    priced = with_list_price(rows, prices)
+    per_job = priced.groupBy("workspace_id", "job_id").agg(
+        F.countDistinct("sku_name").alias("skus"),
+        F.sum("usage_quantity").alias("quantity"),
+        F.sum("list_cost").alias("list_cost"),
+        F.count(F.when(F.col("list_price").isNull(), 1)).alias("unpriced_rows"),
+        F.min("usage_date").alias("first_date"),
+        F.max("usage_date").alias("last_date"),
+    )
+    return with_lifecycle_flags(per_job, audit).select(
+        "workspace_id", "job_id", "skus", "quantity", "list_cost", "unpriced_rows", "first_date", "last_date",
+        "job_created_flag", "job_deleted_flag",
+    )

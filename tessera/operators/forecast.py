@@ -220,3 +220,20 @@ def top_workspace_series(detail: DataFrame, top: DataFrame, sku: str = "ALL_PURP
     return rows.groupBy("workspace_id", "date").agg(F.sum("list_cost").alias("list_cost")).orderBy(
         "date", "workspace_id"
     )
+
+
+def anomaly_days(forecast: DataFrame) -> DataFrame:
+    """History days whose actual cost lies outside the forecast band, with the excess.
+
+    ``excess`` is the distance beyond the violated bound: positive above the
+    band, negative below it. Bounds are the raw (unclamped) ones, as in the
+    serving view's flags.
+    """
+    y, lo, hi = F.col("y"), F.col("yhat_lower"), F.col("yhat_upper")
+    out = forecast.where(y.isNotNull() & ((y > hi) | (y < lo)))
+    return out.select(
+        F.col("ds").alias("date"), "workspace_id", "sku",
+        y.alias("actual"), F.col("yhat").alias("expected"), lo.alias("lower"), hi.alias("upper"),
+        F.when(y > hi, F.lit("above")).otherwise(F.lit("below")).alias("direction"),
+        F.when(y > hi, y - hi).otherwise(y - lo).alias("excess"),
+    )

@@ -88,9 +88,9 @@ def scale_features(df: DataFrame, keys: list[str], features=RISK_FEATURES) -> tu
     return scaling_stage(stats, keys).transform(df), stats
 
 
-def _kmeans(k: int, seed: int, max_iter: int) -> KMeans:
+def _kmeans(k: int, seed: int, max_iter: int, tol: float = 0.0) -> KMeans:
     return KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol=VECTOR,
+        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=VECTOR,
         predictionCol="_raw_cluster", initMode="k-means||",
     )
 
@@ -102,11 +102,12 @@ def _stable(df: DataFrame, key: str) -> DataFrame:
 
 
 def elbow_curve(scaled: DataFrame, key: str, ks=range(1, 11), seed: int = 42, max_iter: int = 100,
-                features=RISK_FEATURES) -> DataFrame:
+                tol: float = 1e-4, features=RISK_FEATURES) -> DataFrame:
     """Within-cluster sum of squares per k.
 
     k = 1 is the total sum of squared deviations from the mean, by
-    aggregation (MLlib rejects k = 1).
+    aggregation (MLlib rejects k = 1). The curve only guides the choice of
+    k, so fits stop once centres move less than ``tol``.
     """
     spark = scaled.sparkSession
     vec = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(_stable(scaled, key))
@@ -120,7 +121,7 @@ def elbow_curve(scaled: DataFrame, key: str, ks=range(1, 11), seed: int = 42, ma
             ).first()[0]
             rows.append((1, float(sq or 0.0)))
         else:
-            model = _kmeans(k, seed, max_iter).fit(vec)
+            model = _kmeans(k, seed, max_iter, tol).fit(vec)
             rows.append((k, float(model.summary.trainingCost)))
     vec.unpersist()
     return spark.createDataFrame(rows, "k INT, wssse DOUBLE")
@@ -175,3 +176,23 @@ def assign_tiers(model: PipelineModel, df: DataFrame, features=RISK_FEATURES) ->
     return scored.select(
         *keep, *[F.col(f"{RAW_PREFIX}{f}").alias(f) for f in features], "cluster", "risk_factor"
     )
+
+
+def tier_changes(tiers: DataFrame, key: str = "geo_id", period: str = "year") -> DataFrame:
+    """Rows whose risk label differs from the same ZIP's previous survey year.
+
+    A window per ZIP (a handful of years) finds the previous year with
+    ``lag``; the first year of a ZIP has no previous label and is not a
+    change.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(period)
+    prev = tiers.select(
+        key, period, "risk_factor",
+        F.lag(period).over(w).alias("previous_year"),
+        F.lag("risk_factor").over(w).alias("previous_risk_factor"),
+    )
+    return prev.where(
+        F.col("previous_year").isNotNull() & ~F.col("risk_factor").eqNullSafe(F.col("previous_risk_factor"))
+    ).select(key, period, "previous_year", "previous_risk_factor", "risk_factor")

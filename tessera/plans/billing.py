@@ -119,6 +119,18 @@ def billing_forecast(
     return stored
 
 
+def forecast_anomaly_days(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days whose actual cost falls outside the fitted forecast band, per series."""
+    return forecast.anomaly_days(billing_forecast(spark, folder, as_of))
+
+
+def job_cost_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """List cost per job across all SKUs with its usage span and lifecycle flags."""
+    return ops.job_cost_attribution(
+        _usage(spark, folder), _prices(spark, folder), read_table(spark, folder, "audit_events")
+    )
+
+
 def forecast_short_series(spark: SparkSession, folder: str) -> DataFrame:
     """History-only rows of series too short to model."""
     return forecast.short_series(forecast_input(spark, folder))
@@ -260,3 +272,19 @@ WITH s AS (
 SELECT ds, y AS yhat, y AS yhat_upper, y AS yhat_lower, y, dbus, sku, workspace_id
 FROM s QUALIFY count(*) OVER (PARTITION BY workspace_id, sku) <= 10
 """
+
+JOB_COST_ATTRIBUTION_SQL = f"""
+WITH {_JOB_EVENTS_SQL.strip()},
+g AS (
+  SELECT workspace_id, usage_metadata.job_id AS job_id, count(DISTINCT sku_name) AS skus,
+         sum(usage_quantity) AS quantity, sum(list_cost) AS list_cost,
+         count(*) FILTER (WHERE list_price IS NULL) AS unpriced_rows,
+         min(usage_date) AS first_date, max(usage_date) AS last_date
+  FROM ({_PRICED_SQL}) WHERE usage_metadata.job_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT g.*,
+       EXISTS (SELECT 1 FROM created c WHERE c.workspace_id = g.workspace_id AND c.job_id = g.job_id) AS job_created_flag,
+       EXISTS (SELECT 1 FROM deleted d WHERE d.workspace_id = g.workspace_id AND d.job_id = g.job_id) AS job_deleted_flag
+FROM g
+"""

@@ -137,6 +137,12 @@ def zip_risk_history(spark: SparkSession, folder: str, zip_code: str | None = No
     return tiers.orderBy("geo_id", "year")
 
 
+def zip_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP-years whose risk tier differs from the ZIP's previous survey year."""
+    model, rows = fit_risk_model(spark, folder)
+    return risk.tier_changes(risk.assign_tiers(model, rows).select("geo_id", "year", "risk_factor"))
+
+
 def risk_model_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the fitted tier model, reloads it and scores every panel row."""
     model, rows = fit_risk_model(spark, folder)
@@ -155,8 +161,10 @@ def wellbeing_regression_sweep(spark: SparkSession, folder: str, features: list[
     """Linear regressions of the index at 10, 20 and 30 iterations; results are
     appended to a runs table and returned.
 
-    The default features are the 15 weighted inputs; the weighted sum
-    itself is left out because the index is a linear function of it.
+    The default features are the 15 weighted inputs. The index is an exact
+    linear function of them on complete rows, so with this default the
+    held-out RMSE shows how far each iteration cap is from the exact fit;
+    pass other ``features`` to model the index from different inputs.
     """
     scores = wellbeing.wellbeing_scores(ops.dedup_panel(panel(spark, folder)))
     base = ops.dedup_panel(panel(spark, folder)).join(scores.select("primary_key", "wellbeing_index"), "primary_key")

@@ -97,3 +97,21 @@ def test_forecaster_recovers_trend_and_weekly_cycle():
     ft = np.arange(400, 430)
     truth = 100 + 0.5 * ft + 20 * (pd.date_range(ds[-1] + pd.Timedelta(days=1), periods=30).dayofweek < 5)
     assert np.abs(future["yhat"].to_numpy() - truth).mean() < 5.0
+
+
+def test_job_cost_attribution(spark, odd):
+    assert_same(plan.job_cost_attribution(spark, odd), odd, plan.JOB_COST_ATTRIBUTION_SQL)
+
+
+def test_anomaly_days_are_outside_band(spark, small):
+    import datetime as dt
+
+    rows = plan.forecast_anomaly_days(spark, small, as_of=dt.date(2024, 7, 1)).collect()
+    for r in rows:
+        if r.direction == "above":
+            assert r.actual > r.upper and r.excess > 0
+        else:
+            assert r.actual < r.lower and r.excess < 0
+    fc = spark.table(plan.FORECAST_TABLE)
+    outside = fc.where("y IS NOT NULL AND (y > yhat_upper OR y < yhat_lower)").count()
+    assert outside == len(rows)

@@ -134,3 +134,13 @@ def test_regression_sweep_records_three_runs(spark, odd):
     assert [r.max_iter for r in runs] == [10, 20, 30]
     assert all(r.rmse is not None and math.isfinite(r.rmse) for r in runs)
     assert runs[0].train_rows > runs[0].test_rows > 0
+
+
+def test_tier_changes_follow_previous_year(spark):
+    from tessera.operators import risk as r
+
+    rows = [("z1", "2011", "Low Risk"), ("z1", "2012", "Low Risk"), ("z1", "2014", "High Risk"),
+            ("z2", "2011", "Moderate Risk"), ("z2", "2013", "Low Risk"), ("z3", "2015", "High Risk")]
+    df = spark.createDataFrame(rows, "geo_id STRING, year STRING, risk_factor STRING")
+    got = sorted(tuple(x) for x in r.tier_changes(df).collect())
+    assert got == [("z1", "2014", "2012", "Low Risk", "High Risk"), ("z2", "2013", "2011", "Moderate Risk", "Low Risk")]
