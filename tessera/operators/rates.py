@@ -87,12 +87,8 @@ def provider_groups(fragments: DataFrame, header: DataFrame | None = None) -> Da
     return out.join(entity, "file_name", "left")
 
 
-def defined_group_ids(fragments: DataFrame) -> DataFrame:
-    """Distinct (file_name, provider_group_id) defined by each file's provider references."""
-    refs = route(fragments, "provider_references").select(
-        "file_name", F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA).getField("provider_group_id").alias("id")
-    )
-    return refs.where(F.col("id").isNotNull()).distinct()
+def route_any(fragments: DataFrame, *header_keys: str) -> DataFrame:
+    return fragments.where(F.col("header_key").isin(*header_keys))
 
 
 def items(fragments: DataFrame) -> DataFrame:
@@ -188,14 +184,51 @@ def code_rate_quantiles_approx(parsed_items: DataFrame, accuracy: int = 10000) -
     return q.select("billing_code", "prices", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def dangling_references(parsed_items: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Provider reference ids used by rates that their own file never defines."""
-    bridge = rate_providers(parsed_items)
-    defined = defined_group_ids(fragments).withColumnRenamed("id", "provider_reference_id")
-    missing = bridge.join(defined, ["file_name", "provider_reference_id"], "left_anti")
-    return missing.groupBy("file_name", "provider_reference_id").agg(
-        F.count(F.lit(1)).alias("uses"), F.countDistinct("sk_rate_id").alias("rates")
-    )
+REFERENCE_USE_SCHEMA = (
+    "provider_group_id BIGINT, negotiated_rates ARRAY<STRUCT<provider_references: ARRAY<BIGINT>>>"
+)
+
+
+def dangling_references(fragments: DataFrame) -> DataFrame:
+    """Provider reference ids used by rates that their own file never defines.
+
+    Definitions and uses come from one pass over the fragments: each
+    provider reference gives a ``defined`` row for its id, each rate of an
+    in-network item gives a use row per referenced id, and one aggregation
+    per (file, id) keeps the ids with uses and no definition. No join and
+    no second split of the documents; partial aggregation bounds what a
+    heavily used id sends through the shuffle.
+    """
+    f = route_any(fragments, "provider_references", "in_network").select(
+        "file_name", "header_key", F.col("ordinal").alias("item_ordinal"),
+        F.from_json("json_payload", REFERENCE_USE_SCHEMA).alias("d"),
+    )
+    no_ids = F.array().cast("array<bigint>")
+    defined = F.array(F.struct(
+        F.col("d.provider_group_id").alias("id"), F.lit(True).alias("defined"),
+        F.lit(None).cast("int").alias("rate_ordinal"),
+    ))
+    used = F.flatten(F.transform(
+        "d.negotiated_rates",
+        lambda rate, i: F.transform(
+            F.coalesce(rate["provider_references"], no_ids),
+            lambda ref: F.struct(ref.alias("id"), F.lit(False).alias("defined"), i.alias("rate_ordinal")),
+        ),
+    ))
+    is_reference = F.col("header_key") == "provider_references"
+    events = f.select(
+        "file_name", "item_ordinal",
+        F.explode(
+            F.when(is_reference & F.col("d.provider_group_id").isNotNull(), defined)
+            .when(~is_reference, used)
+        ).alias("e"),
+    )
+    per_id = events.groupBy("file_name", F.col("e.id").alias("provider_reference_id")).agg(
+        F.max("e.defined").alias("defined"),
+        F.count(F.when(~F.col("e.defined"), F.lit(1))).alias("uses"),
+        F.countDistinct("item_ordinal", "e.rate_ordinal").alias("rates"),
+    )
+    return per_id.where(~F.col("defined")).select("file_name", "provider_reference_id", "uses", "rates")
 
 
 def price_lookup(parsed_items: DataFrame, groups: DataFrame, billing_code: str, tin: str) -> DataFrame:

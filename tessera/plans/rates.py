@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import rates as ops
 from tessera.sources.tables import checkpoint_root, overwrite_table, read_table
+from tessera.streaming.fragments import HEADER_KEY
 from tessera.streaming.rate_stream import ingest_available
 
 FRAGMENT_TABLE = "tessera_bronze.rate_fragments"
@@ -40,8 +41,15 @@ def rate_file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores and returns one row per provider group of each provider reference."""
-    return overwrite_table(ops.provider_groups(fragments(spark, folder)), TABLES["provider_groups"])
+    """Stores and returns one row per provider group of each provider reference.
+
+    The groups and the file headers they are joined to come from the same
+    documents; the header and provider-reference fragments are materialised
+    once in the checkpoint folder so the documents are split a single time.
+    """
+    checkpoint_root(spark)
+    frags = ops.route_any(fragments(spark, folder), HEADER_KEY, "provider_references").checkpoint()
+    return overwrite_table(ops.provider_groups(frags), TABLES["provider_groups"])
 
 
 def procedure_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +84,7 @@ def code_rate_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_provider_references(spark: SparkSession, folder: str) -> DataFrame:
     """Provider reference ids used but not defined by their own file."""
-    frags = fragments(spark, folder)
-    return ops.dangling_references(ops.items(frags), frags)
+    return ops.dangling_references(fragments(spark, folder))
 
 
 def busiest_code_and_tin(parsed: DataFrame, groups: DataFrame) -> tuple[str | None, str | None]:
