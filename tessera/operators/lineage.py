@@ -84,19 +84,20 @@ def impact(
 ) -> DataFrame:
     """Every table reachable from ``start`` with its fewest steps.
 
-    Breadth-first search as a loop of joins: each round joins the current
-    frontier to the edges, removes tables already reached (a left anti
-    join), and stops when the frontier is empty or ``max_depth`` is reached,
-    so cycles end. The reached set is checkpointed each round to keep plans
-    short. The start itself appears only if a cycle leads back to it.
+    Breadth-first search as a loop of joins: each round joins the newest
+    tables to the edges, removes tables already reached (a left anti join),
+    and stops when a round adds nothing or ``max_depth`` is reached, so
+    cycles end. One checkpoint of the reached set per round keeps plans
+    short; the next frontier is read back from it. The start itself
+    appears only if a cycle leads back to it.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     graph = table_graph(links, direction).persist()
-    frontier = graph.where(F.col("src") == start).select(F.col("dst").alias("table_name")).distinct()
-    frontier = frontier.withColumn("depth", F.lit(1)).checkpoint()
-    reached = frontier
+    first = graph.where(F.col("src") == start).select(F.col("dst").alias("table_name")).distinct()
+    reached = first.withColumn("depth", F.lit(1)).checkpoint()
     depth = 1
+    frontier = reached
     while (max_depth is None or depth < max_depth) and not frontier.isEmpty():
         depth += 1
         step = (
@@ -105,9 +106,8 @@ def impact(
             .distinct()
             .join(reached.select("table_name"), "table_name", "left_anti")
             .withColumn("depth", F.lit(depth))
-            .checkpoint()
         )
-        frontier = step
         reached = reached.unionByName(step).checkpoint()
+        frontier = reached.where(F.col("depth") == depth)
     graph.unpersist()
     return reached.select("table_name", F.col("depth").cast("int").alias("depth"))
