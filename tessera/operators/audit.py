@@ -245,3 +245,29 @@ def active_user_counts_approx(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
     deviation of each estimate.
     """
     return _active_user_grains(audit, lambda c: F.approx_count_distinct(c, rsd), dedupe=False)
+
+
+def failed_requests(audit: DataFrame) -> DataFrame:
+    """Failed requests per day, service and action, with their share of all requests.
+
+    A request failed when its response status is present and not 200;
+    4xx and 5xx are also counted apart. ``failing_identities`` counts the
+    distinct emails behind the failures. Only (day, service, action)
+    groups with at least one failure are returned. One aggregation with
+    map-side combining, so a very active identity or service costs no
+    more than its partial rows.
+    """
+    status = F.col("response.status_code")
+    failed = status.isNotNull() & (status != 200)
+    per = audit.groupBy("event_date", "service_name", "action_name").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(failed, 1)).alias("failed_requests"),
+        F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
+        F.count(F.when(status >= 500, 1)).alias("server_errors"),
+        F.countDistinct(F.when(failed, F.col("user_identity.email"))).alias("failing_identities"),
+    )
+    return per.where(F.col("failed_requests") > 0).select(
+        "event_date", "service_name", "action_name", "requests", "failed_requests", "client_errors",
+        "server_errors", (F.col("failed_requests") / F.col("requests")).alias("failure_rate"),
+        "failing_identities",
+    )

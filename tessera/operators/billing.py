@@ -262,3 +262,29 @@ def job_cost_attribution(usage: DataFrame, prices: DataFrame, audit: DataFrame)
         "workspace_id", "job_id", "skus", "quantity", "list_cost", "unpriced_rows", "first_date", "last_date",
         "job_created_flag", "job_deleted_flag",
     )
+
+
+def warehouse_costs(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly quantity and list cost per SQL warehouse.
+
+    Rows with a ``warehouse_id`` are priced on their full SKU name and
+    summed per (month, workspace, warehouse), with the rows that found no
+    price and the days the warehouse was billed. Usage is counted as
+    delivered, like the other cost reports; pass the curated usage to
+    count each record once. One aggregation, combined map-side, so a busy
+    workspace sends one partial row per warehouse and month from each task.
+    """
+    rows = usage.where(F.col("usage_metadata.warehouse_id").isNotNull()).select(
+        "workspace_id", F.col("usage_metadata.warehouse_id").alias("warehouse_id"),
+        "sku_name", "usage_date", "usage_quantity",
+    )
+    priced = with_list_price(rows, prices)
+    return priced.groupBy(
+        year_month("usage_date").alias("year_month"), "workspace_id", "warehouse_id"
+    ).agg(
+        F.sum("usage_quantity").alias("quantity"),
+        F.sum("list_cost").alias("list_cost"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("list_price").isNull(), 1)).alias("unpriced_rows"),
+        F.countDistinct("usage_date").alias("active_days"),
+    )

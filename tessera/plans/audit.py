@@ -67,6 +67,11 @@ def audit_owner_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.owner_changes(_audit(spark, folder))
 
 
+def audit_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests and failure rate per day, service and action."""
+    return ops.failed_requests(_audit(spark, folder))
+
+
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users per day and workspace."""
     return ops.active_users(_audit(spark, folder))
@@ -192,3 +197,15 @@ SELECT 'month', strftime(event_date, '%Y-%m'), workspace_id, count(DISTINCT user
 UNION ALL
 SELECT 'month', strftime(event_date, '%Y-%m'), 'ALL', count(DISTINCT user_email) FROM u GROUP BY 2
 """
+
+AUDIT_FAILED_REQUESTS_SQL = """
+SELECT event_date, service_name, action_name, count(*) AS requests,
+       count(*) FILTER (WHERE response.status_code <> 200) AS failed_requests,
+       count(*) FILTER (WHERE response.status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE response.status_code >= 500) AS server_errors,
+       count(*) FILTER (WHERE response.status_code <> 200) / count(*) AS failure_rate,
+       count(DISTINCT CASE WHEN response.status_code <> 200 THEN user_identity.email END) AS failing_identities
+FROM audit_events
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE response.status_code <> 200) > 0
+"""

@@ -131,6 +131,11 @@ def job_cost_attribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quantity and list cost per SQL warehouse."""
+    return ops.warehouse_costs(_usage(spark, folder), _prices(spark, folder))
+
+
 def forecast_short_series(spark: SparkSession, folder: str) -> DataFrame:
     """History-only rows of series too short to model."""
     return forecast.short_series(forecast_input(spark, folder))
@@ -288,3 +293,12 @@ SELECT g.*,
        EXISTS (SELECT 1 FROM deleted d WHERE d.workspace_id = g.workspace_id AND d.job_id = g.job_id) AS job_deleted_flag
 FROM g
 """
+
+WAREHOUSE_COSTS_SQL = f"""
+SELECT strftime(usage_date, '%Y-%m') AS year_month, workspace_id, usage_metadata.warehouse_id AS warehouse_id,
+       sum(usage_quantity) AS quantity, sum(list_cost) AS list_cost, count(*) AS rows,
+       count(*) FILTER (WHERE list_price IS NULL) AS unpriced_rows, count(DISTINCT usage_date) AS active_days
+FROM ({_PRICED_SQL})
+WHERE usage_metadata.warehouse_id IS NOT NULL
+GROUP BY ALL
+"""

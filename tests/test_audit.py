@@ -16,6 +16,7 @@ CASES = [
     ("audit_owner_changes", plan.audit_owner_changes, plan.AUDIT_OWNER_CHANGES_SQL, True),
     ("active_users", plan.active_users, plan.ACTIVE_USERS_SQL, False),
     ("active_user_counts", plan.active_user_counts, plan.ACTIVE_USER_COUNTS_SQL, False),
+    ("audit_failed_requests", plan.audit_failed_requests, plan.AUDIT_FAILED_REQUESTS_SQL, False),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     ("monthly_workspace_costs", plan.monthly_workspace_costs, plan.MONTHLY_WORKSPACE_COSTS_SQL),
     ("tag_cost_allocation", plan.tag_cost_allocation, plan.TAG_COST_ALLOCATION_SQL),
     ("late_usage_days", plan.late_usage_days, plan.LATE_USAGE_DAYS_SQL),
+    ("warehouse_costs", plan.warehouse_costs, plan.WAREHOUSE_COSTS_SQL),
 ]
 
 
