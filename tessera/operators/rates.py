@@ -67,24 +67,28 @@ def headers(fragments: DataFrame) -> DataFrame:
     return h.select("file_name", "h.*")
 
 
-def provider_groups(fragments: DataFrame, header: DataFrame | None = None) -> DataFrame:
-    """One row per provider group of each provider reference, with the file's entity."""
-    refs = route(fragments, "provider_references").select(
-        "file_name", F.col("ordinal").alias("reference_ordinal"),
-        F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA).alias("r"),
-    )
+def _groups(refs: DataFrame) -> DataFrame:
+    """(file_name, reference_ordinal, r = parsed provider reference) -> one row per provider group."""
     groups = refs.select(
         "file_name", "reference_ordinal", F.col("r.provider_group_id").alias("provider_group_id"),
         F.posexplode("r.provider_groups").alias("group_ordinal", "g"),
     )
-    out = groups.select(
+    return groups.select(
         "file_name", "reference_ordinal", F.col("group_ordinal").cast("bigint").alias("group_ordinal"),
         "provider_group_id", F.col("g.npi").alias("npi"),
         F.col("g.tin.type").alias("tin_type"), F.col("g.tin.value").alias("tin_value"),
     )
+
+
+def provider_groups(fragments: DataFrame, header: DataFrame | None = None) -> DataFrame:
+    """One row per provider group of each provider reference, with the file's entity."""
+    refs = route(fragments, "provider_references").select(
+        "file_name", F.col("ordinal").alias("reference_ordinal"),
+        F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA).alias("r"),
+    )
     header = header if header is not None else headers(fragments)
     entity = header.select("file_name", "reporting_entity_name", "reporting_entity_type")
-    return out.join(entity, "file_name", "left")
+    return _groups(refs).join(entity, "file_name", "left")
 
 
 def route_any(fragments: DataFrame, *header_keys: str) -> DataFrame:
@@ -252,3 +256,36 @@ def price_lookup(parsed_items: DataFrame, groups: DataFrame, billing_code: str,
         "billing_code", "description", "billing_class", "billing_code_modifier", "service_code",
         "negotiated_rate", "npi", "tin_value",
     )
+
+
+def lookup_candidates(fragments: DataFrame, billing_code: str, tin: str) -> DataFrame:
+    """The only fragments a price lookup needs, from one pass over the documents.
+
+    Keeps the fee-for-service in-network items of ``billing_code`` (parsed
+    as ``item``) and the provider references with a group of tax id
+    ``tin`` (parsed as ``r``). Each fragment is parsed with the schema of
+    its own kind only. The result is small next to the documents, so it
+    is the part worth materialising.
+    """
+    hk = F.col("header_key")
+    is_item, is_ref = hk == "in_network", hk == "provider_references"
+    parsed = route_any(fragments, "in_network", "provider_references").select(
+        "file_name", "header_key", "ordinal",
+        F.when(is_item, F.from_json("json_payload", IN_NETWORK_SCHEMA)).alias("item"),
+        F.when(is_ref, F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA)).alias("r"),
+    )
+    wanted_item = (F.col("item.billing_code") == billing_code) & (F.col("item.negotiation_arrangement") == "ffs")
+    wanted_ref = F.exists(F.col("r.provider_groups"), lambda g: g["tin"]["value"] == tin)
+    return parsed.where((is_item & wanted_item) | (is_ref & wanted_ref))
+
+
+def candidate_price_lookup(candidates: DataFrame, billing_code: str, tin: str) -> DataFrame:
+    """:func:`price_lookup` over the output of :func:`lookup_candidates`."""
+    parsed_items = candidates.where(F.col("header_key") == "in_network").select(
+        "file_name", F.col("ordinal").alias("item_ordinal"), "item",
+        ordinal_key("file_name", "ordinal").alias("sk_in_network_id"),
+    )
+    refs = candidates.where(F.col("header_key") == "provider_references").select(
+        "file_name", F.col("ordinal").alias("reference_ordinal"), "r"
+    )
+    return price_lookup(parsed_items, _groups(refs), billing_code, tin)

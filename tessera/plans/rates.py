@@ -87,18 +87,22 @@ def dangling_provider_references(spark: SparkSession, folder: str) -> DataFrame:
     return ops.dangling_references(fragments(spark, folder))
 
 
-def busiest_code_and_tin(parsed: DataFrame, groups: DataFrame) -> tuple[str | None, str | None]:
-    """The fee-for-service billing code on the most items, and the tax id most
-    often linked to its rates (ties broken by text)."""
-    code_row = (
-        parsed.where(F.col("item.negotiation_arrangement") == "ffs")
-        .groupBy(F.col("item.billing_code").alias("code")).count()
-        .where(F.col("code").isNotNull())
-        .orderBy(F.desc("count"), F.asc("code")).first()
-    )
-    if code_row is None:
-        return None, None
-    code = code_row["code"]
+def busiest_code_and_tin(
+    parsed: DataFrame, groups: DataFrame, code: str | None = None
+) -> tuple[str | None, str | None]:
+    """The fee-for-service billing code on the most items (unless ``code`` is
+    given), and the tax id most often linked to that code's rates (ties
+    broken by text)."""
+    if code is None:
+        code_row = (
+            parsed.where(F.col("item.negotiation_arrangement") == "ffs")
+            .groupBy(F.col("item.billing_code").alias("code")).count()
+            .where(F.col("code").isNotNull())
+            .orderBy(F.desc("count"), F.asc("code")).first()
+        )
+        if code_row is None:
+            return None, None
+        code = code_row["code"]
     chosen = parsed.where((F.col("item.billing_code") == code) & (F.col("item.negotiation_arrangement") == "ffs"))
     refs = chosen.select("file_name", F.explode("item.negotiated_rates").alias("r")).select(
         "file_name", F.explode("r.provider_references").alias("provider_group_id")
@@ -116,16 +120,21 @@ def negotiated_price_lookup(
 ) -> DataFrame:
     """Negotiated fee-for-service prices for one billing code and tax id.
 
-    Without arguments, the busiest code and its most linked tax id are used.
+    With both given, one pass keeps only that code's items and the provider
+    references naming that tax id, and only that subset is checkpointed.
+    Otherwise the busiest code (unless given) and its most linked tax id
+    are chosen from the data first; that needs every item, so the
+    fragments are checkpointed once and read by each step.
     """
     checkpoint_root(spark)
+    if billing_code is not None and tin is not None:
+        candidates = ops.lookup_candidates(fragments(spark, folder), billing_code, tin).checkpoint()
+        return ops.candidate_price_lookup(candidates, billing_code, tin)
     frags = fragments(spark, folder).checkpoint()
     parsed = ops.items(frags)
     groups = ops.provider_groups(frags)
-    if billing_code is None or tin is None:
-        code, busy_tin = busiest_code_and_tin(parsed, groups)
-        billing_code = billing_code if billing_code is not None else code
-        tin = tin if tin is not None else busy_tin
+    billing_code, busy_tin = busiest_code_and_tin(parsed, groups, billing_code)
+    tin = tin if tin is not None else busy_tin
     return ops.price_lookup(parsed, groups, billing_code, tin)
 
 

@@ -183,16 +183,9 @@ def test_dangling_references(spark, folder):
     assert got == {k: (v, len(rates_of[k])) for k, v in exp.items()}
 
 
-def test_price_lookup_matches_brute_force(spark, folder):
-    docs = documents(folder)
-    rows = plan.negotiated_price_lookup(spark, folder).collect()
-    code, tin = None, None
-    if rows:
-        code, tin = rows[0].billing_code, rows[0].tin_value
-    else:
-        pytest.skip("no default lookup rows")
+def expected_lookup(docs, code, tin):
     exp = []
-    for name, doc in docs.items():
+    for doc in docs.values():
         groups = {}
         for ref in doc.get("provider_references") or []:
             for g in ref.get("provider_groups") or []:
@@ -208,5 +201,78 @@ def test_price_lookup_matches_brute_force(spark, folder):
                     for ref in rate.get("provider_references") or []:
                         for g in groups.get(ref, []):
                             exp.append((p.get("negotiated_rate"), p.get("billing_class"), tuple(g.get("npi") or [])))
-    got = [(r.negotiated_rate, r.billing_class, tuple(r.npi or [])) for r in rows]
-    assert sorted(got, key=repr) == sorted(exp, key=repr)
+    return sorted(exp, key=repr)
+
+
+def lookup_rows(rows):
+    return sorted(((r.negotiated_rate, r.billing_class, tuple(r.npi or [])) for r in rows), key=repr)
+
+
+def test_price_lookup_matches_brute_force(spark, folder):
+    docs = documents(folder)
+    rows = plan.negotiated_price_lookup(spark, folder).collect()
+    if not rows:
+        pytest.skip("no default lookup rows")
+    code, tin = rows[0].billing_code, rows[0].tin_value
+    assert lookup_rows(rows) == expected_lookup(docs, code, tin)
+
+
+def linked_pairs(docs):
+    """(code, tin) pairs that some fee-for-service rate links, in a fixed order."""
+    pairs = set()
+    for doc in docs.values():
+        tins = {}
+        for ref in doc.get("provider_references") or []:
+            for g in ref.get("provider_groups") or []:
+                tins.setdefault(ref.get("provider_group_id"), set()).add((g.get("tin") or {}).get("value"))
+        for item in doc.get("in_network") or []:
+            if item.get("negotiation_arrangement") != "ffs" or item.get("billing_code") is None:
+                continue
+            for rate in item.get("negotiated_rates") or []:
+                for ref in rate.get("provider_references") or []:
+                    for t in tins.get(ref, ()):
+                        if t is not None:
+                            pairs.add((item["billing_code"], t))
+    return sorted(pairs)
+
+
+def test_price_lookup_with_arguments_matches_brute_force(spark, folder):
+    docs = documents(folder)
+    pairs = linked_pairs(docs)
+    if not pairs:
+        pytest.skip("no linked code and tax id")
+    for code, tin in (pairs[0], pairs[len(pairs) // 2], pairs[-1], ("no-such-code", pairs[0][1])):
+        rows = plan.negotiated_price_lookup(spark, folder, billing_code=code, tin=tin).collect()
+        assert lookup_rows(rows) == expected_lookup(docs, code, tin), (code, tin)
+        assert all(r.billing_code == code and r.tin_value == tin for r in rows)
+
+
+def busiest_tin(docs, code):
+    """Tax id on the most (rate reference, provider group) links of a code's fee-for-service items; ties by text."""
+    counts = Counter()
+    for doc in docs.values():
+        groups = {}
+        for ref in doc.get("provider_references") or []:
+            for g in ref.get("provider_groups") or []:
+                groups.setdefault(ref.get("provider_group_id"), []).append((g.get("tin") or {}).get("value"))
+        for item in doc.get("in_network") or []:
+            if item.get("billing_code") != code or item.get("negotiation_arrangement") != "ffs":
+                continue
+            for rate in item.get("negotiated_rates") or []:
+                for ref in rate.get("provider_references") or []:
+                    for t in groups.get(ref, []):
+                        if t is not None:
+                            counts[t] += 1
+    return min(counts, key=lambda t: (-counts[t], t)) if counts else None
+
+
+def test_price_lookup_code_only_uses_that_codes_busiest_tin(spark, folder):
+    docs = documents(folder)
+    pairs = linked_pairs(docs)
+    if not pairs:
+        pytest.skip("no linked code and tax id")
+    for code in (pairs[0][0], pairs[-1][0]):
+        tin = busiest_tin(docs, code)
+        rows = plan.negotiated_price_lookup(spark, folder, billing_code=code).collect()
+        assert all(r.billing_code == code and r.tin_value == tin for r in rows)
+        assert lookup_rows(rows) == expected_lookup(docs, code, tin)
