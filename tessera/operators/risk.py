@@ -18,6 +18,7 @@ size; scaling gives each feature equal weight but does not remove that.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -102,28 +103,34 @@ def _stable(df: DataFrame, key: str) -> DataFrame:
 
 
 def elbow_curve(scaled: DataFrame, key: str, ks=range(1, 11), seed: int = 42, max_iter: int = 100,
-                tol: float = 1e-4, features=RISK_FEATURES) -> DataFrame:
+                tol: float = 1e-4, features=RISK_FEATURES, parallel_fits: int = 4) -> DataFrame:
     """Within-cluster sum of squares per k.
 
     k = 1 is the total sum of squared deviations from the mean, by
     aggregation (MLlib rejects k = 1). The curve only guides the choice of
-    k, so fits stop once centres move less than ``tol``.
+    k, so fits stop once centres move less than ``tol``. The fits are
+    independent and seeded, so up to ``parallel_fits`` are submitted at
+    once from driver threads; Spark interleaves their jobs over the same
+    cached vectors and each fit gives what it would give alone.
     """
     spark = scaled.sparkSession
     vec = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(_stable(scaled, key))
     vec = vec.select(key, VECTOR).persist()
-    rows = []
-    for k in ks:
+
+    def cost(k: int) -> tuple[int, float]:
         if k == 1:
             means = scaled.agg(*[F.avg(f).alias(f) for f in features]).first()
             sq = scaled.agg(
                 sum((F.sum((F.col(f) - F.lit(means[f] or 0.0)) ** 2) for f in features), F.lit(0.0))
             ).first()[0]
-            rows.append((1, float(sq or 0.0)))
-        else:
-            model = _kmeans(k, seed, max_iter, tol).fit(vec)
-            rows.append((k, float(model.summary.trainingCost)))
-    vec.unpersist()
+            return 1, float(sq or 0.0)
+        return k, float(_kmeans(k, seed, max_iter, tol).fit(vec).summary.trainingCost)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            rows = list(pool.map(cost, ks))
+    finally:
+        vec.unpersist()
     return spark.createDataFrame(rows, "k INT, wssse DOUBLE")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -80,7 +81,8 @@ def regression_sweep(
 
     Rows with a NULL feature or label are dropped first. The L-BFGS solver
     is used so the iteration cap matters. Results record parameters,
-    row counts, RMSE and R^2; no winner is picked.
+    row counts, RMSE and R^2; no winner is picked. The fits share the
+    cached split and are submitted together from driver threads.
     """
     spark = df.sparkSession
     rows = df.dropna(subset=[*features, label])
@@ -88,15 +90,17 @@ def regression_sweep(
     train, test = hash_split(vec, key, train_share, seed)
     train, test = train.persist(), test.persist()
     n_train, n_test = train.count(), test.count()
-    out = []
-    for it in max_iters:
+
+    def run(it: int) -> tuple:
         model = LinearRegression(featuresCol="features", labelCol=label, maxIter=it, regParam=0.0,
                                  solver="l-bfgs").fit(train)
         pred = model.transform(test)
         rmse = RegressionEvaluator(labelCol=label, metricName="rmse").evaluate(pred) if n_test else None
         r2 = RegressionEvaluator(labelCol=label, metricName="r2").evaluate(pred) if n_test else None
-        out.append(("linear_regression", it, len(features), n_train, n_test, rmse, r2,
-                    float(model.intercept)))
+        return ("linear_regression", it, len(features), n_train, n_test, rmse, r2, float(model.intercept))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(max_iters))) as pool:
+        out = list(pool.map(run, max_iters))
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(
