@@ -129,6 +129,17 @@ def test_elbow_curve_decreases(spark, odd):
     assert curve[1] >= curve[2] >= curve[3]
 
 
+def test_elbow_curve_same_with_concurrent_fits(spark, odd):
+    rows = ops.dedup_panel(plan.panel(spark, odd)).select(*ops.KEY_COLUMNS, *risk.RISK_FEATURES)
+    scaled, _ = risk.scale_features(rows, list(ops.KEY_COLUMNS))
+    one = risk.elbow_curve(scaled, "primary_key", ks=range(1, 6), parallel_fits=1).collect()
+    many = risk.elbow_curve(scaled, "primary_key", ks=range(1, 6), parallel_fits=5).collect()
+    assert [r.k for r in one] == [1, 2, 3, 4, 5]
+    # Partition costs are summed in task-completion order, so only the last bits may differ.
+    assert [r.k for r in many] == [1, 2, 3, 4, 5]
+    assert all(math.isclose(a.wssse, b.wssse, rel_tol=1e-9) for a, b in zip(one, many))
+
+
 def test_regression_sweep_records_three_runs(spark, odd):
     runs = plan.wellbeing_regression_sweep(spark, odd).collect()
     assert [r.max_iter for r in runs] == [10, 20, 30]
