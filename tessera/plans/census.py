@@ -109,16 +109,17 @@ def fit_risk_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, Dat
 
 def census_risk_tiers(spark: SparkSession, folder: str, record_elbow: bool = True) -> DataFrame:
     """Fits three risk tiers, then stores the gold table, the scaled feature
-    table, the fitted model and (optionally) the elbow curve."""
+    table, the fitted model and (optionally) the elbow curve, which is
+    computed from the stored feature table rather than scaled again."""
     model, rows = fit_risk_model(spark, folder)
     model.write().overwrite().save(model_path(spark))
     tiers = risk.assign_tiers(model, rows).select(
         "geo_id", "year", "primary_key", *risk.RISK_FEATURES, "cluster", "risk_factor"
     )
     stored = overwrite_table(tiers, TIER_TABLE)
-    risk_features_scaled(spark, folder)
+    features = risk_features_scaled(spark, folder)
     if record_elbow:
-        overwrite_table(risk_elbow_curve(spark, folder), ELBOW_TABLE)
+        overwrite_table(risk.elbow_curve(features, "primary_key"), ELBOW_TABLE)
     return stored
 
 
