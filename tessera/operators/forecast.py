@@ -134,12 +134,22 @@ def forecast_group(pdf: pd.DataFrame, as_of, horizon: int = HORIZON_DAYS, interv
 
 def forecast_series(series: DataFrame, as_of, horizon: int = HORIZON_DAYS, interval: float = INTERVAL,
                     min_history: int = MIN_HISTORY) -> DataFrame:
-    """One forecast per (workspace_id, sku) series, fitted in parallel."""
+    """One forecast per (workspace_id, sku) series, fitted in parallel.
+
+    Fitting is CPU-bound while the daily series are small, so adaptive
+    execution would coalesce their shuffle into a few tasks and fit most
+    series one after another. The series are therefore hash-partitioned on
+    their keys into one partition per core (a count adaptive execution
+    keeps), and the grouping reuses that partitioning without a second
+    shuffle.
+    """
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return forecast_group(pdf, as_of, horizon, interval, min_history)
 
-    return series.groupBy(*SERIES_KEYS).applyInPandas(fn, FORECAST_SCHEMA)
+    parts = max(1, series.sparkSession.sparkContext.defaultParallelism)
+    spread = series.repartition(parts, *SERIES_KEYS)
+    return spread.groupBy(*SERIES_KEYS).applyInPandas(fn, FORECAST_SCHEMA)
 
 
 def forecast_detail(forecast: DataFrame, half_window: int = 7) -> DataFrame:
