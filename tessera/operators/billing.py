@@ -89,12 +89,14 @@ def inference_costs(usage: DataFrame, prices: DataFrame, tag: str = "Team") -> D
     )
 
 
-def job_events(audit: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct (workspace, job) keys of successful job creations and deletions.
+def job_flags(audit: DataFrame) -> DataFrame:
+    """One row per (workspace, job) seen in a successful job creation or deletion,
+    with ``job_created_flag`` and ``job_deleted_flag``.
 
     The created job's id is the ``job_id`` field of the response JSON (NULL
     when the JSON is malformed); a deleted job's id is a request parameter.
-    Keys are made distinct so repeated events never multiply usage.
+    Both flags come from one aggregation, so repeated events never multiply
+    usage and the audit log is read once.
     """
     jobs = audit.where(
         (F.col("service_name") == "jobs")
@@ -108,17 +110,18 @@ def job_events(audit: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.get_json_object(F.col("response.result"), "$.job_id"),
         ).otherwise(F.col("request_params")["job_id"]).alias("job_id"),
     ).where(F.col("job_id").isNotNull())
-    created = jobs.where(F.col("action_name") == "create").select("workspace_id", "job_id").distinct()
-    deleted = jobs.where(F.col("action_name") == "delete").select("workspace_id", "job_id").distinct()
-    return created, deleted
+    return jobs.groupBy("workspace_id", "job_id").agg(
+        F.max(F.col("action_name") == "create").alias("job_created_flag"),
+        F.max(F.col("action_name") == "delete").alias("job_deleted_flag"),
+    )
 
 
 def with_lifecycle_flags(df: DataFrame, audit: DataFrame) -> DataFrame:
-    """Adds ``job_created_flag`` and ``job_deleted_flag`` by (workspace_id, job_id)."""
-    created, deleted = job_events(audit)
-    keys = ["workspace_id", "job_id"]
-    out = df.join(created.withColumn("_c", F.lit(True)), keys, "left")
-    out = out.join(deleted.withColumn("_d", F.lit(True)), keys, "left")
+    """Adds ``job_created_flag`` and ``job_deleted_flag`` by (workspace_id, job_id); false when unseen."""
+    flags = job_flags(audit).select(
+        "workspace_id", "job_id", F.col("job_created_flag").alias("_c"), F.col("job_deleted_flag").alias("_d")
+    )
+    out = df.join(flags, ["workspace_id", "job_id"], "left")
     return out.withColumn("job_created_flag", F.coalesce("_c", F.lit(False))).withColumn(
         "job_deleted_flag", F.coalesce("_d", F.lit(False))
     ).drop("_c", "_d")
