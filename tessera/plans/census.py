@@ -62,18 +62,24 @@ def zip_history(spark: SparkSession, folder: str, zips: Iterable[str] | None = N
 
 
 def housing_profile(spark: SparkSession, folder: str, zips: Iterable[str] | None = None) -> DataFrame:
+    """Housing stock, occupancy, age and vacancy measures per ZIP and year; ``zips`` limits the ZIP codes."""
     return ops.housing_profile(panel(spark, folder), zips)
 
 
 def age_sex_bands(spark: SparkSession, folder: str, zips: Iterable[str] | None = None) -> DataFrame:
+    """Population per sex and age band (summed from the survey's finer age counts) per ZIP and year;
+    ``zips`` limits the ZIP codes."""
     return ops.age_sex_bands(panel(spark, folder), zips)
 
 
 def race_profile(spark: SparkSession, folder: str, zips: Iterable[str] | None = None) -> DataFrame:
+    """Total population and population by race and ethnicity per ZIP and year; ``zips`` limits the ZIP codes."""
     return ops.race_profile(panel(spark, folder), zips)
 
 
 def commute_profile(spark: SparkSession, folder: str, zips: Iterable[str] | None = None) -> DataFrame:
+    """Commuters per travel-time band (summed from finer bands) and per mode, per ZIP and year;
+    ``zips`` limits the ZIP codes."""
     return ops.commute_profile(panel(spark, folder), zips)
 
 
