@@ -289,3 +289,96 @@ def candidate_price_lookup(candidates: DataFrame, billing_code: str, tin: str) -
         "file_name", F.col("ordinal").alias("reference_ordinal"), "r"
     )
     return price_lookup(parsed_items, _groups(refs), billing_code, tin)
+
+
+def reference_summaries(fragments: DataFrame) -> DataFrame:
+    """One pass over in-network and provider-reference fragments, aggregated per
+    (file, reference id): negotiated price summaries per billing code and
+    class (``kind`` = 'price'), and the tax ids of the id's provider groups
+    with their multiplicity (``kind`` = 'group').
+
+    Each fragment is exploded into uniform link rows by higher-order
+    functions, so one explode and one aggregation handle both kinds and
+    the documents are split once. Partial aggregation bounds what a
+    reference id used by a large share of the rates sends through the
+    shuffle.
+    """
+    hk = F.col("header_key")
+    is_item = hk == "in_network"
+    parsed = route_any(fragments, "in_network", "provider_references").select(
+        "file_name",
+        hk.alias("header_key"),
+        F.when(is_item, F.from_json("json_payload", IN_NETWORK_SCHEMA)).alias("item"),
+        F.when(~is_item, F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA)).alias("r"),
+    )
+    no_ids = F.array().cast("array<bigint>")
+
+    def link(ref, code, cls, rate, tin):
+        return F.struct(
+            ref.alias("ref_id"), code.alias("billing_code"), cls.alias("billing_class"),
+            rate.alias("negotiated_rate"), tin.alias("tin_value"),
+        )
+
+    none_text, none_rate = F.lit(None).cast("string"), F.lit(None).cast("double")
+    price_links = F.flatten(F.transform(
+        "item.negotiated_rates",
+        lambda rate: F.flatten(F.transform(
+            F.filter(
+                rate["negotiated_prices"],
+                lambda p: (p["negotiated_type"] == "negotiated") & p["negotiated_rate"].isNotNull(),
+            ),
+            lambda p: F.transform(
+                F.coalesce(rate["provider_references"], no_ids),
+                lambda ref: link(ref, F.col("item.billing_code"), p["billing_class"], p["negotiated_rate"], none_text),
+            ),
+        )),
+    ))
+    group_links = F.transform(
+        F.filter("r.provider_groups", lambda g: g["tin"]["value"].isNotNull()),
+        lambda g: link(F.col("r.provider_group_id"), none_text, none_text, none_rate, g["tin"]["value"]),
+    )
+    links = parsed.select(
+        "file_name",
+        F.when(is_item, F.lit("price")).otherwise(F.lit("group")).alias("kind"),
+        F.explode(F.when(is_item, price_links).otherwise(group_links)).alias("l"),
+    )
+    return links.groupBy(
+        "file_name", "kind", "l.ref_id", "l.billing_code", "l.billing_class", "l.tin_value"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("l.negotiated_rate").alias("total"),
+        F.min("l.negotiated_rate").alias("min_rate"),
+        F.max("l.negotiated_rate").alias("max_rate"),
+    )
+
+
+def tin_code_prices(summaries: DataFrame) -> DataFrame:
+    """Negotiated price statistics per provider tax id, billing code and billing class.
+
+    Statistics are over (price, provider group) links: a negotiated price
+    is linked to every provider group, with a tax id, of every reference
+    id its rate lists, within the same file. A price reaching one tax id
+    through two groups or two listed ids counts twice, as in a flattened
+    price-by-provider table. ``summaries`` is the output of
+    :func:`reference_summaries`; only those per-reference summaries, not
+    the prices, meet the groups in the join on (file, reference id).
+    """
+    prices = summaries.where(F.col("kind") == "price").select(
+        "file_name", "ref_id", "billing_code", "billing_class", "n", "total", "min_rate", "max_rate"
+    )
+    tins = summaries.where(F.col("kind") == "group").select(
+        "file_name", "ref_id", "tin_value", F.col("n").alias("groups")
+    )
+    joined = prices.join(tins, ["file_name", "ref_id"])
+    per = joined.groupBy("tin_value", "billing_code", "billing_class").agg(
+        F.sum(F.col("n") * F.col("groups")).alias("links"),
+        F.countDistinct("file_name").alias("files"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
+        F.sum(F.col("total") * F.col("groups")).alias("_weighted"),
+    )
+    return per.select(
+        "tin_value", "billing_code", "billing_class", "links", "files", "min_rate", "max_rate",
+        (F.col("_weighted") / F.col("links")).alias("avg_rate"),
+    )
+

@@ -87,6 +87,19 @@ def dangling_provider_references(spark: SparkSession, folder: str) -> DataFrame:
     return ops.dangling_references(fragments(spark, folder))
 
 
+def tin_code_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Negotiated price statistics per provider tax id, billing code and billing class.
+
+    The documents are split and parsed once into per-reference summaries,
+    which are small next to the prices; they are checkpointed so that the
+    price side and the provider-group side of the join read them rather
+    than splitting the documents again.
+    """
+    checkpoint_root(spark)
+    summaries = ops.reference_summaries(fragments(spark, folder)).checkpoint()
+    return ops.tin_code_prices(summaries)
+
+
 def busiest_code_and_tin(
     parsed: DataFrame, groups: DataFrame, code: str | None = None
 ) -> tuple[str | None, str | None]:

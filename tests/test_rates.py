@@ -276,3 +276,69 @@ def test_price_lookup_code_only_uses_that_codes_busiest_tin(spark, folder):
         rows = plan.negotiated_price_lookup(spark, folder, billing_code=code).collect()
         assert all(r.billing_code == code and r.tin_value == tin for r in rows)
         assert lookup_rows(rows) == expected_lookup(docs, code, tin)
+
+
+def expected_tin_code_prices(docs):
+    acc = {}
+    for name, doc in docs.items():
+        tins = {}
+        for ref in doc.get("provider_references") or []:
+            gid = ref.get("provider_group_id")
+            for g in ref.get("provider_groups") or []:
+                t = (g.get("tin") or {}).get("value")
+                if gid is not None and t is not None:
+                    tins.setdefault(gid, []).append(t)
+        for item in doc.get("in_network") or []:
+            for rate in item.get("negotiated_rates") or []:
+                for p in rate.get("negotiated_prices") or []:
+                    if p.get("negotiated_type") != "negotiated" or p.get("negotiated_rate") is None:
+                        continue
+                    for ref in rate.get("provider_references") or []:
+                        for t in tins.get(ref, []):
+                            key = (t, item.get("billing_code"), p.get("billing_class"))
+                            files, values = acc.setdefault(key, (set(), []))
+                            files.add(name)
+                            values.append(float(p["negotiated_rate"]))
+    return {k: (len(v), len(f), min(v), max(v), sum(v) / len(v)) for k, (f, v) in acc.items()}
+
+
+def test_tin_code_prices_match_brute_force(spark, folder):
+    exp = expected_tin_code_prices(documents(folder))
+    got = {(r.tin_value, r.billing_code, r.billing_class): (r.links, r.files, r.min_rate, r.max_rate, r.avg_rate)
+           for r in plan.tin_code_prices(spark, folder).collect()}
+    assert got.keys() == exp.keys()
+    for k, (links, files, lo, hi, avg) in exp.items():
+        g = got[k]
+        assert g[:4] == (links, files, lo, hi), k
+        assert abs(g[4] - avg) <= 1e-9 * max(1.0, abs(avg)), k
+
+
+def test_tin_code_prices_edge_links(spark):
+    # Made-up document for the test: id 1 is listed twice, id 9 is never defined, tax id "A"
+    # is reached through two groups of id 1, one group has no tax id, and two prices must be skipped.
+    doc = {
+        "provider_references": [
+            {"provider_group_id": 1, "provider_groups": [{"npi": [1], "tin": {"type": "ein", "value": "A"}},
+                                                         {"npi": [2], "tin": {"type": "ein", "value": "A"}},
+                                                         {"npi": [3], "tin": {"type": "ein", "value": None}}]},
+            {"provider_group_id": 2, "provider_groups": [{"npi": [4], "tin": {"type": "npi", "value": "B"}}]},
+        ],
+        "in_network": [{
+            "billing_code": "X",
+            "negotiated_rates": [{
+                "provider_references": [1, 1, 2, 9],
+                "negotiated_prices": [
+                    {"negotiated_type": "negotiated", "negotiated_rate": 10.0, "billing_class": "professional"},
+                    {"negotiated_type": "fee schedule", "negotiated_rate": 99.0, "billing_class": "professional"},
+                    {"negotiated_type": "negotiated", "negotiated_rate": None, "billing_class": "professional"},
+                    {"negotiated_type": "negotiated", "negotiated_rate": 30.0, "billing_class": "professional"},
+                ],
+            }],
+        }],
+    }
+    files = spark.createDataFrame([("f.json", json.dumps(doc))], "file_name STRING, content STRING")
+    summaries = ops.reference_summaries(ops.split_documents(files))
+    got = {r.tin_value: (r.links, r.files, r.min_rate, r.max_rate, r.avg_rate)
+           for r in ops.tin_code_prices(summaries).collect()}
+    # Tax id A: 2 prices x 2 listings of id 1 x 2 groups = 8 links; B: 2 prices x 1 listing x 1 group.
+    assert got == {"A": (8, 1, 10.0, 30.0, 20.0), "B": (2, 1, 10.0, 30.0, 20.0)}
