@@ -382,3 +382,54 @@ def tin_code_prices(summaries: DataFrame) -> DataFrame:
         (F.col("_weighted") / F.col("links")).alias("avg_rate"),
     )
 
+
+
+def lookup_choice_counts(fragments: DataFrame) -> DataFrame:
+    """What a default price lookup needs to choose its code and tax id, in one pass.
+
+    Rows, counted per ``file_name`` and kind: ``item`` per fee-for-service
+    billing code (its items), ``use`` per (billing code, reference id)
+    listed by those items' rates (its listings), and ``group`` per
+    (reference id, tax id) of the provider groups (its groups). One
+    explode and one aggregation with map-side combining produce all
+    three, so the result is small next to the documents.
+    """
+    hk = F.col("header_key")
+    is_item = hk == "in_network"
+    parsed = route_any(fragments, "in_network", "provider_references").select(
+        "file_name",
+        hk.alias("header_key"),
+        F.when(is_item, F.from_json("json_payload", IN_NETWORK_SCHEMA)).alias("item"),
+        F.when(~is_item, F.from_json("json_payload", PROVIDER_REFERENCE_SCHEMA)).alias("r"),
+    )
+    no_ids = F.array().cast("array<bigint>")
+    none_text, none_id = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def row(kind, code, ref, tin):
+        return F.struct(F.lit(kind).alias("kind"), code.alias("billing_code"), ref.alias("ref_id"), tin.alias("tin_value"))
+
+    code = F.col("item.billing_code")
+    ffs = (F.col("item.negotiation_arrangement") == "ffs") & code.isNotNull()
+    item_rows = F.concat(
+        F.array(row("item", code, none_id, none_text)),
+        F.flatten(F.transform(
+            F.coalesce(F.col("item.negotiated_rates"), F.array().cast(
+                "array<struct<provider_references: array<bigint>, negotiated_prices: array<"
+                + PRICE_STRUCT + ">>>"
+            )),
+            lambda rate: F.transform(
+                F.coalesce(rate["provider_references"], no_ids), lambda ref: row("use", code, ref, none_text)
+            ),
+        )),
+    )
+    group_rows = F.transform(
+        F.filter("r.provider_groups", lambda g: g["tin"]["value"].isNotNull()),
+        lambda g: row("group", none_text, F.col("r.provider_group_id"), g["tin"]["value"]),
+    )
+    rows = parsed.select(
+        "file_name",
+        F.explode(F.when(is_item & ffs, item_rows).when(~is_item, group_rows)).alias("c"),
+    )
+    return rows.groupBy("file_name", "c.kind", "c.billing_code", "c.ref_id", "c.tin_value").agg(
+        F.count(F.lit(1)).alias("n")
+    )

@@ -7,6 +7,7 @@ builds its table; jobs that the rate model names as tables also store them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,30 +101,29 @@ def tin_code_prices(spark: SparkSession, folder: str) -> DataFrame:
     return ops.tin_code_prices(summaries)
 
 
-def busiest_code_and_tin(
-    parsed: DataFrame, groups: DataFrame, code: str | None = None
-) -> tuple[str | None, str | None]:
-    """The fee-for-service billing code on the most items (unless ``code`` is
-    given), and the tax id most often linked to that code's rates (ties
-    broken by text)."""
+def busiest_code_and_tin(counts: DataFrame, code: str | None = None) -> tuple[str | None, str | None]:
+    """From :func:`tessera.operators.rates.lookup_choice_counts`: the
+    fee-for-service billing code on the most items (unless ``code`` is
+    given), and the tax id most often linked to that code's rates through
+    a listed reference id and one of its provider groups (ties broken by
+    text)."""
     if code is None:
         code_row = (
-            parsed.where(F.col("item.negotiation_arrangement") == "ffs")
-            .groupBy(F.col("item.billing_code").alias("code")).count()
-            .where(F.col("code").isNotNull())
-            .orderBy(F.desc("count"), F.asc("code")).first()
+            counts.where(F.col("kind") == "item")
+            .groupBy("billing_code").agg(F.sum("n").alias("items"))
+            .orderBy(F.desc("items"), F.asc("billing_code")).first()
         )
         if code_row is None:
             return None, None
-        code = code_row["code"]
-    chosen = parsed.where((F.col("item.billing_code") == code) & (F.col("item.negotiation_arrangement") == "ffs"))
-    refs = chosen.select("file_name", F.explode("item.negotiated_rates").alias("r")).select(
-        "file_name", F.explode("r.provider_references").alias("provider_group_id")
+        code = code_row["billing_code"]
+    uses = counts.where((F.col("kind") == "use") & (F.col("billing_code") == code)).select(
+        "file_name", "ref_id", F.col("n").alias("listings")
     )
+    groups = counts.where(F.col("kind") == "group").select("file_name", "ref_id", "tin_value", F.col("n").alias("groups"))
     tin_row = (
-        refs.join(groups.select("file_name", "provider_group_id", "tin_value"), ["file_name", "provider_group_id"])
-        .where(F.col("tin_value").isNotNull())
-        .groupBy("tin_value").count().orderBy(F.desc("count"), F.asc("tin_value")).first()
+        uses.join(groups, ["file_name", "ref_id"])
+        .groupBy("tin_value").agg(F.sum(F.col("listings") * F.col("groups")).alias("links"))
+        .orderBy(F.desc("links"), F.asc("tin_value")).first()
     )
     return code, (tin_row["tin_value"] if tin_row else None)
 
@@ -133,22 +133,28 @@ def negotiated_price_lookup(
 ) -> DataFrame:
     """Negotiated fee-for-service prices for one billing code and tax id.
 
-    With both given, one pass keeps only that code's items and the provider
-    references naming that tax id, and only that subset is checkpointed.
-    Otherwise the busiest code (unless given) and its most linked tax id
-    are chosen from the data first; that needs every item, so the
-    fragments are checkpointed once and read by each step.
+    One pass keeps only that code's items and the provider references
+    naming that tax id, and only that subset is checkpointed. A missing
+    code (the busiest one) or tax id (the one most linked to the code) is
+    first chosen from small per-file counts. The documents are then split
+    once: the fragments stay in the executors' disk cache for the two
+    passes (rebuilt from the documents if an executor is lost) and are
+    released before returning, so no full copy is written to the shared
+    checkpoint folder.
     """
     checkpoint_root(spark)
     if billing_code is not None and tin is not None:
         candidates = ops.lookup_candidates(fragments(spark, folder), billing_code, tin).checkpoint()
         return ops.candidate_price_lookup(candidates, billing_code, tin)
-    frags = fragments(spark, folder).checkpoint()
-    parsed = ops.items(frags)
-    groups = ops.provider_groups(frags)
-    billing_code, busy_tin = busiest_code_and_tin(parsed, groups, billing_code)
-    tin = tin if tin is not None else busy_tin
-    return ops.price_lookup(parsed, groups, billing_code, tin)
+    frags = fragments(spark, folder).persist(StorageLevel.DISK_ONLY)
+    try:
+        counts = ops.lookup_choice_counts(frags).checkpoint()
+        billing_code, busy_tin = busiest_code_and_tin(counts, billing_code)
+        tin = tin if tin is not None else busy_tin
+        candidates = ops.lookup_candidates(frags, billing_code, tin).checkpoint()
+    finally:
+        frags.unpersist()
+    return ops.candidate_price_lookup(candidates, billing_code, tin)
 
 
 def price_transparency(
