@@ -45,12 +45,15 @@ def provider_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stores and returns one row per provider group of each provider reference.
 
     The groups and the file headers they are joined to come from the same
-    documents; the header and provider-reference fragments are materialised
-    once in the checkpoint folder so the documents are split a single time.
+    documents; the header and provider-reference fragments are kept in the
+    executors' disk cache for the one write, so the documents are split a
+    single time, and released once the table is written.
     """
-    checkpoint_root(spark)
-    frags = ops.route_any(fragments(spark, folder), HEADER_KEY, "provider_references").checkpoint()
-    return overwrite_table(ops.provider_groups(frags), TABLES["provider_groups"])
+    frags = ops.route_any(fragments(spark, folder), HEADER_KEY, "provider_references").persist(StorageLevel.DISK_ONLY)
+    try:
+        return overwrite_table(ops.provider_groups(frags), TABLES["provider_groups"])
+    finally:
+        frags.unpersist()
 
 
 def procedure_codes(spark: SparkSession, folder: str) -> DataFrame:
