@@ -171,13 +171,14 @@ def price_transparency(
 
     Lands new documents with the checkpointed stream (state under
     ``base``), routes fragments by ``header_key``, parses each in-network
-    item once (checkpointed, so the four item tables share one parse) and
-    stores provider groups, procedure codes, negotiated rates, negotiated
-    prices and the provider bridge. Returns each table's row count.
+    item once and stores provider groups, procedure codes, negotiated
+    rates, negotiated prices and the provider bridge. The parsed items stay
+    in the executors' disk cache while the four item tables are written
+    (rebuilt from the fragment table if an executor is lost) and are
+    released afterwards. Returns each table's row count.
     """
     frags = ingest_available(spark, landing, base, table=fragment_table, reset=reset)
-    checkpoint_root(spark)
-    parsed = ops.items(frags).checkpoint()
+    parsed = ops.items(frags).persist(StorageLevel.DISK_ONLY)
     built = {
         "provider_groups": ops.provider_groups(frags),
         "procedure_codes": ops.procedure_codes(parsed),
@@ -186,7 +187,10 @@ def price_transparency(
         "rate_providers": ops.rate_providers(parsed),
     }
     counts = []
-    for name, df in built.items():
-        stored = overwrite_table(df, TABLES[name])
-        counts.append((name, stored.count()))
+    try:
+        for name, df in built.items():
+            stored = overwrite_table(df, TABLES[name])
+            counts.append((name, stored.count()))
+    finally:
+        parsed.unpersist()
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
