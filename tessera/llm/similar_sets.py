@@ -190,13 +190,14 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     case, or all of its words as one run if it has fewer. Two documents link
     when they share at least ``percent`` per cent of the runs that either
     holds. Null texts and texts without words have an empty set, size 0 and no
-    links. ``doc_id`` must not repeat; further columns are ignored.
+    links, and rows without ``doc_id`` have no group. If an id repeats with
+    other texts, its documents are one group. Further columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     all_sets = _document_sets(documents, n, percent).checkpoint()
     sets = (
-        all_sets.where(F.col("key").isNotNull())
+        all_sets.where(F.col("key").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "bitmap")])
         .checkpoint()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import by_text_size
+from tessera.llm.batches import by_text_size, with_column
 from tessera.operators.joins import lookup_join
 from tessera.sources.tables import checkpoint_root, read_table
 
@@ -198,14 +198,12 @@ def _harmless(clean: DataFrame, lexicon: Lexicon, most: int) -> set[str]:
 
 
 def score_texts(df: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:
-    """Replaces the text by its toxicity score; null and empty texts score as texts without terms."""
-    kept = [c for c in df.columns if c not in (text, score)]
-    schema = df.select(*kept, F.lit(0.0).alias(score)).schema
+    """Adds each text's toxicity score, in place of any column of that name; null and empty texts score as texts without terms."""
+    schema = df.drop(score).withColumn(score, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, text):
-            found = [lexicon.score(x or "") for x in batch.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.float64())], [*kept, score])
+            yield with_column(batch, score, pa.array([lexicon.score(x or "") for x in batch.column(text).to_pylist()], pa.float64()))
 
     return df.mapInArrow(run, schema)
 
