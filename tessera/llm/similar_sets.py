@@ -131,8 +131,13 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one tile that may be similar and aren't connected yet, at least one of each in the tile's own size band."""
+def _tile_pairs(
+    group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one tile that may be similar and aren't connected yet, at least one of each in the tile's own size band.
+
+    ``closest`` gives each set only the partner whose bitmap differs least.
+    """
     sizes, parts, own, ids = group["n"], group["component"], group["own"], group["doc_id"]
     # The largest component's members are compared with all others, never among themselves.
     names, which, counts = np.unique(parts, return_inverse=True, return_counts=True)
@@ -152,29 +157,46 @@ def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int
             may = 100 * (total - apart) >= percent * (total + apart)
             may &= 100 * np.minimum(sizes[some][:, None], sizes[rest][None, :]) >= percent * np.maximum(sizes[some][:, None], sizes[rest][None, :])
             may &= (parts[some][:, None] != parts[rest][None, :]) & (own[some][:, None] | own[rest][None, :])
-            i, j = np.nonzero(may)
+            if closest:
+                i = np.flatnonzero(may.any(axis=1))
+                j = np.where(may[i], apart[i], np.iinfo(np.int64).max).argmin(axis=1) if len(i) else i
+            else:
+                i, j = np.nonzero(may)
             found_a.append(ids[some[i]])
             found_b.append(ids[rest][j])
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components that meet in one of their first n-grams and whose bitmaps allow similarity."""
-    met = sets.select("doc_id", "component", "n_shingles", "bitmap", F.explode("first").alias("shingle"))
-    shared = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+def _tiles(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets of different components that share one of their first n-grams, in tiles of an n-gram and a size band.
+
+    Close sets share many n-grams. Of all n-grams that the same sets have, one is enough.
+    """
+    met = sets.select("doc_id", "component", "n_shingles", F.explode("first").alias("shingle"))
+    members = [F.bit_xor(F.xxhash64(F.lit(salt), "doc_id")).alias(f"members_{salt}") for salt in (0, 1)]
+    shared = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
+    shared = shared.groupBy("members_0", "members_1").agg(F.min("shingle").alias("shingle")).select("shingle")
     # Similar sets are in one size band or in neighbouring ones.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
-    tiles = keep_members(met, shared.select("shingle"), "shingle").select(
-        "shingle", "doc_id", "component", F.col("n_shingles").alias("n"), "bitmap", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band")
+    tiles = keep_members(met, shared, "shingle").select(
+        "shingle", "doc_id", F.col("n_shingles").alias("n"), band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band")
     )
-    tiles = tiles.withColumn("own", F.col("band") == F.col("own_band")).drop("own_band")
+    return tiles.withColumn("own", F.col("band") == F.col("own_band")).drop("own_band")
+
+
+def _open_pairs(tiles: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of sets in different components that meet in a tile and whose bitmaps allow similarity."""
 
     def tile(table: pa.Table) -> pa.Table:
         group = {c: table[c].to_numpy() for c in ("doc_id", "component", "n", "own")}
-        a, b = _tile_pairs(group, table["bitmap"].to_pylist(), percent)
+        a, b = _tile_pairs(group, table["bitmap"].to_pylist(), percent, closest)
         return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
 
-    return tiles.groupBy("shingle", "band").applyInArrow(tile, "a bigint, b bigint").distinct()
+    known = tiles.join(sets.select("doc_id", "component"), "doc_id")
+    mixed = known.groupBy("shingle", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_rows = lookup_join(known, mixed.select("shingle", "band"), ["shingle", "band"], "left_semi")
+    rows = open_rows.join(sets.select("doc_id", "bitmap"), "doc_id")
+    return rows.groupBy("shingle", "band").applyInArrow(tile, "a bigint, b bigint").distinct()
 
 
 def _with_component(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -210,7 +232,15 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     pairs = near.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct().checkpoint()
     links = _linked(pairs, documents, n, percent).checkpoint()
     grouped = _with_component(sets, links).checkpoint()
-    others = _open_pairs(grouped, percent).checkpoint()
+    tiles = _tiles(grouped, percent).checkpoint()
+    bitmaps = sets.select("doc_id", "bitmap")
+    # One link connects a set to a whole component, so the likeliest are tried first, as long as that helps.
+    new = links
+    while new.limit(1).count():
+        grouped = _with_component(bitmaps, links).checkpoint()
+        new = _linked(_open_pairs(tiles, grouped, percent, closest=True).checkpoint(), documents, n, percent).checkpoint()
+        links = links.unionByName(new)
+    others = _open_pairs(tiles, grouped, percent, closest=False).checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
     grouped = _with_component(sets.select("key", "doc_id"), links).select("key", "component")
     return all_sets.join(grouped, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
