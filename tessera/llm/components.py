@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import checkpoint_root
 
 
-def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
+# Links of one partition. Links are few beside the texts that they connect, and so are the tasks that they need.
+_PARTITION_LINKS = 500_000
+
+
+def _towards_least(links: DataFrame, larger_only: bool, partitions: int) -> DataFrame:
     """Links every node's neighbours to the smallest of them and itself.
 
     ``larger_only`` moves the neighbours above each node, else those below it
@@ -21,7 +25,7 @@ def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     else:
         below = both.where(F.col("b") < F.col("a")).join(least, "a")
         moved = below.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return moved.where(F.col("a") != F.col("b")).coalesce(partitions).distinct().coalesce(partitions)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -32,9 +36,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
-    state = None
+    partitions = links.count() // _PARTITION_LINKS + 1
+    links, state = links.coalesce(partitions), None
     while True:
-        links = _towards_least(_towards_least(links, True), False).checkpoint()
+        links = _towards_least(_towards_least(links, True, partitions), False, partitions).checkpoint()
         now = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("bigint"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -234,12 +234,10 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     grouped = _with_component(sets, links).checkpoint()
     tiles = _tiles(grouped, percent).checkpoint()
     bitmaps = sets.select("doc_id", "bitmap")
-    # One link connects a set to a whole component, so the likeliest are tried first, as long as that helps.
-    new = links
-    while new.limit(1).count():
-        grouped = _with_component(bitmaps, links).checkpoint()
-        new = _linked(_open_pairs(tiles, grouped, percent, closest=True).checkpoint(), documents, n, percent).checkpoint()
-        links = links.unionByName(new)
+    # One link connects a set to a whole component, so the likeliest of each are tried before all others.
+    likely = _open_pairs(tiles, grouped, percent, closest=True).checkpoint()
+    links = links.unionByName(_linked(likely, documents, n, percent)).checkpoint()
+    grouped = _with_component(bitmaps, links).checkpoint()
     others = _open_pairs(tiles, grouped, percent, closest=False).checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
     grouped = _with_component(sets.select("key", "doc_id"), links).select("key", "component")
