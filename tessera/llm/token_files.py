@@ -32,6 +32,8 @@ BLOCK = 4096
 FITTING = 0.95
 # A row of a file ends with the document that brings it to this many ids.
 ROW_IDS = 262_144
+# How the vocabulary writes a space.
+_SPACE_SIGN = "\u0120"
 _HEADER = np.dtype([("count", "<u2"), ("width", "u1"), ("exceptions", "<u2"), ("minimum", "<u4")])
 
 _FILE_SCHEMA = "part int, row int, doc_ids array<bigint>, lengths array<bigint>, block_starts array<bigint>, blocks binary"
@@ -87,7 +89,8 @@ class PieceEncoder:
         self._first: dict[str, bytes] = {}
         tokens = self._tokenizer.get_vocab()
         self._begins = np.zeros(max(tokens.values()) + 1, bool)
-        self._begins[[i for t, i in tokens.items() if t.startswith("\u0120")]] = True  # the vocabulary's sign for a space
+        self._bytes = [i.to_bytes(4, "little") for i in range(len(self._begins))]
+        self._begins[[i for t, i in tokens.items() if t.startswith(_SPACE_SIGN)]] = True
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -108,7 +111,15 @@ class PieceEncoder:
         return {t: np.array(e.ids, "<u4").tobytes() for t, e in zip(texts, found, strict=True)}
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encodes plain words as one text; every token that begins with a space begins the next word."""
+        """Encodes new pieces, each as the library would after a space.
+
+        A word of letters alone is one match of the split pattern, so the model takes it as it is. Other words go
+        as one text, in which every token that begins with a space begins the next word.
+        """
+        model = self._tokenizer.model
+        plain = {p for p in pieces if p.isascii() and p.isalpha()}
+        self._inner.update((p, b"".join([self._bytes[t.id] for t in model.tokenize(_SPACE_SIGN + p)])) for p in plain)
+        pieces = pieces - plain
         words = [p for p in pieces if " " not in p]
         if words:
             ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
