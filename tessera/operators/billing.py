@@ -107,7 +107,7 @@ def job_flags(audit: DataFrame) -> DataFrame:
         "action_name",
         F.when(
             F.col("action_name") == "create",
-            F.get_json_object(F.col("response.result"), "$.job_id"),
+            F.get_json_object(F.concat(F.lit("["), "response.result", F.lit("]")), "$[0].job_id"),
         ).otherwise(F.col("request_params")["job_id"]).alias("job_id"),
     ).where(F.col("job_id").isNotNull())
     return jobs.groupBy("workspace_id", "job_id").agg(

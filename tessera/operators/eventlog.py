@@ -8,25 +8,30 @@ truncated event drops out of every query rather than half-matching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Typed view of the members of ``details`` that the progress queries read.
 PROGRESS_SCHEMA = (
-    "flow_progress STRUCT<"
+    "ARRAY<STRUCT<flow_progress: STRUCT<"
     "status: STRING, "
     "metrics: STRUCT<num_output_rows: BIGINT>, "
     "data_quality: STRUCT<dropped_records: BIGINT, "
     "expectations: ARRAY<STRUCT<name: STRING, dataset: STRING, "
-    "passed_records: BIGINT, failed_records: BIGINT>>>>"
+    "passed_records: BIGINT, failed_records: BIGINT>>>>>>"
 )
 
 
+def _listed(column: str) -> Column:
+    """JSON text as the only element of a list, so that text after the document makes it malformed."""
+    return F.concat(F.lit("["), F.col(column), F.lit("]"))
+
+
 def _progress(log: DataFrame) -> DataFrame:
     """Events with a non-NULL ``flow_progress.metrics``, details parsed once."""
     parsed = log.select(
         "id", "timestamp", "origin",
-        F.from_json("details", PROGRESS_SCHEMA).getField("flow_progress").alias("fp"),
+        F.try_element_at(F.from_json(_listed("details"), PROGRESS_SCHEMA), F.lit(1)).getField("flow_progress").alias("fp"),
     )
     return parsed.where(F.col("fp.metrics").isNotNull())
 
@@ -37,7 +42,7 @@ def flow_definitions(log: DataFrame) -> DataFrame:
     ``json_tuple`` returns nested members as JSON text, so inputs, schema and
     the whole definition keep every member they carry.
     """
-    top = log.select("id", "timestamp", F.json_tuple("details", "flow_definition").alias("flow_definition"))
+    top = log.select("id", "timestamp", F.get_json_object(_listed("details"), "$[0].flow_definition").alias("flow_definition"))
     fd = top.where(F.col("flow_definition").isNotNull())
     parts = fd.select(
         "id", "timestamp", "flow_definition",

@@ -32,7 +32,7 @@ def infer_json_table(df: DataFrame, column: str, sampling_ratio: float = 1.0) ->
     """
     spark = df.sparkSession
     staging = f"{checkpoint_root(spark)}/json-{uuid.uuid4().hex}"
-    one_line = F.regexp_replace(F.col(column), r"[\\r\\n]+", " ")
+    one_line = F.regexp_replace(F.col(column), r"[\r\n]+", " ")
     df.select(one_line.alias("value")).where(F.col("value").isNotNull()).write.text(staging)
     return spark.read.option("samplingRatio", sampling_ratio).json(staging)
 

@@ -25,11 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.streaming.fragments import FRAGMENT_SCHEMA, split_paths
 
 GENERATION_PREFIX = "gen-"
+# The file source skips files older than this beside the newest one; documents may arrive at any age.
+MAX_FILE_AGE = "36500d"
 # Schema of Spark's binaryFile source; the stream selects only path and time.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def fragment_stream(spark: SparkSession, folder: str, glob: str = "*.json*",
+def fragment_stream(spark: SparkSession, folder: str, glob: str = "*",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming fragments of the documents that arrive in ``folder``, oldest first."""
     reader = (
@@ -37,6 +39,7 @@ def fragment_stream(spark: SparkSession, folder: str, glob: str = "*.json*",
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -101,7 +104,7 @@ def ingest_available(
     base: str,
     table: str | None = None,
     reset: bool = False,
-    glob: str = "*.json*",
+    glob: str = "*",
 ) -> DataFrame:
     """Loads every document present in ``folder`` not loaded before, then stops.
 

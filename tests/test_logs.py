@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import Row
 
-from tessera.operators import lineage
+from tessera.operators import eventlog, lineage
 from tessera.plans import logs as plan
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
@@ -52,3 +52,13 @@ def test_impact_shortest_depth(spark):
     g = _graph(spark, [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d")])
     got = {r.table_name: r.depth for r in lineage.impact(g, "a").collect()}
     assert got == {"b": 1, "c": 1, "d": 2}
+
+
+def test_text_after_a_json_document_makes_it_malformed(spark):
+    details = '{"flow_definition": {"output_dataset": "north"}, "flow_progress": {"metrics": {"num_output_rows": 5}}}'
+    origin = "named_struct('pipeline_id', 'p', 'pipeline_name', 'n', 'update_id', 'u', 'flow_name', 'f', 'dataset_name', 'd')"
+    log = spark.createDataFrame([("good", details), ("bad", details + " junk")], "id string, details string").selectExpr(
+        "id", "current_timestamp() AS timestamp", f"{origin} AS origin", "details"
+    )
+    assert [r["id"] for r in eventlog.flow_definitions(log).collect()] == ["good"]
+    assert [r["id"] for r in eventlog.flow_progress_metrics(log).collect()] == ["good"]

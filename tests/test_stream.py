@@ -59,3 +59,15 @@ def test_gzipped_documents_are_read(spark):
     assert _rows(out) == [("c.json", "", 0), ("c.json", "in_network", 0), ("c.json", "in_network", 1)]
     prev = payload_preview(out).collect()
     assert all(len(r.preview) <= 20 for r in prev)
+
+
+def test_old_file_that_arrives_late_loads_once(spark):
+    root = tempfile.mkdtemp(prefix="tessera-stream-")
+    landing, base = os.path.join(root, "in"), os.path.join(root, "state")
+    os.makedirs(landing)
+    _write(landing, "new.json", _doc("N", 1), 1_700_000_000)
+    first = _rows(ingest_available(spark, landing, base))
+    _write(landing, "old.json", _doc("O", 1), 1_700_000_000 - 365 * 86_400)
+    late = sorted([*first, ("old.json", "", 0), ("old.json", "in_network", 0)])
+    assert _rows(ingest_available(spark, landing, base)) == late
+    assert _rows(ingest_available(spark, landing, base)) == late
