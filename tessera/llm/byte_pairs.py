@@ -8,7 +8,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,14 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "
     return df.mapInArrow(encode, schema)
 
 
+def id_lists(ids: pa.ListArray) -> Iterator[list[int]]:
+    """Each row's ids, none for a null; one NumPy view of all ids is much faster to read than Arrow values one by one."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    ends = np.cumsum(lengths)
+    values = ids.flatten().to_numpy(zero_copy_only=False)
+    return (values[end - n : end].tolist() for end, n in zip(ends, lengths, strict=True))
+
+
 def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the bytes that the token ids stand for; ids that end inside a character give the bytes as they are."""
     schema = StructType([*(f for f in df.schema.fields if f.name != decoded), StructField(decoded, BinaryType())])
@@ -73,7 +83,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                found = [encoding.decode_bytes(x or []) for x in rows.column(ids).to_pylist()]
+                found = [encoding.decode_bytes(x) for x in id_lists(rows.column(ids))]
                 yield with_column(rows, decoded, pa.array(found, pa.binary()))
 
     return df.mapInArrow(decode, schema)
