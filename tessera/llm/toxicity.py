@@ -37,6 +37,8 @@ MOST_TERMS = 5_000
 THRESHOLD = 0.7
 
 _BIAS, _QUOTED, _MISSPELLED, _STEM, _MOST_WEIGHT = -3.0, 0.25, 0.5, 0.6, 5.0
+# Words without weight that a task remembers before it starts anew.
+_MOST_NEUTRAL = 1_000_000
 # Shorter terms are one edit away from too many ordinary words.
 _LEAST_FUZZY = 5
 
@@ -51,10 +53,13 @@ class Trie:
             for c in term:
                 node = node.setdefault(c, {})
             node[None] = term
-        # Two words within one edit share the first or the last half of the shorter one's length.
-        self._halves = {(t[: len(t) // 2], t[(len(t) + 1) // 2 :]) for t in terms}
-        self._starts = tuple({a for a, _ in self._halves})
-        self._ends = tuple({b for _, b in self._halves})
+        # One edit leaves the first or the last half of a term as it is, and changes its length by one at most.
+        self._starts: dict[int, tuple[str, ...]] = {}
+        self._ends: dict[int, tuple[str, ...]] = {}
+        for length in {len(t) + change for t in terms for change in (-1, 0, 1)}:
+            like = [t for t in terms if abs(len(t) - length) <= 1]
+            self._starts[length] = tuple({t[: len(t) // 2] for t in like})
+            self._ends[length] = tuple({t[len(t) // 2 :] for t in like})
 
     def within(self, word: str, edits: int = 1) -> str | None:
         """The closest term at most ``edits`` insertions, deletions or substitutions away; ties to the first by code point.
@@ -62,7 +67,8 @@ class Trie:
         The automaton's state after some characters of a term is the row of
         distances to every prefix of ``word``; a branch ends once all exceed ``edits``.
         """
-        if edits == 1 and not (word.startswith(self._starts) or word.endswith(self._ends)):
+        n = len(word)
+        if edits == 1 and not (word.startswith(self._starts.get(n, ())) or word.endswith(self._ends.get(n, ()))):
             return None
         best: tuple[int, str] | None = None
         open_nodes = [(self.root, list(range(len(word) + 1)))]
@@ -91,7 +97,7 @@ class Lexicon:
 
     def __post_init__(self) -> None:
         self._trie = Trie([t for t in self.terms if len(t) >= _LEAST_FUZZY])
-        self._seen: dict[str, float] = {}
+        self._neutral: set[str] = set()
 
     def near(self, word: str) -> str | None:
         """The term that ``word`` misspells, if any."""
@@ -99,22 +105,21 @@ class Lexicon:
 
     def weight(self, word: str) -> float:
         """What one use of a word in lower case adds to a document's score."""
-        if (known := self._seen.get(word)) is not None:
-            return known
         weight = self.terms.get(word, 0.0)
         if not weight:
             weight = _STEM * max((self.stems.get(word[:n], 0.0) for n in STEM_LENGTHS if len(word) >= n), default=0.0)
         if not weight and word not in self.harmless and (term := self.near(word)):
             weight = _MISSPELLED * self.terms[term]
-        if len(self._seen) > 1_000_000:
-            self._seen.clear()
-        self._seen[word] = weight
+        if not weight:
+            self._neutral.add(word)
         return weight
 
     def score(self, text: str) -> float:
         """0 to 1; higher where toxic terms are used, not quoted."""
         text = text.lower()
-        weights = {w: x for w in set(_WORD.findall(text)) if (x := self.weight(w))}
+        if len(self._neutral) > _MOST_NEUTRAL:
+            self._neutral.clear()
+        weights = {w: x for w in set(_WORD.findall(text)) - self._neutral if (x := self.weight(w))}
         total = _BIAS
         if weights:
             for m in _WORD.finditer(text):
