@@ -11,6 +11,7 @@ and a reader needs only the rows it asks for.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,8 @@ FITTING = 0.95
 ROW_IDS = 262_144
 # How the vocabulary writes a space.
 _SPACE_SIGN = "\u0120"
+# A space before which no piece ends.
+_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _HEADER = np.dtype([("count", "<u2"), ("width", "u1"), ("exceptions", "<u2"), ("minimum", "<u4")])
 
 _FILE_SCHEMA = "part int, row int, doc_ids array<bigint>, lengths array<bigint>, block_starts array<bigint>, blocks binary"
@@ -96,7 +99,7 @@ class PieceEncoder:
     def pieces(text: str) -> list[str]:
         """Pieces that make up the text, without the space before each but the first."""
         parts = text.split(" ")
-        if any(not p or p[0].isspace() for p in parts[1:]):
+        if _WIDE_SPACE.search(text):
             joined = parts[:1]
             for p in parts[1:]:
                 if p and not p[0].isspace():
