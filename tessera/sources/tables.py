@@ -2,12 +2,16 @@
 
 Inputs are Parquet tables addressed by folder and name. Outputs are Parquet
 tables at explicit locations, registered in the session catalog so later
-queries can use them by name. Overwrites are not atomic on plain Parquet:
-one writer per table is assumed.
+queries can use them by name. Each overwrite writes a new folder and then
+switches the table to it, so results read from the table before stay
+readable; folders no longer in use are left to their owner to remove. One
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +74,10 @@ def _split_name(name: str) -> tuple[str | None, str]:
     return None, name
 
 
-def managed_path(spark: SparkSession, name: str) -> str:
-    """Explicit location for table ``db.table`` under the output root."""
+def new_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the rows of table ``db.table`` under the output root."""
     db, table = _split_name(name)
-    return f"{output_root(spark)}/{db or 'default'}/{table}"
+    return f"{output_root(spark)}/{db or 'default'}/{table}/{uuid.uuid4().hex}"
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
@@ -99,7 +103,7 @@ def overwrite_table(
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    path = path or managed_path(spark, name)
+    path = path or new_location(spark, name)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -150,15 +154,15 @@ def append_evolving(df: DataFrame, name: str) -> DataFrame:
 
 def _location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else managed_path(spark, name)
+    return rows[0]["data_type"]
 
 
 def create_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
     """Create an empty typed table, and its database, unless present."""
     ensure_database(spark, name)
     if not spark.catalog.tableExists(name):
-        path = managed_path(spark, name)
-        spark.createDataFrame([], schema).write.mode("overwrite").format("parquet").save(path)
+        path = new_location(spark, name)
+        spark.createDataFrame([], schema).write.format("parquet").save(path)
         spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
@@ -185,17 +189,11 @@ def insert_overwrite(df: DataFrame, name: str) -> DataFrame:
 def delete_rows(spark: SparkSession, name: str, predicate: str | None = None) -> DataFrame:
     """Delete all rows, or those where ``predicate`` is true.
 
-    Plain Parquet has no row delete, so the kept rows are staged in a
-    checkpoint folder, then written back over the table; deleting all rows
-    writes an empty table with the same schema.
+    Plain Parquet has no row delete, so the kept rows are written to a new
+    folder, which the table then reads.
     """
-    if predicate is None:
-        empty = spark.createDataFrame([], spark.table(name).schema)
-        return overwrite_table(empty, name, _location(spark, name))
-    kept = spark.table(name).where(~F.coalesce(F.expr(predicate), F.lit(False)))
-    checkpoint_root(spark)
-    staged = kept.checkpoint(eager=True)
-    return overwrite_table(staged, name, _location(spark, name))
+    rows = spark.table(name)
+    return overwrite_table(rows.where(~F.coalesce(F.expr(predicate or "true"), F.lit(False))), name)
 
 
 def define_view(df: DataFrame, name: str) -> DataFrame:

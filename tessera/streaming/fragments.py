@@ -28,6 +28,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
+from tessera.sources.files import locate
+
 SPLIT_KEYS = ("provider_references", "in_network")
 HEADER_KEY = ""
 FRAGMENT_SCHEMA = "file_name STRING, header_key STRING, ordinal BIGINT, json_payload STRING"
@@ -45,17 +47,16 @@ class _Cursor:
         self.pos = 0
         self.eof = False
 
-    def more(self, at_least: int = 0) -> bool:
+    def more(self) -> bool:
+        """Reads on, keeping only the text not consumed yet; a long unfinished element doubles with each read."""
         if self.eof:
             return False
-        if self.pos > self.chunk:
-            self.buf = self.buf[self.pos:]
-            self.pos = 0
-        data = self.reader.read(max(self.chunk, at_least))
+        rest = self.buf[self.pos :]
+        data = self.reader.read(max(self.chunk, len(rest)))
         if not data:
             self.eof = True
             return False
-        self.buf += data
+        self.buf, self.pos = rest + data, 0
         return True
 
     def peek(self) -> str:
@@ -86,10 +87,10 @@ class _Cursor:
             try:
                 val, end = decoder.raw_decode(self.buf, start)
             except json.JSONDecodeError:
-                if self.more(len(self.buf)):
+                if self.more():
                     continue
                 raise
-            if end >= len(self.buf) and self.more(len(self.buf)):
+            if end >= len(self.buf) and self.more():
                 continue
             return val, start, end
 
@@ -184,19 +185,8 @@ def split_contents(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK
 def open_text(path: str):
     """Opens a local or remote file as UTF-8 text; compressed files (``.gz``,
     ``.zst``, ...) are decompressed while reading, detected by extension."""
-    from pyarrow import fs
-
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        filesystem, inner = fs.LocalFileSystem(), path
-    elif "://" in path:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path
-    raw = filesystem.open_input_stream(inner, compression="detect")
-    return io.TextIOWrapper(raw, encoding="utf-8")
+    filesystem, inner = locate(path)
+    return io.TextIOWrapper(filesystem.open_input_stream(inner, compression="detect"), encoding="utf-8")
 
 
 def split_paths(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK,

@@ -18,10 +18,12 @@ owner to remove.
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.sources.files import is_folder, locate
 from tessera.streaming.fragments import FRAGMENT_SCHEMA, split_paths
 
 GENERATION_PREFIX = "gen-"
@@ -72,12 +74,7 @@ def stream_to_table(
 
 
 def _generations(base: str) -> list[int]:
-    from pyarrow import fs
-
-    if "://" in base:
-        filesystem, inner = fs.FileSystem.from_uri(base)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), base[len("file:"):] if base.startswith("file:") else base
+    filesystem, inner = locate(base)
     infos = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
     gens = []
     for info in infos:
@@ -116,7 +113,7 @@ def ingest_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if table and not _is_folder(data):
+    if table and not is_folder(data):
         return spark.createDataFrame([], FRAGMENT_SCHEMA)
     if table:
         from tessera.sources.tables import ensure_database
@@ -125,21 +122,11 @@ def ingest_available(
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=data, source="parquet", schema=_schema(spark))
         return spark.table(table)
-    if not _is_folder(data):
+    if not is_folder(data):
         return spark.createDataFrame([], FRAGMENT_SCHEMA)
     return spark.read.schema(FRAGMENT_SCHEMA).parquet(data)
 
 
-def _is_folder(path: str) -> bool:
-    from pyarrow import fs
-
-    if "://" in path:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-    return filesystem.get_file_info(inner).type == fs.FileType.Directory
-
-
 def _schema(spark: SparkSession):
     return spark.createDataFrame([], FRAGMENT_SCHEMA).schema
 

@@ -107,3 +107,10 @@ def test_json_documents_and_inference(spark, scratch):
     assert sorted(r.p.a for r in parsed.collect()) == [1, 2]
     typed = text.select(parse_json_as("t", "a BIGINT").alias("p")).collect()
     assert sorted(r.p.a for r in typed if r.p is not None and r.p.a is not None) == [1, 2]
+
+
+def test_results_stay_readable_after_the_table_is_replaced(spark):
+    name = _name()
+    first = tables.overwrite_table(spark.range(3), name)
+    second = tables.overwrite_table(spark.range(5), name)
+    assert (first.count(), second.count(), spark.table(name).count()) == (3, 5, 5)
