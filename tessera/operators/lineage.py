@@ -87,9 +87,9 @@ def impact(
     Breadth-first search as a loop of joins: each round joins the newest
     tables to the edges, removes tables already reached (a left anti join),
     and stops when a round adds nothing or ``max_depth`` is reached, so
-    cycles end. One checkpoint of the reached set per round keeps plans
-    short; the next frontier is read back from it. The start itself
-    appears only if a cycle leads back to it.
+    cycles end. Each round checkpoints only the tables that it adds, which
+    are the next frontier. The start itself appears only if a cycle leads
+    back to it.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -100,14 +100,14 @@ def impact(
     frontier = reached
     while (max_depth is None or depth < max_depth) and not frontier.isEmpty():
         depth += 1
-        step = (
+        frontier = (
             frontier.join(graph, frontier.table_name == graph.src)
             .select(F.col("dst").alias("table_name"))
             .distinct()
             .join(reached.select("table_name"), "table_name", "left_anti")
             .withColumn("depth", F.lit(depth))
+            .checkpoint()
         )
-        reached = reached.unionByName(step).checkpoint()
-        frontier = reached.where(F.col("depth") == depth)
+        reached = reached.unionByName(frontier)
     graph.unpersist()
     return reached.select("table_name", F.col("depth").cast("int").alias("depth"))

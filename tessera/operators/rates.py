@@ -44,17 +44,14 @@ ITEM_FIELDS = (
 )
 
 
-def split_documents(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def split_documents(files: DataFrame) -> DataFrame:
     """(file_name, content) rows of whole documents -> fragment rows.
 
-    One document is split by one task; the fragments are then spread
-    round-robin over ``partitions`` (default: the session's parallelism)
-    so that the parse that follows is balanced even when one document is
-    most of the data.
+    One document is split by one task; the fragments are then rebalanced
+    into partitions of like size, however large the input, so that the parse
+    that follows is even when one document is most of the data.
     """
-    frags = files.select("file_name", "content").mapInArrow(split_contents, FRAGMENT_SCHEMA)
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    return frags.repartition(n)
+    return files.select("file_name", "content").mapInArrow(split_contents, FRAGMENT_SCHEMA).hint("rebalance")
 
 
 def route(fragments: DataFrame, header_key: str) -> DataFrame:

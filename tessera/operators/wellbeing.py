@@ -53,11 +53,13 @@ def minmax_index(df: DataFrame, column: str, out: str, scale: float = INDEX_SCAL
     return df.withColumn(out, (F.col(column) - F.lit(lo)) / F.lit(hi - lo) * F.lit(scale) + F.lit(offset))
 
 
+def add_wellbeing_index(panel: DataFrame) -> DataFrame:
+    """The panel with ``weighted_sum`` and ``wellbeing_index``."""
+    return minmax_index(weighted_score(panel), "weighted_sum", "wellbeing_index")
+
+
 def wellbeing_scores(panel: DataFrame) -> DataFrame:
-    scored = weighted_score(panel)
-    return minmax_index(scored, "weighted_sum", "wellbeing_index").select(
-        "primary_key", "geo_id", "year", "weighted_sum", "wellbeing_index"
-    )
+    return add_wellbeing_index(panel).select("primary_key", "geo_id", "year", "weighted_sum", "wellbeing_index")
 
 
 def hash_split(df: DataFrame, key: str, train_share: float = 0.8, seed: int = 123):

@@ -17,7 +17,7 @@ from tessera.sources.tables import append_table, checkpoint_root, define_view, o
 
 CURATED_USAGE_TABLE = "tessera_silver.usage_curated"
 FORECAST_TABLE = "tessera_gold.billing_forecast"
-FORECAST_VIEW = "detailed_billing_forecast"
+FORECAST_VIEW = "billing_forecast_detail"
 
 
 def _usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +119,19 @@ def billing_forecast(
     return stored
 
 
-def forecast_anomaly_days(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    """Days whose actual cost falls outside the fitted forecast band, per series."""
-    return forecast.anomaly_days(billing_forecast(spark, folder, as_of))
+def forecast_anomaly_days(
+    spark: SparkSession, folder: str, as_of: dt.date | None = None, table: str | None = None
+) -> DataFrame:
+    """Days whose actual cost falls outside the fitted forecast band, per series.
+
+    ``table`` names a stored forecast to read. Without it the series are
+    fitted for this report alone; the stored forecast stays as it is.
+    """
+    if table is not None:
+        return forecast.anomaly_days(spark.table(table))
+    checkpoint_root(spark)
+    fitted = forecast.forecast_series(forecast_input(spark, folder), as_of or dt.date.today()).checkpoint()
+    return forecast.anomaly_days(fitted)
 
 
 def job_cost_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,25 +129,38 @@ def census_risk_tiers(spark: SparkSession, folder: str, record_elbow: bool = Tru
     return stored
 
 
-def risk_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """ZIP-years per cluster and risk label."""
+def _tiers(spark: SparkSession, folder: str, table: str | None) -> DataFrame:
+    """Risk tiers as ``census_risk_tiers`` stored them in ``table``, or fitted from the folder when no table is named."""
+    if table is not None:
+        return spark.table(table)
     model, rows = fit_risk_model(spark, folder)
-    return risk.assign_tiers(model, rows).groupBy("cluster", "risk_factor").count()
+    return risk.assign_tiers(model, rows)
 
 
-def zip_risk_history(spark: SparkSession, folder: str, zip_code: str | None = None) -> DataFrame:
-    """Risk label per ZIP and year; for one ZIP, its labels in year order."""
-    model, rows = fit_risk_model(spark, folder)
-    tiers = risk.assign_tiers(model, rows).select("geo_id", "year", "risk_factor")
+def risk_tier_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """ZIP-years per cluster and risk label; ``table`` names stored tiers to count instead of fitting them."""
+    return _tiers(spark, folder, table).groupBy("cluster", "risk_factor").count()
+
+
+def zip_risk_history(
+    spark: SparkSession, folder: str, zip_code: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Risk label per ZIP and year; for one ZIP, its labels in year order.
+
+    ``table`` names stored tiers to read instead of fitting them.
+    """
+    tiers = _tiers(spark, folder, table).select("geo_id", "year", "risk_factor")
     if zip_code is not None:
         tiers = tiers.where(F.col("geo_id") == zip_code)
     return tiers.orderBy("geo_id", "year")
 
 
-def zip_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """ZIP-years whose risk tier differs from the ZIP's previous survey year."""
-    model, rows = fit_risk_model(spark, folder)
-    return risk.tier_changes(risk.assign_tiers(model, rows).select("geo_id", "year", "risk_factor"))
+def zip_tier_changes(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """ZIP-years whose risk tier differs from the ZIP's previous survey year.
+
+    ``table`` names stored tiers to read instead of fitting them.
+    """
+    return risk.tier_changes(_tiers(spark, folder, table).select("geo_id", "year", "risk_factor"))
 
 
 def risk_model_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +186,7 @@ def wellbeing_regression_sweep(spark: SparkSession, folder: str, features: list[
     held-out RMSE shows how far each iteration cap is from the exact fit;
     pass other ``features`` to model the index from different inputs.
     """
-    scores = wellbeing.wellbeing_scores(ops.dedup_panel(panel(spark, folder)))
-    base = ops.dedup_panel(panel(spark, folder)).join(scores.select("primary_key", "wellbeing_index"), "primary_key")
+    base = wellbeing.add_wellbeing_index(ops.dedup_panel(panel(spark, folder)))
     feats = features or list(wellbeing.WEIGHTS)
     runs = wellbeing.regression_sweep(base, feats, "wellbeing_index", "primary_key")
     append_table(runs.withColumn("run_at", F.current_timestamp()), SWEEP_TABLE)

@@ -107,7 +107,15 @@ def test_job_cost_attribution(spark, odd):
 def test_anomaly_days_are_outside_band(spark, small):
     import datetime as dt
 
-    rows = plan.forecast_anomaly_days(spark, small, as_of=dt.date(2024, 7, 1)).collect()
+    as_of = dt.date(2024, 7, 1)
+    plan.billing_forecast(spark, small, as_of=as_of)
+    files = spark.table(plan.FORECAST_TABLE).inputFiles()
+    rows = plan.forecast_anomaly_days(spark, small, as_of=as_of).collect()
+    assert spark.table(plan.FORECAST_TABLE).inputFiles() == files
+    stored = plan.forecast_anomaly_days(spark, small, table=plan.FORECAST_TABLE).collect()
+    assert {(r.date, r.workspace_id, r.sku, r.direction) for r in stored} == {
+        (r.date, r.workspace_id, r.sku, r.direction) for r in rows
+    }
     for r in rows:
         if r.direction == "above":
             assert r.actual > r.upper and r.excess > 0

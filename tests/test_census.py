@@ -110,6 +110,13 @@ def test_saved_model_scores_like_fitted(spark, odd):
     assert diff.count() == 0
 
 
+def test_reports_read_stored_tiers(spark, odd):
+    plan.census_risk_tiers(spark, odd, record_elbow=False)
+    for report in (plan.risk_tier_counts, plan.zip_risk_history, plan.zip_tier_changes):
+        fitted, stored = report(spark, odd).collect(), report(spark, odd, table=plan.TIER_TABLE).collect()
+        assert fitted and sorted(map(str, fitted)) == sorted(map(str, stored))
+
+
 def test_planted_clusters_come_back_in_risk_order(spark):
     rows = []
     for tier, base in enumerate((0.0, 50.0, 100.0)):
