@@ -6,6 +6,7 @@ sets meet by those, rarest first. They are compared in tiles of like size: the
 bits in which two hashed bitmaps differ bound the overlap from above, and only
 pairs that pass are intersected exactly. Sets already connected aren't compared
 again, so a large group of near copies costs few comparisons for each member.
+Large tiles are cut into blocks, and each pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -27,11 +28,16 @@ from tessera.sources.tables import checkpoint_root, read_table
 
 # An n-gram in this many documents of one batch may be frequent in the corpus.
 _OFTEN_IN_BATCH = 4
-# Frequent n-grams that go last in the common order. More of them would only save comparisons.
+# Frequent n-grams that go last in the common order from the start.
 _MOST_FREQUENT = 100_000
+# An n-gram by which more sets than this would meet goes last too.
+_CROWDED = 4_096
 # First n-grams by which close copies meet before all others are compared.
 _FIRST_MEETINGS = 3
-_ROWS_AT_ONCE = 512
+# Sets of one block, and bytes of their bitmaps.
+_BLOCK_ROWS, _BLOCK_BYTES = 1_024, 32 << 20
+# Bytes of differing bits worked on at once.
+_STEP_BYTES = 32 << 20
 
 _SET_SCHEMA = "doc_id bigint, n_shingles bigint, key binary, first array<bigint>, bitmap binary"
 
@@ -78,9 +84,16 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
     return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
+def _crowded(sets: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """N-grams outside ``frequent`` by which too many sets would meet, the commonest last."""
+    met = sets.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rows = met.where(F.col("n") > _CROWDED).orderBy("n", "shingle").collect()
+    found = np.array([r["shingle"] for r in rows], np.int64).view(np.uint64)
+    return found[~np.isin(found, frequent)]
+
+
+def _document_sets(documents: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Each document's set size, a digest of its set, the n-grams by which it meets others, and its bitmap."""
-    frequent = _frequent(documents, n)
     by_hash = np.argsort(frequent)
     known = frequent[by_hash]
 
@@ -131,26 +144,32 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _tile_pairs(
-    group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one tile that may be similar and aren't connected yet, at least one of each in the tile's own size band.
+def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one or two blocks that may be similar and aren't connected yet, at least one of each in the tile's own size band.
 
-    ``closest`` gives each set only the partner whose bitmap differs least.
+    Two blocks are compared with each other, a single one with itself. ``closest``
+    gives each set only the partner whose bitmap differs least.
     """
     sizes, parts, own, ids = group["n"], group["component"], group["own"], group["doc_id"]
-    # The largest component's members are compared with all others, never among themselves.
     names, which, counts = np.unique(parts, return_inverse=True, return_counts=True)
     if len(names) < 2:
         return ids[:0], ids[:0]
-    rows = np.flatnonzero(which != counts.argmax())
+    if group["left"][0] == group["right"][0]:
+        # The largest component's members are compared with all others, never among themselves.
+        rows, others = np.flatnonzero(which != counts.argmax()), np.arange(len(ids))
+    else:
+        rows, others = (np.flatnonzero(group["block"] == group[side]) for side in ("left", "right"))
     words = min(len(b) for b in bitmaps) // 8
     bits = np.stack([folded(np.frombuffer(b, np.uint64), words) for b in bitmaps])
-    found_a, found_b = [], []
-    for at in range(0, len(rows), _ROWS_AT_ONCE):
-        some = rows[at : at + _ROWS_AT_ONCE]
-        for start in range(0, len(ids), 8 * _ROWS_AT_ONCE):
-            rest = slice(start, start + 8 * _ROWS_AT_ONCE)
+    # Each pair takes its differing bits and a few numbers.
+    at_once = max(1, _STEP_BYTES // (8 * (words + 8)))
+    across = max(1, min(len(others), math.isqrt(8 * at_once)))
+    down = max(1, at_once // across)
+    found_a, found_b = [ids[:0]], [ids[:0]]
+    for at in range(0, len(rows), down):
+        some = rows[at : at + down]
+        for start in range(0, len(others), across):
+            rest = others[start : start + across]
             total = sizes[some][:, None] + sizes[rest][None, :]
             apart = np.bitwise_count(bits[some][:, None, :] ^ bits[rest][None, :, :]).sum(axis=2, dtype=np.int64)
             # Sets that differ in d elements share (total - d) / 2, out of (total + d) / 2.
@@ -163,7 +182,7 @@ def _tile_pairs(
             else:
                 i, j = np.nonzero(may)
             found_a.append(ids[some[i]])
-            found_b.append(ids[rest][j])
+            found_b.append(ids[rest[j]])
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
@@ -184,19 +203,54 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     return tiles.withColumn("own", F.col("band") == F.col("own_band")).drop("own_band")
 
 
+def _blocks(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of the tiles with sets of different components, once for each pair of blocks ``(left, right)`` that compares them.
+
+    A large tile's largest component has blocks of its own, which meet those of
+    the other sets but not each other. All its members go along: a set can be
+    similar to any single one of them.
+    """
+    tile = ["shingle", "band"]
+    known = tiles.join(sets.select("doc_id", "component"), "doc_id")
+    room = F.greatest(F.lit(1), F.least(F.lit(_BLOCK_ROWS), F.floor(4 * _BLOCK_BYTES / F.max("n")))).alias("room")
+    mixed = (
+        known.groupBy(*tile)
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows"), room)
+        .where("low < high")
+        .select(*tile, "rows", "room")
+        .checkpoint()
+    )
+    single = [F.lit(0).alias(c) for c in ("block", "left", "right")]
+    small = lookup_join(known, mixed.where("rows <= room").select(*tile), tile, "left_semi").select(*known.columns, *single)
+    large = mixed.where("rows > room")
+    if large.isEmpty():
+        return small
+    crowd = lookup_join(known, large, tile, "inner")
+    parts = crowd.groupBy(*tile, "component").agg(F.count(F.lit(1)).alias("members"))
+    main = parts.groupBy(*tile).agg(F.max(F.struct("members", "component")).alias("main")).checkpoint()
+    # Blocks of the other sets come first, then those of the largest component.
+    placed = (
+        lookup_join(crowd, main, tile, "inner")
+        .withColumn("others", F.ceil((F.col("rows") - F.col("main.members")) / F.col("room")).cast("int"))
+        .withColumn("all", F.col("others") + F.ceil(F.col("main.members") / F.col("room")).cast("int"))
+        .withColumn("in_main", F.col("component") == F.col("main.component"))
+        .withColumn("block", F.expr("cast(if(in_main, others + pmod(xxhash64(doc_id), all - others), pmod(xxhash64(doc_id), others)) as int)"))
+    )
+    met = F.expr("sequence(0, if(in_main, others, all) - 1)")
+    pairs = placed.withColumn("met", F.explode(met))
+    return small.unionByName(pairs.select(*known.columns, "block", F.least("block", "met").alias("left"), F.greatest("block", "met").alias("right")))
+
+
 def _open_pairs(tiles: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of sets in different components that meet in a tile and whose bitmaps allow similarity."""
 
-    def tile(table: pa.Table) -> pa.Table:
-        group = {c: table[c].to_numpy() for c in ("doc_id", "component", "n", "own")}
+    def compare(table: pa.Table) -> pa.Table:
+        group = {c: table[c].to_numpy() for c in ("doc_id", "component", "n", "own", "block", "left", "right")}
         a, b = _tile_pairs(group, table["bitmap"].to_pylist(), percent, closest)
         return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
 
-    known = tiles.join(sets.select("doc_id", "component"), "doc_id")
-    mixed = known.groupBy("shingle", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = lookup_join(known, mixed.select("shingle", "band"), ["shingle", "band"], "left_semi")
-    rows = open_rows.join(sets.select("doc_id", "bitmap"), "doc_id")
-    return rows.groupBy("shingle", "band").applyInArrow(tile, "a bigint, b bigint").distinct()
+    rows = _blocks(tiles, sets).join(sets.select("doc_id", "bitmap"), "doc_id")
+    return rows.groupBy("shingle", "band", "left", "right").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _with_component(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,13 +271,19 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     """
     checkpoint_root(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    all_sets = _document_sets(documents, n, percent).checkpoint()
-    sets = (
-        all_sets.where(F.col("key").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "bitmap")])
-        .checkpoint()
-    )
+    frequent = _frequent(documents, n)
+    while True:
+        all_sets = _document_sets(documents, n, percent, frequent).checkpoint()
+        sets = (
+            all_sets.where(F.col("key").isNotNull() & F.col("doc_id").isNotNull())
+            .groupBy("key")
+            .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "bitmap")])
+            .checkpoint()
+        )
+        crowded = _crowded(sets, frequent)
+        if not len(crowded):
+            break
+        frequent = np.concatenate((crowded, frequent))
     # Close copies nearly always share one of their very first n-grams: link each to the smallest id that has it.
     met = sets.select("doc_id", "n_shingles", F.explode(F.slice("first", 1, _FIRST_MEETINGS)).alias("shingle"))
     hubs = met.groupBy("shingle").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+from tessera.llm import similar_sets
 from tessera.llm.components import components
 from tessera.llm.similar_sets import similar_groups
 
@@ -40,6 +41,29 @@ def test_groups_match_brute_force(spark):
     assert found == _brute_force(rows)
 
 
+def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
+    """Near copies and texts that only share an opening, made up for the test, with room for a few sets in each block."""
+    monkeypatch.setattr(similar_sets, "_BLOCK_ROWS", 8)
+    monkeypatch.setattr(similar_sets, "_CROWDED", 20)
+    monkeypatch.setattr(similar_sets, "_MOST_FREQUENT", 5)
+    rnd = random.Random(6)
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base[: i % 50], f"new{i}", *base[i % 50 + 1 :]])) for i in range(60)]
+    rows += [(100 + i, " ".join(base[:30] + [f"v{rnd.randrange(40)}" for _ in range(30)])) for i in range(60)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _brute_force(rows, percent=80)
+
+    # One tile of a component of 100 sets and 30 single ones.
+    sets = spark.createDataFrame([(i, 0 if i < 100 else i) for i in range(130)], "doc_id long, component long")
+    tiles = sets.selectExpr("1L as shingle", "doc_id", "50L as n", "1 as band", "true as own")
+    blocks = {}
+    for r in similar_sets._blocks(tiles, sets).collect():
+        blocks.setdefault((r["left"], r["right"]), []).append(r)
+    assert max(map(len, blocks.values())) < 50
+    met = {frozenset((a["doc_id"], b["doc_id"])) for g in blocks.values() for a in g for b in g if {a["block"], b["block"]} == {a["left"], a["right"]}}
+    assert all(frozenset((a, b)) in met for a in range(100, 130) for b in range(130))
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
