@@ -2,7 +2,8 @@
 
 Terms and beginnings of terms are learned from labelled documents. A Levenshtein
 automaton walks the lexicon's trie beside each new word and so finds terms within
-one edit. A term counts for less inside quotation marks, where it is likely
+one edit, a swap of two neighbours included. Shorter terms are known by look-alike
+characters. A term counts for less inside quotation marks, where it is likely
 reported speech.
 """
 
@@ -36,11 +37,14 @@ LEAST_CONTEXTS = 3
 MOST_TERMS = 5_000
 THRESHOLD = 0.7
 
-_BIAS, _QUOTED, _MISSPELLED, _STEM, _MOST_WEIGHT = -3.0, 0.25, 0.5, 0.6, 5.0
+# A single misspelling of a term of the most weight is enough for the threshold.
+_BIAS, _QUOTED, _MISSPELLED, _STEM, _MOST_WEIGHT = -3.0, 0.25, 0.8, 0.6, 5.0
 # Words without weight that a task remembers before it starts anew.
 _MOST_NEUTRAL = 1_000_000
 # Shorter terms are one edit away from too many ordinary words.
 _LEAST_FUZZY = 5
+# Characters that stand for letters; some for either of two.
+_LOOK_ALIKES = [str.maketrans("013457@$!", letters) for letters in ("oieastasi", "oleastasl")]
 
 
 class Trie:
@@ -48,32 +52,43 @@ class Trie:
 
     def __init__(self, terms: list[str]):
         self.root: dict = {}
+        self._terms = set(terms)
         for term in terms:
             node = self.root
             for c in term:
                 node = node.setdefault(c, {})
             node[None] = term
-        # One edit leaves the first or the last half of a term as it is, and changes its length by one at most.
-        self._starts: dict[int, tuple[str, ...]] = {}
-        self._ends: dict[int, tuple[str, ...]] = {}
-        for length in {len(t) + change for t in terms for change in (-1, 0, 1)}:
-            like = [t for t in terms if abs(len(t) - length) <= 1]
-            self._starts[length] = tuple({t[: len(t) // 2] for t in like})
-            self._ends[length] = tuple({t[len(t) // 2 :] for t in like})
+        # One edit leaves the first or the last half of a term as it is, unless it swaps the two characters in the middle.
+        self._halves: dict[int, tuple[set[str], set[str]]] = {}
+        for term in terms:
+            starts, ends = self._halves.setdefault(len(term), (set(), set()))
+            starts.add(term[: len(term) // 2])
+            ends.add(term[len(term) // 2 :])
+
+    def _shares_half(self, word: str) -> bool:
+        for length in (len(word) - 1, len(word), len(word) + 1):
+            if length in self._halves:
+                starts, ends = self._halves[length]
+                if word[: length // 2] in starts or word[length // 2 - length :] in ends:
+                    return True
+        return False
 
     def within(self, word: str, edits: int = 1) -> str | None:
-        """The closest term at most ``edits`` insertions, deletions or substitutions away; ties to the first by code point.
+        """The closest term at most ``edits`` insertions, deletions, substitutions or swaps of neighbours away; ties to the first by code point.
 
         The automaton's state after some characters of a term is the row of
-        distances to every prefix of ``word``; a branch ends once all exceed ``edits``.
+        distances to every prefix of ``word``, with the row before for swaps; a
+        branch ends once all exceed ``edits``.
         """
         n = len(word)
-        if edits == 1 and not (word.startswith(self._starts.get(n, ())) or word.endswith(self._ends.get(n, ()))):
-            return None
+        if edits == 1 and not self._shares_half(word):
+            half = n // 2
+            swapped = word[: half - 1] + word[half : half + 1] + word[half - 1 : half] + word[half + 1 :] if half else word
+            return swapped if swapped in self._terms else None
         best: tuple[int, str] | None = None
-        open_nodes = [(self.root, list(range(len(word) + 1)))]
+        open_nodes = [(self.root, list(range(n + 1)), None, None)]
         while open_nodes:
-            node, row = open_nodes.pop()
+            node, row, last, before = open_nodes.pop()
             for c, child in node.items():
                 if c is None:
                     if row[-1] <= edits and (best is None or (row[-1], child) < best):
@@ -82,8 +97,12 @@ class Trie:
                 state = [row[0] + 1]
                 for i, w in enumerate(word):
                     state.append(min(row[i] + (w != c), row[i + 1] + 1, state[i] + 1))
+                if before is not None:
+                    for i in range(2, n + 1):
+                        if word[i - 1] == last and word[i - 2] == c:
+                            state[i] = min(state[i], before[i - 2] + 1)
                 if min(state) <= edits:
-                    open_nodes.append((child, state))
+                    open_nodes.append((child, state, c, row))
         return best[1] if best else None
 
 
@@ -97,10 +116,19 @@ class Lexicon:
 
     def __post_init__(self) -> None:
         self._trie = Trie([t for t in self.terms if len(t) >= _LEAST_FUZZY])
+        # Short terms with one inner letter masked.
+        self._masked = {f"{t[:i]}*{t[i + 1 :]}": t for t in sorted(self.terms) if len(t) < _LEAST_FUZZY for i in range(1, len(t) - 1)}
         self._neutral: set[str] = set()
 
     def near(self, word: str) -> str | None:
-        """The term that ``word`` misspells, if any."""
+        """The term that ``word`` disguises or misspells, if any."""
+        if not word.isalpha():
+            for letters in _LOOK_ALIKES:
+                plain = word.translate(letters)
+                if plain != word and plain in self.terms:
+                    return plain
+            if word in self._masked:
+                return self._masked[word]
         return self._trie.within(word) if len(word) >= _LEAST_FUZZY - 1 else None
 
     def weight(self, word: str) -> float:

@@ -5,13 +5,16 @@ from tessera.sources.tables import read_table
 
 
 def _distance(a, b):
-    row = list(range(len(b) + 1))
+    """Edits between two words, with a swap of neighbours as one."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
         new = [i]
         for j, y in enumerate(b, 1):
-            new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
-        row = new
-    return row[-1]
+            new.append(min(rows[-1][j - 1] + (x != y), rows[-1][j] + 1, new[-1] + 1))
+            if i > 1 and j > 1 and x == b[j - 2] and y == a[i - 2]:
+                new[j] = min(new[j], rows[-2][j - 2] + 1)
+        rows.append(new)
+    return rows[-1][-1]
 
 
 def test_automaton_finds_all_terms_within_one_edit():
@@ -31,6 +34,15 @@ def test_quoted_and_misspelled_terms():
     assert lexicon.score("") == lexicon.score("x " * 50_000)
 
 
+def test_a_single_misspelling_is_enough():
+    """Made-up terms, each misspelled once."""
+    lexicon = Lexicon({"badword": 5.0, "vile": 5.0}, {})
+    for word in ("badwrd", "badwword", "badwird", "bawdord", "badwodr", "b4dw0rd", "v1le", "vi1e", "v*le"):
+        assert lexicon.score(f"you {word} there") > THRESHOLD, word
+    for word in ("vale", "file", "bad", "word", "1234", "w*rd"):
+        assert lexicon.score(f"you {word} there") < THRESHOLD, word
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = document_toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
