@@ -33,8 +33,6 @@ _WINDOW = 80
 STEM_LENGTHS = (4, 5, 6)
 # A term follows this many different words in toxic documents at least, so that copies of one text count once.
 LEAST_CONTEXTS = 3
-# The lexicon's largest size; the strongest terms stay.
-MOST_TERMS = 5_000
 THRESHOLD = 0.7
 
 # A single misspelling of a term of the most weight is enough for the threshold.
@@ -169,11 +167,12 @@ def _with_stems(word: Column) -> Column:
     return F.array_compact(F.array(word, *stems))
 
 
-def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """A lexicon from rows ``(text, toxic)``; rows with a null label or text are left out.
 
     A term's weight is the logarithm of how much more often toxic documents hold
-    it than others, with uses after the same word counted once. Only the ``most_terms`` strongest terms reach the driver.
+    it than others, with uses after the same word counted once. Every term that
+    chance doesn't explain is kept, and every harmless word that looks like a misspelled one.
     Without toxic rows the lexicon is empty and every document scores low.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
@@ -208,17 +207,17 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> Lexicon:
     )
     bar = 2 * math.log(max(support.count(), 2))
     strong = used.where(F.col("toxic") > 2 * F.col("clean")).withColumn("weight", weight).where((F.col("weight") > 2) & (surprise > bar))
-    best = strong.orderBy(F.desc("toxic"), "term").limit(most_terms).collect()
-    weights = {r["term"]: min(r["weight"], _MOST_WEIGHT) for r in best}
+    found = strong.select("term", F.least("weight", F.lit(_MOST_WEIGHT))).toArrow()
+    weights = dict(zip(*(c.to_pylist() for c in found.columns), strict=True))
     lexicon = Lexicon(
         {t: w for t, w in weights.items() if not t.endswith("*")}, {t[:-1]: w for t, w in weights.items() if t.endswith("*")}
     )
-    lexicon.harmless = _harmless(rows.where(F.col("toxic") != 1), lexicon, most_terms)
+    lexicon.harmless = _harmless(rows.where(F.col("toxic") != 1), lexicon)
     return lexicon
 
 
-def _harmless(clean: DataFrame, lexicon: Lexicon, most: int) -> set[str]:
-    """The commonest words of harmless documents that look like misspelled terms."""
+def _harmless(clean: DataFrame, lexicon: Lexicon) -> set[str]:
+    """All words of harmless documents that look like misspelled terms."""
     if not lexicon.terms:
         return set()
 
@@ -226,8 +225,8 @@ def _harmless(clean: DataFrame, lexicon: Lexicon, most: int) -> set[str]:
         for batch in batches:
             yield batch.filter(pa.array([lexicon.near(w) is not None for w in batch.column("word").to_pylist()], pa.bool_()))
 
-    words = clean.select(F.explode(F.array_distinct(_words("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return {r["word"] for r in words.mapInArrow(near, words.schema).orderBy(F.desc("n"), "word").limit(most).collect()}
+    words = clean.select(F.explode(F.array_distinct(_words("text"))).alias("word")).distinct()
+    return set(words.mapInArrow(near, words.schema).toArrow().column("word").to_pylist())
 
 
 def score_texts(df: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:

@@ -50,6 +50,17 @@ def test_held_out_accuracy(spark, data_root):
     assert sum(toxic) > 0.9 * len(toxic) and sum(clean) < 0.02 * len(clean)
 
 
+def test_all_terms_and_harmless_words_are_kept(spark):
+    """Made-up words: 6000 terms in toxic texts, and as many harmless words one letter longer."""
+    code = lambda i: "".join(chr(97 + i // 26**k % 26) * 2 for k in range(3))
+    terms = [f"{code(i)}{code(i * 7 + 1)}" for i in range(6000)]
+    toxic = [(" ".join(f"p{k} {t}" for t in terms), 1) for k in range(40)]
+    clean = [(" ".join(f"{t}q" for t in terms) if k == 0 else "plain", 0) for k in range(400)]
+    lexicon = learn_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert set(terms) <= set(lexicon.terms)
+    assert {f"{t}q" for t in terms} <= lexicon.harmless
+
+
 def test_no_labels_and_odd_texts(spark):
     lexicon = learn_lexicon(spark.createDataFrame([("a", None), (None, 1)], "text string, toxic int"))
     rows = spark.createDataFrame([(1, None, 9), (1, "", 9), (None, "x", 9)], "doc_id long, text string, score int")
