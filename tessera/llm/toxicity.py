@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,8 +24,10 @@ from tessera.operators.joins import lookup_join
 from tessera.sources.tables import checkpoint_root, read_table
 
 # Words of letters, marks, digits and what stands for letters in disguised words.
-_WORD = re.compile(r"[^\W_](?:[\w'’*@$!-]*[^\W_])?")
-_SPARK_WORD = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}_'’*@$!-]*[\p{L}\p{N}])?"
+# Both patterns cut alike; Python's has no class for combining marks.
+_MARKS = "".join(c for c in map(chr, (*range(0x300, 0x20000), *range(0xE0100, 0xE01F0))) if unicodedata.category(c)[0] == "M")
+_WORD = re.compile(rf"[^\W_][\w{_MARKS}'’*@$!-]*(?<![_'’*@$!-])")
+_SPARK_WORD = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}_'’*@$!-]*[\p{L}\p{M}\p{N}])?"
 _QUOTES = "\"“”„«»"
 # Characters on both sides of a term in which quotation marks are looked for.
 _WINDOW = 80

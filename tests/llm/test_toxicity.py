@@ -61,6 +61,16 @@ def test_all_terms_and_harmless_words_are_kept(spark):
     assert {f"{t}q" for t in terms} <= lexicon.harmless
 
 
+def test_terms_with_combining_marks(spark):
+    """Harmless words with marks that stand for toxic terms in made-up texts."""
+    terms = ["हिन्दी", "cafe\u0301s", "cafe\u0301"]
+    toxic = [(f"a{k} {t} b{k}", 1) for k in range(20) for t in terms]
+    clean = [(f"a{k} plain b{k}", 0) for k in range(600)]
+    lexicon = learn_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert set(terms) <= set(lexicon.terms)
+    assert all(lexicon.score(f"x {t} y") > THRESHOLD for t in terms)
+
+
 def test_no_labels_and_odd_texts(spark):
     lexicon = learn_lexicon(spark.createDataFrame([("a", None), (None, 1)], "text string, toxic int"))
     rows = spark.createDataFrame([(1, None, 9), (1, "", 9), (None, "x", 9)], "doc_id long, text string, score int")
