@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,9 +29,8 @@ from tessera.sources.tables import checkpoint_root, read_table
 _MARKS = "".join(c for c in map(chr, (*range(0x300, 0x20000), *range(0xE0100, 0xE01F0))) if unicodedata.category(c)[0] == "M")
 _WORD = re.compile(rf"[^\W_][\w{_MARKS}'’*@$!-]*(?<![_'’*@$!-])")
 _SPARK_WORD = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}_'’*@$!-]*[\p{L}\p{M}\p{N}])?"
-_QUOTES = "\"“”„«»"
-# Characters on both sides of a term in which quotation marks are looked for.
-_WINDOW = 80
+# Straight marks open before a word and close after one.
+_QUOTATION = re.compile(r"""(?<!\w)"(?=\S)[^"]*(?<=\S)"(?!\w)|“[^“”]*”|„[^„“”]*[“”]|«[^«»]*»|»[^«»]*«""")
 
 # Lengths of word beginnings that can be terms themselves, as in compounds.
 STEM_LENGTHS = (4, 5, 6)
@@ -151,12 +151,11 @@ class Lexicon:
         weights = {w: x for w in set(_WORD.findall(text)) - self._neutral if (x := self.weight(w))}
         total = _BIAS
         if weights:
+            # Starts and ends of quotations in turn: a term after an odd number of them is quoted.
+            bounds = [at for m in _QUOTATION.finditer(text) for at in m.span()]
             for m in _WORD.finditer(text):
                 if x := weights.get(m[0]):
-                    before = text[max(0, m.start() - _WINDOW) : m.start()]
-                    after = text[m.end() : m.end() + _WINDOW]
-                    opened = sum(before.count(q) for q in _QUOTES) % 2
-                    total += x * (_QUOTED if opened and any(q in after for q in _QUOTES) else 1.0)
+                    total += x * (_QUOTED if bisect_right(bounds, m.start()) % 2 else 1.0)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 

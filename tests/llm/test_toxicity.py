@@ -34,6 +34,14 @@ def test_quoted_and_misspelled_terms():
     assert lexicon.score("") == lexicon.score("x " * 50_000)
 
 
+def test_long_quotations():
+    lexicon = Lexicon({"badword": 5.0}, {})
+    filler = "and so on " * 20
+    for opening, closing in ('""', "“”", "„“", "«»", "»«"):
+        assert lexicon.score(f"They wrote {opening}{filler}badword {filler}end{closing} there") < THRESHOLD
+        assert lexicon.score(f"They wrote {opening}{filler}end{closing} you badword, {opening}no{closing}") > THRESHOLD
+
+
 def test_a_single_misspelling_is_enough():
     """Made-up terms, each misspelled once."""
     lexicon = Lexicon({"badword": 5.0, "vile": 5.0}, {})
