@@ -8,6 +8,7 @@ anchors with the smallest hashes, with their places in the text.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,6 @@ from tessera.llm.words import hash_spans, mix, text_bytes
 
 K, S = 12, 8
 ANCHORS = 96
-# Anchors of one passage agree in how far it moved, up to this many bytes of edits.
-_SHIFT_BYTES = 64
 _ANCHOR = np.dtype([("hash", ">u4"), ("place", ">u4")])
 
 
@@ -95,7 +94,7 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of anchors, 0 to 1, that two fingerprints have in common and that moved together.
+    """Share of anchors, 0 to 1, that two fingerprints have in common and in the same order.
 
     Only hashes up to the smaller of both largest kept ones count, since above it one side lacks
     anchors that its text may have. Two empty texts are alike.
@@ -111,9 +110,12 @@ def likeness(one: str, other: str) -> float:
     _, i, j = np.intersect1d(a["hash"], b["hash"], return_indices=True)
     if not len(i):
         return 0.0
-    moved = np.sort(b["place"][j].astype(np.int64) - a["place"][i].astype(np.int64))
-    together = np.searchsorted(moved, moved + _SHIFT_BYTES, side="right") - np.arange(len(moved))
-    return float(2 * together.max() / (len(a) + len(b)))
+    # The last places of the earliest ending chains of each length.
+    chains: list[int] = []
+    for place in b["place"][j][np.argsort(a["place"][i])].tolist():
+        at = bisect_left(chains, place)
+        chains[at : at + 1] = [place]
+    return 2 * len(chains) / (len(a) + len(b))
 
 
 def add_likeness(df: DataFrame, one: str, others: dict[str, str]) -> DataFrame:
