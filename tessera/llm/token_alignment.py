@@ -16,7 +16,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,15 @@ BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Characters of the pieces that a Python process remembers.
 _REMEMBERED = 4_000_000
+# Bytes of text worked on at once.
+_TEXT_BYTES = 1_000_000
+# Pieces aligned in one call of the tokenizers, which bounds the objects that they leave.
+_ALIGNED_AT_ONCE = 1_000
 # White space other than single spaces between two words.
 _WIDE_SPACE = re.compile(r"\A\s| \s|\s |\s\Z")
 _SPACE_SIGN = "▁"
 # Ids of the two tokenizers make one number as ``a * ID_STEP + b``.
-ID_STEP = 1 << 31
+ID_STEP = 1 << 20
 # Room for the distinct pairs of ids of one file, so that they are stored by number.
 _DICTIONARY_BYTES = 16 << 20
 
@@ -66,6 +70,13 @@ def split_pieces(text: str) -> list[str]:
     return joined
 
 
+def _decoded_ends(lengths: np.ndarray, piece: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends by its own length and those before it in its piece."""
+    ends = np.cumsum(lengths)
+    firsts = np.searchsorted(piece, piece)
+    return ends - (ends - lengths)[firsts] + starts[piece]
+
+
 class Aligner:
     """Aligns the tokens of pieces of text, each with a space before it."""
 
@@ -76,71 +87,91 @@ class Aligner:
         alphabet = byte_alphabet()
         tokens = self._a.get_vocab()
         self._a_bytes = {i: bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t, i in tokens.items()}
+        self._is_byte = np.array([self._b.is_byte(i) for i in range(self._b.get_piece_size())])
         self._b_bytes = [
-            bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i) else self._b.id_to_piece(i).replace(_SPACE_SIGN, " ").encode()
+            bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._is_byte[i] else self._b.id_to_piece(i).replace(_SPACE_SIGN, " ").encode()
             for i in range(self._b.get_piece_size())
         ]
+        most = max(len(self._b_bytes), max(self._a_bytes) + 1)
+        if most > ID_STEP:
+            raise ValueError(f"vocabularies may have {ID_STEP} tokens at most")
+        self._a_lengths = np.array([len(self._a_bytes.get(i, b"")) for i in range(most)])
+        self._b_lengths = np.array([len(t) for t in self._b_bytes])
+        self._written = [[f"{i}{sign}" for i in range(most)] for sign in ",|;"]
         self._forget()
 
     def _forget(self) -> None:
         self._codes: dict[str, int] = {}
         self._characters = 0
         self.groups: list[str] = []
-        # Of each piece: tokens of either kind, groups, links, where its links start; -1 tokens if they don't give the text.
-        self._numbers: list[tuple[int, int, int, int, int]] = []
-        self._links: list[int] = []
-
-    def _a_ends(self, text: str, ids: list[int], offsets: list[tuple[int, int]]) -> list[int]:
-        """The byte at which each byte-level token ends, from character offsets."""
-        if text.isascii():
-            return [end for _, end in offsets]
-        starts = [0, *accumulate(len(c.encode()) for c in text)]
-        ends, at = [], 0
-        for i, (_, end) in enumerate(offsets):
-            shared = i + 1 < len(offsets) and offsets[i + 1][0] < end
-            at = at + len(self._a_bytes[ids[i]]) if shared else starts[end]
-            ends.append(at)
-        return ends
-
-    def _b_ends(self, pieces: list) -> list[int]:
-        """The byte at which each SentencePiece token ends, from spans that leave out the first space."""
-        ends, at = [], 0
-        for piece in pieces:
-            at = at + 1 if self._b.is_byte(piece.id) else piece.end + 1
-            ends.append(at)
-        return ends
-
-    def align(self, text: str, encoding, pieces: list) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-        """Tokens of either kind, groups as ``a1,a2|b1``, and pairs of ids that overlap; -1 tokens if they don't give the text."""
-        a, b = encoding.ids, [p.id for p in pieces]
-        data = text.encode()
-        if b"".join([self._a_bytes[i] for i in a]) != data or b"".join([self._b_bytes[i] for i in b]) != data:
-            return -1, -1, [], []
-        if len(a) == len(b) == 1:
-            return 1, 1, [f"{a[0]}|{b[0]}"], [(a[0], b[0])]
-        a_ends, b_ends = self._a_ends(text, a, encoding.offsets), self._b_ends(pieces)
-        groups, links = [], []
-        i = j = first_i = first_j = 0
-        while i < len(a):
-            links.append((a[i], b[j]))
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return len(a), len(b), groups, links
+        self._numbers = [np.zeros((0, 5), np.int64)]
+        self._links = [np.zeros(0, np.int64)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _a_tokens(self, pieces: list[str], data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id, end byte and piece of all byte-level tokens, from character offsets."""
         encodings = self._a.encode_batch([f" {p}" for p in pieces], add_special_tokens=False)
-        spans = self._b.encode(pieces, return_type="proto", num_threads=1)
-        for piece, encoding, span in zip(pieces, encodings, spans, strict=True):
-            n_a, n_b, groups, links = self.align(f" {piece}", encoding, list(span.pieces))
-            self._codes[piece] = len(self.groups)
-            self._characters += len(piece)
-            self.groups.append(";".join(groups))
-            self._numbers.append((n_a, n_b, len(groups), len(links), len(self._links)))
-            self._links += [x * ID_STEP + y for x, y in links]
+        ids = [e.ids for e in encodings]
+        piece = np.repeat(np.arange(len(pieces)), [len(i) for i in ids])
+        ids = np.fromiter(chain.from_iterable(ids), np.int64)
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in encodings)), np.int64).reshape(-1, 2)
+        characters = np.append(np.flatnonzero(np.frombuffer(data, np.int8) >= -64), len(data))
+        coarse = characters[np.searchsorted(characters, starts[piece]) + spans[:, 1]]
+        # Tokens that share a character all have its end; decoded bytes tell where the first ones end.
+        shared = np.append((spans[1:, 0] < spans[:-1, 1]) & (piece[1:] == piece[:-1]), False)
+        return ids, np.where(shared, _decoded_ends(self._a_lengths[ids], piece, starts), coarse), piece
+
+    def _b_tokens(self, pieces: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id, end byte and piece of all SentencePiece tokens, from spans that leave out the first space."""
+        spans = [s.pieces for s in self._b.encode(pieces, return_type="proto", num_threads=1)]
+        piece = np.repeat(np.arange(len(pieces)), [len(s) for s in spans])
+        ids = np.array([t.id for s in spans for t in s], np.int64)
+        coarse = np.array([t.end for s in spans for t in s], np.int64) + starts[piece] + 1
+        # Bytes of a character that the vocabulary lacks all have one end.
+        return ids, np.where(self._is_byte[ids], _decoded_ends(self._b_lengths[ids], piece, starts), coarse), piece
+
+    def _align(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Each piece's numbers of tokens of either kind, groups and links (-1 if the tokens don't give its bytes), all links, and the groups as text."""
+        encoded = [f" {p}".encode() for p in pieces]
+        data, ends = b"".join(encoded), np.cumsum([len(e) for e in encoded])
+        starts = ends - [len(e) for e in encoded]
+        a_ids, a_ends, a_piece = self._a_tokens(pieces, data, starts)
+        b_ids, b_ends, b_piece = self._b_tokens(pieces, starts)
+        good = np.ones(len(pieces), bool)
+        for ids, piece, tokens in ((a_ids, a_piece, self._a_bytes), (b_ids, b_piece, self._b_bytes)):
+            parts = [tokens[i] for i in ids.tolist()]
+            if b"".join(parts) != data:
+                firsts = np.searchsorted(piece, np.arange(len(pieces) + 1)).tolist()
+                good &= [b"".join(parts[i:j]) == e for i, j, e in zip(firsts, firsts[1:], encoded, strict=False)]
+        if not good.all():
+            a_ids, a_ends, a_piece = (x[good[a_piece]] for x in (a_ids, a_ends, a_piece))
+            b_ids, b_ends, b_piece = (x[good[b_piece]] for x in (b_ids, b_ends, b_piece))
+        # Between two neighbouring ends lies the overlap of one token of each kind.
+        overlaps = np.union1d(a_ends, b_ends)
+        links = a_ids[np.searchsorted(a_ends, overlaps)] * ID_STEP + b_ids[np.searchsorted(b_ends, overlaps)]
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        count = lambda piece: np.bincount(piece, minlength=len(pieces))
+        numbers = np.stack([count(a_piece), count(b_piece), *(count(np.searchsorted(ends, x)) for x in (cuts, overlaps))], axis=1)
+        # Tokens by group, first those of one kind, then those of the other; the next token decides what stands between.
+        side = np.concatenate((2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1))
+        order = np.argsort(side, kind="stable")
+        ids, step = np.concatenate((a_ids, b_ids))[order], np.diff(side[order], append=-1)
+        sign = np.where(step == 0, 0, np.where((step == 1) & (side[order] % 2 == 0), 1, 2))
+        written = [self._written[s][i] for s, i in zip(sign.tolist(), ids.tolist(), strict=True)]
+        firsts = [0, *np.cumsum(numbers[:, 0] + numbers[:, 1]).tolist()]
+        groups = ["".join(written[i:j])[:-1] for i, j in zip(firsts, firsts[1:], strict=False)]
+        numbers[~good, :2] = -1
+        return numbers, links, groups
+
+    def _learn(self, pieces: list[str]) -> None:
+        for start in range(0, len(pieces), _ALIGNED_AT_ONCE):
+            some = pieces[start : start + _ALIGNED_AT_ONCE]
+            numbers, links, groups = self._align(some)
+            firsts = sum(map(len, self._links)) + np.cumsum(numbers[:, 3]) - numbers[:, 3]
+            self._codes.update(zip(some, range(len(self.groups), len(self.groups) + len(some)), strict=True))
+            self._characters += sum(map(len, some))
+            self.groups += groups
+            self._numbers.append(np.column_stack((numbers, firsts)))
+            self._links.append(links)
 
     def codes(self, texts: list[str]) -> list[list[int]]:
         """Numbers of each text's pieces, valid until the next call."""
@@ -148,11 +179,12 @@ class Aligner:
             self._forget()
         split = [split_pieces(t) if t else [] for t in texts]
         self._learn(list({p for some in split for p in some} - self._codes.keys()))
+        self._numbers, self._links = [np.concatenate(self._numbers)], [np.concatenate(self._links)]
         return [[self._codes[p] for p in some] for some in split]
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all pieces as rows, and all their links."""
-        return np.array(self._numbers, np.int64).reshape(-1, 5), np.array(self._links, np.int64)
+        """For each piece the numbers of tokens of either kind (-1 if they don't give its bytes), groups and links, and where its links start; all links."""
+        return self._numbers[0], self._links[0]
 
 
 @lru_cache(maxsize=2)
@@ -172,15 +204,12 @@ def _aligned(aligner: Aligner, ids: pa.Array, texts: list[str | None]) -> pa.Rec
     np.add.at(sums, of_text, numbers[flat, :4])
     counts = numbers[flat, 3]
     at = np.repeat(numbers[flat, 4] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    owner, pair = np.repeat(of_text, counts), links[at]
-    order = np.lexsort((pair, owner))
-    owner, pair = owner[order], pair[order]
-    new = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])))) if len(pair) else np.zeros(0, np.int64)
-    times = np.diff(np.append(new, len(pair))).astype(np.int32)
-    bounds = pa.array(np.searchsorted(owner[new], np.arange(len(texts) + 1)), pa.int32())
+    # Pairs of ids take 40 bits, which leaves enough for the texts of a batch.
+    pairs, times = np.unique(np.repeat(of_text, counts) * ID_STEP**2 + links[at], return_counts=True)
+    bounds = pa.array(np.searchsorted(pairs, np.arange(len(texts) + 1) * ID_STEP**2), pa.int32())
     digests = [hashlib.sha256(";".join([aligner.groups[x] for x in c]).encode()).hexdigest() if len(c) else "" for c in whole]
     columns = [ids, *(pa.array(sums[:, i]) for i in range(4)), pa.array(digests, pa.string())]
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (pair[new], times)]
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (pairs % ID_STEP**2, times.astype(np.int32))]
     return pa.RecordBatch.from_arrays([*columns, *lists], [name.split()[0] for name in _ALIGNED_SCHEMA.split(", ")])
 
 
@@ -195,7 +224,7 @@ def align_texts(documents: DataFrame, byte_file: str, piece_file: str) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_file, piece_file)
-        for batch in by_text_size(batches, "text", 1_000_000):
+        for batch in by_text_size(batches, "text", _TEXT_BYTES):
             yield _aligned(aligner, batch.column("doc_id"), batch.column("text").to_pylist())
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, _ALIGNED_SCHEMA)
