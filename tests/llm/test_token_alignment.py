@@ -15,9 +15,11 @@ TEXTS = [
 ]
 
 
+ALPHABET = alignment.byte_alphabet()
+
+
 def _bytes_a(token):
-    alphabet = alignment.byte_alphabet()
-    return bytes(alphabet[c] for c in token)
+    return bytes(ALPHABET[c] for c in token)
 
 
 def _expected(texts):
