@@ -115,6 +115,22 @@ def overwrite_table(
     return spark.table(name)
 
 
+def overwrite_bucketed(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Replace a table whose rows lie in buckets by ``keys``; returns a fresh scan of it.
+
+    Tables with as many buckets and like keys join on these without a shuffle.
+    There are as many buckets as the session uses shuffle partitions, one file each.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_location(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    writer = df.repartition(buckets, *keys).write.format("parquet").option("path", path)
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Add rows to a table, creating it when absent; columns match by name."""
     spark = df.sparkSession
