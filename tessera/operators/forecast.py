@@ -21,8 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import clamp_at_zero
-
 HORIZON_DAYS = 93
 INTERVAL = 0.8
 MIN_HISTORY = 10
@@ -152,6 +150,30 @@ def forecast_series(series: DataFrame, as_of, horizon: int = HORIZON_DAYS, inter
     return spread.groupBy(*SERIES_KEYS).applyInPandas(fn, FORECAST_SCHEMA)
 
 
+def detail_query(forecast: str, half_window: int = 7) -> str:
+    """Spark SQL of the serving view over a forecast table: see :func:`forecast_detail`."""
+    smoothed = ", ".join(
+        f"CAST(sum(CAST({c} AS DECIMAL(38, 12))) OVER days AS DOUBLE) / count({c}) OVER days AS {c}_ma"
+        for c in ("forecast_list_cost", "forecast_list_cost_upper", "forecast_list_cost_lower")
+    )
+    return f"""
+        SELECT date, workspace_id, dbus, sku, past_list_cost, past_list_cost IS NULL AS is_prediction,
+               coalesce(past_list_cost, forecast_list_cost) AS list_cost,
+               forecast_list_cost, forecast_list_cost_lower, forecast_list_cost_upper, {smoothed},
+               upper_anomaly_alert, lower_anomaly_alert, on_trend, training_date
+        FROM (
+            SELECT ds AS date, workspace_id, dbus, sku, y AS past_list_cost, training_date,
+                   greatest(yhat, 0D) AS forecast_list_cost,
+                   greatest(yhat_lower, 0D) AS forecast_list_cost_lower,
+                   greatest(yhat_upper, 0D) AS forecast_list_cost_upper,
+                   y > yhat_upper AS upper_anomaly_alert, y < yhat_lower AS lower_anomaly_alert,
+                   CASE WHEN y IS NOT NULL THEN y >= yhat_lower AND y <= yhat_upper END AS on_trend
+            FROM {forecast}
+        )
+        WINDOW days AS (PARTITION BY workspace_id, sku ORDER BY date ROWS BETWEEN {half_window} PRECEDING AND {half_window} FOLLOWING)
+    """
+
+
 def forecast_detail(forecast: DataFrame, half_window: int = 7) -> DataFrame:
     """Serving view: clamped estimates, actual-else-forecast cost, smoothed band, anomaly flags.
 
@@ -160,32 +182,24 @@ def forecast_detail(forecast: DataFrame, half_window: int = 7) -> DataFrame:
     within the series, fewer at the ends; they are computed as a decimal
     sum over the frame divided by its row count.
     """
-    y, lo, hi = F.col("y"), F.col("yhat_lower"), F.col("yhat_upper")
-    base = forecast.select(
-        F.col("ds").alias("date"), "workspace_id", "dbus", "sku",
-        y.alias("past_list_cost"),
-        y.isNull().alias("is_prediction"),
-        F.coalesce(y, clamp_at_zero("yhat")).alias("list_cost"),
-        clamp_at_zero("yhat").alias("forecast_list_cost"),
-        clamp_at_zero("yhat_lower").alias("forecast_list_cost_lower"),
-        clamp_at_zero("yhat_upper").alias("forecast_list_cost_upper"),
-        F.when(y.isNotNull(), y > hi).alias("upper_anomaly_alert"),
-        F.when(y.isNotNull(), y < lo).alias("lower_anomaly_alert"),
-        F.when(y.isNotNull(), (y >= lo) & (y <= hi)).alias("on_trend"),
-        "training_date",
-    )
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("date").rowsBetween(-half_window, half_window)
-
-    def moving(c: str):
-        return (F.sum(F.col(c).cast("decimal(38,12)")).over(w).cast("double") / F.count(F.col(c)).over(w))
-
-    return base.select(
-        "date", "workspace_id", "dbus", "sku", "past_list_cost", "is_prediction", "list_cost",
-        "forecast_list_cost", "forecast_list_cost_lower", "forecast_list_cost_upper",
-        moving("forecast_list_cost").alias("forecast_list_cost_ma"),
-        moving("forecast_list_cost_upper").alias("forecast_list_cost_upper_ma"),
-        moving("forecast_list_cost_lower").alias("forecast_list_cost_lower_ma"),
-        "upper_anomaly_alert", "lower_anomaly_alert", "on_trend", "training_date",
+    return forecast.sparkSession.sql(detail_query("{forecast}", half_window), forecast=forecast)
+
+
+def cost_outlook(detail: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """History, past cost and expected cost of each series of a serving view.
+
+    ``past_cost`` sums the actual costs of the ``horizon`` days that end on the
+    series' last day with one, ``expected_cost`` the estimates of all days
+    after its history, NULL if there are none.
+    """
+    last = F.max(F.when(~F.col("is_prediction"), F.col("date"))).over(Window.partitionBy(*SERIES_KEYS))
+    recent = ~F.col("is_prediction") & (F.col("date") > F.date_sub("last_day", horizon))
+    return detail.withColumn("last_day", last).groupBy(*SERIES_KEYS).agg(
+        F.count_if(~F.col("is_prediction")).alias("history_days"),
+        F.max("last_day").alias("last_day"),
+        F.count_if("is_prediction").alias("future_days"),
+        F.sum(F.when(recent, F.col("past_list_cost"))).alias("past_cost"),
+        F.sum(F.when(F.col("is_prediction"), F.col("forecast_list_cost"))).alias("expected_cost"),
     )
 
 

@@ -23,14 +23,13 @@ def fits_broadcast(
 
     The size of a row is the length of each value written as text plus a
     fixed overhead per value, an upper estimate of its in-memory size. One
-    aggregate over at most ``max_rows + 1`` rows measures both, so the check
-    stays cheap even when the side turns out to be large.
+    aggregate measures all rows where they are, so none of them move.
     """
     per_row = sum(
         (F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) for name in df.columns),
         F.lit(_VALUE_OVERHEAD * len(df.columns)),
     )
-    rows, size = df.limit(max_rows + 1).agg(
+    rows, size = df.agg(
         F.count(F.lit(1)), F.coalesce(F.sum(per_row), F.lit(0))
     ).first()
     return rows <= max_rows and size <= max_bytes
@@ -56,3 +55,8 @@ def lookup_join(
 def keep_members(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a semi join, no duplicates)."""
     return lookup_join(df, keys.select(*([on] if isinstance(on, str) else on)).distinct(), on, "left_semi")
+
+
+def keep_others(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose key doesn't appear in ``keys``."""
+    return lookup_join(df, keys.select(on).distinct(), on, "left_anti")

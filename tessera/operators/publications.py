@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import lookup_join
-from tessera.operators.rates import PROVIDER_REFERENCE_SCHEMA, headers, route
+from tessera.operators.rates import PROVIDER_REFERENCE_SCHEMA, route
 
 # What prices and tax ids of one provider reference are joined by.
 REFERENCE = ["file_name", "reference_id"]
@@ -23,9 +23,9 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
 
 
-def dated_files(fragments: DataFrame) -> DataFrame:
-    """Insurer and publication date of each file that states both."""
-    files = headers(fragments).select("file_name", "reporting_entity_name", iso_date(F.col("last_updated_on")).alias("last_updated_on"))
+def dated_files(headers: DataFrame) -> DataFrame:
+    """Insurer and publication date of each file whose header states both."""
+    files = headers.select("file_name", "reporting_entity_name", iso_date(F.col("last_updated_on")).alias("last_updated_on"))
     return files.dropna()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ordinal_key
+from tessera.operators.joins import lookup_join
 from tessera.streaming.fragments import FRAGMENT_SCHEMA, HEADER_KEY, split_contents
 
 HEADER_SCHEMA = (
@@ -85,7 +86,7 @@ def provider_groups(fragments: DataFrame, header: DataFrame | None = None) -> Da
     )
     header = header if header is not None else headers(fragments)
     entity = header.select("file_name", "reporting_entity_name", "reporting_entity_type")
-    return _groups(refs).join(entity, "file_name", "left")
+    return lookup_join(_groups(refs), entity, "file_name")
 
 
 def route_any(fragments: DataFrame, *header_keys: str) -> DataFrame:

@@ -156,6 +156,8 @@ def fit_tiers(
     vec = assemble.transform(scale.transform(_stable(df, key))).select(VECTOR).persist()
     model = _kmeans(k, seed, max_iter).fit(vec)
     vec.unpersist()
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the clusters still moved after {max_iter} iterations")
     centres = model.clusterCenters()
     order = sorted(range(len(centres)), key=lambda i: (float(sum(centres[i])) / len(centres[i]), i))
     rank = {raw: new for new, raw in enumerate(order)}

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators import billing as ops
 from tessera.operators import forecast
-from tessera.sources.tables import append_table, checkpoint_root, define_view, overwrite_table, read_table
+from tessera.sources.tables import append_table, checkpoint_root, define_view, overwrite_table, publish_view, read_table
 
 CURATED_USAGE_TABLE = "tessera_silver.usage_curated"
 FORECAST_TABLE = "tessera_gold.billing_forecast"
 FORECAST_VIEW = "billing_forecast_detail"
+PUBLISHED_VIEW = "tessera_gold.billing_forecast_detail"
 
 
 def _usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +120,18 @@ def billing_forecast(
     return stored
 
 
+def forecast_publish(
+    spark: SparkSession, folder: str, as_of: dt.date | None = None, table: str = FORECAST_TABLE, published: str = PUBLISHED_VIEW
+) -> DataFrame:
+    """Refreshes the stored forecast and its lasting serving view; reports past and expected cost per series.
+
+    Other sessions read ``published`` without a fit. It shows whatever forecast
+    is stored, so a rerun replaces its rows.
+    """
+    billing_forecast(spark, folder, as_of, table)
+    return forecast.cost_outlook(publish_view(spark, published, forecast.detail_query(table)))
+
+
 def forecast_anomaly_days(
     spark: SparkSession, folder: str, as_of: dt.date | None = None, table: str | None = None
 ) -> DataFrame:

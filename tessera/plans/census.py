@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import census as ops
 from tessera.operators import risk, wellbeing
-from tessera.sources.tables import append_table, output_root, overwrite_table, read_table
+from tessera.sources.landing import ingest_directory
+from tessera.sources.tables import append_table, output_root, overwrite_table, read_table, scan_table_family
 
 PANEL_TABLE = "tessera_silver.census_panel"
 FEATURE_TABLE = "tessera_silver.risk_features"
 TIER_TABLE = "tessera_gold.census_risk_tiers"
 ELBOW_TABLE = "tessera_gold.risk_elbow_curve"
+INGEST_REPORT_TABLE = "tessera_silver.census_ingest_report"
 SWEEP_TABLE = "tessera_gold.wellbeing_regression_runs"
 
 
@@ -50,6 +52,36 @@ def census_panel(spark: SparkSession, folder: str, table: str = PANEL_TABLE) ->
     return ops.with_measures_map(stored)
 
 
+def census_panel_from_files(
+    spark: SparkSession, landing: str, database: str, measures: list[str] | None = None, table: str = PANEL_TABLE
+) -> DataFrame:
+    """Loads a landing folder and unites its yearly census files to the stored panel; returns it with a measures map.
+
+    Yearly files are those whose table name contains ``census_zip_codes``. They
+    are united by column name; a measure that a year lacks is NULL there.
+    ``measures`` names those of the panel, by default all that any year has.
+    Other files, broken ones included, only appear in the stored report. Each
+    year must have as many rows as its file.
+    """
+    report = overwrite_table(ingest_directory(spark, landing, database), INGEST_REPORT_TABLE)
+    loaded = {r["table_name"]: r["rows"] for r in report.where("status = 'ok'").collect()}
+    family = scan_table_family(spark, database, ops.TABLE_PREFIX, ops.TABLE_SUFFIX)
+    years = {year: rows for year, rows in family if f"{ops.TABLE_PREFIX}{year}{ops.TABLE_SUFFIX}" in loaded}
+    if not years:
+        raise ValueError(f"no yearly census file was loaded from {landing}")
+    wide = ops.union_aligned([ops.tag_period(rows, year) for year, rows in years.items()], columns="all")
+    keys = ["primary_key", "geo_id", "year"]
+    measures = measures or [c for c in wide.columns if c not in keys]
+    typed = [(F.col(f"`{m}`") if m in wide.columns else F.lit(None)).cast("double").alias(m) for m in measures]
+    panel_rows = wide.select(*keys, *typed)
+    stored = overwrite_table(panel_rows.repartitionByRange("geo_id").sortWithinPartitions("geo_id", "year"), table)
+    found = {r["year"]: r["count"] for r in stored.groupBy("year").count().collect()}
+    expected = {year: loaded[f"{ops.TABLE_PREFIX}{year}{ops.TABLE_SUFFIX}"] for year in years}
+    if found != {year: rows for year, rows in expected.items() if rows}:
+        raise RuntimeError(f"the panel has {found} rows by year, the files {expected}")
+    return ops.with_measures_map(stored)
+
+
 def census_union_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows per yearly table against the panel's rows for that year."""
     survey = _survey(spark, folder)

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import publications as ops
-from tessera.operators.rates import items, split_documents
+from tessera.operators.rates import headers, items, split_documents
 from tessera.sources.tables import overwrite_bucketed, overwrite_table, read_table
 
 FILES_TABLE = "tessera_silver.publication_files"
@@ -27,7 +27,7 @@ def store_publications(spark: SparkSession, folder: str) -> None:
     """
     fragments = split_documents(read_table(spark, folder, "rate_updates")).persist(StorageLevel.DISK_ONLY)
     try:
-        overwrite_table(ops.dated_files(fragments), FILES_TABLE)
+        overwrite_table(ops.dated_files(headers(fragments)), FILES_TABLE)
         overwrite_bucketed(ops.reference_rates(items(fragments)), RATES_TABLE, ops.REFERENCE)
         overwrite_bucketed(ops.reference_tax_ids(fragments), TAX_IDS_TABLE, ops.REFERENCE)
     finally:

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import rates as ops
-from tessera.sources.tables import checkpoint_root, overwrite_table, read_table
+from tessera.operators.joins import keep_members, keep_others, lookup_join
+from tessera.operators.publications import current_files, dated_files
+from tessera.sources.tables import checkpoint_root, overwrite_table, publish_view, read_table, register_parts
 from tessera.streaming.fragments import HEADER_KEY
-from tessera.streaming.rate_stream import ingest_available
+from tessera.streaming.rate_tables import load_arrived, part_folders, rate_table
 
 FRAGMENT_TABLE = "tessera_bronze.rate_fragments"
 
@@ -26,6 +28,12 @@ TABLES = {
     "rate_providers": "tessera_silver.rate_providers",
 }
 
+# Views of the rows that belong to insurers' current publications, over all stored parts.
+PARTS_DATABASE = "tessera_silver_parts"
+CURRENT_VIEWS = {name: f"tessera_gold.current_{name}" for name in TABLES}
+CURRENT_FILES_TABLE = "tessera_gold.current_rate_files"
+ASIDE_TABLE = "tessera_silver.rate_files_aside"
+
 
 def fragments(spark: SparkSession, folder: str) -> DataFrame:
     return ops.split_documents(read_table(spark, folder, "rate_files"))
@@ -169,28 +177,35 @@ def price_transparency(
 ) -> DataFrame:
     """Rate documents in ``landing`` -> fragment table -> the five rate tables.
 
-    Lands new documents with the checkpointed stream (state under
-    ``base``), routes fragments by ``header_key``, parses each in-network
-    item once and stores provider groups, procedure codes, negotiated
-    rates, negotiated prices and the provider bridge. The parsed items stay
-    in the executors' disk cache while the four item tables are written
-    (rebuilt from the fragment table if an executor is lost) and are
-    released afterwards. Returns each table's row count.
+    Lands new documents with the checkpointed stream (state under ``base``) and
+    adds only these to provider groups, procedure codes, negotiated rates,
+    negotiated prices and the provider bridge. Returns each table's row count.
     """
-    frags = ingest_available(spark, landing, base, table=fragment_table, reset=reset)
-    parsed = ops.items(frags).persist(StorageLevel.DISK_ONLY)
-    built = {
-        "provider_groups": ops.provider_groups(frags),
-        "procedure_codes": ops.procedure_codes(parsed),
-        "negotiated_rates": ops.negotiated_rates(parsed),
-        "rate_prices": ops.rate_prices(parsed, "negotiated"),
-        "rate_providers": ops.rate_providers(parsed),
-    }
-    counts = []
-    try:
-        for name, df in built.items():
-            stored = overwrite_table(df, TABLES[name])
-            counts.append((name, stored.count()))
-    finally:
-        parsed.unpersist()
+    generation = load_arrived(spark, landing, base, fragment_table, reset)
+    counts = [(name, register_parts(spark, table, part_folders(generation, name)).count()) for name, table in TABLES.items()]
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
+
+
+def refresh_rate_tables(spark: SparkSession, landing: str, base: str) -> DataFrame:
+    """Keeps rate tables at each insurer's current publication; returns their prices.
+
+    Arrived documents are added to the stored parts, and nothing earlier is
+    parsed again. An insurer's current files are all those with its latest date.
+    The views named in ``CURRENT_VIEWS`` show the rows of current files only, so
+    a publication is replaced in all five tables at once, whatever the order of
+    arrival. Files without an insurer or a date are listed in ``ASIDE_TABLE``.
+    """
+    generation = load_arrived(spark, landing, base)
+    stored = lambda name: rate_table(spark, generation, name)
+    current = overwrite_table(current_files(dated_files(stored("rate_files"))), CURRENT_FILES_TABLE)
+    overwrite_table(keep_others(stored("rate_files"), dated_files(stored("rate_files")), "file_name"), ASIDE_TABLE)
+    for name, view in CURRENT_VIEWS.items():
+        parts = f"{PARTS_DATABASE}.{name}"
+        register_parts(spark, parts, part_folders(generation, name))
+        publish_view(spark, view, f"SELECT * FROM {parts} LEFT SEMI JOIN {CURRENT_FILES_TABLE} USING (file_name)")
+    prices = lookup_join(stored("rate_prices"), current, "file_name", "inner")
+    codes = keep_members(stored("procedure_codes"), current, "file_name").select("sk_in_network_id", "billing_code_type", "billing_code")
+    return prices.join(codes, "sk_in_network_id").select(
+        "file_name", "item_ordinal", "rate_ordinal", "price_ordinal", "reporting_entity_name", "last_updated_on",
+        "billing_code_type", "billing_code", "billing_class", "negotiated_rate",
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tessera.sources.tables import checkpoint_root
 
@@ -43,8 +44,17 @@ def parse_json_as(column: Column | str, schema_or_sample: StructType | str) -> C
     ``schema_or_sample`` is a schema (a ``StructType`` or DDL text) or a JSON
     sample whose shape gives the type (for example a one-element array of
     the expected objects). A sample's struct fields come out sorted by name.
+    Text after the JSON document makes the value NULL.
     """
     col = F.col(column) if isinstance(column, str) else column
-    if isinstance(schema_or_sample, str) and schema_or_sample.lstrip()[:1] in ("{", "["):
-        return F.from_json(col, F.schema_of_json(F.lit(schema_or_sample)))
-    return F.from_json(col, schema_or_sample)
+    # As the only element of a list, a document with text after it is malformed.
+    alone = F.concat(F.lit("["), col, F.lit("]"))
+    if isinstance(schema_or_sample, StructType):
+        schema = ArrayType(schema_or_sample)
+    elif schema_or_sample.lstrip()[:1] in ("{", "["):
+        schema = F.schema_of_json(F.lit(f"[{schema_or_sample}]"))
+    else:
+        is_type = re.match(r"(?i)\s*(struct|array|map)\s*<", schema_or_sample)
+        schema = f"array<{schema_or_sample if is_type else f'struct<{schema_or_sample}>'}>"
+    whole = F.from_json(alone, schema)
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))

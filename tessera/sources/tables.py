@@ -131,6 +131,26 @@ def overwrite_bucketed(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     return spark.table(name)
 
 
+def register_parts(spark: SparkSession, name: str, folders: dict[str, str]) -> DataFrame:
+    """Define a table over folders of Parquet rows that stay where they are, each a partition ``part``."""
+    ensure_database(spark, name)
+    first = next(iter(folders.values()))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(first).schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}, part STRING) USING parquet PARTITIONED BY (part) LOCATION {text(first)}")
+    parts = " ".join(f"PARTITION (part={text(part)}) LOCATION {text(folder)}" for part, folder in folders.items())
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD {parts}")
+    return spark.table(name)
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Define or replace a lasting view in the catalog, which other sessions can read."""
+    ensure_database(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Add rows to a table, creating it when absent; columns match by name."""
     spark = df.sparkSession

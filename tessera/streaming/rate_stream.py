@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.files import is_folder, locate
+from tessera.sources.tables import define_view, ensure_database
 from tessera.streaming.fragments import FRAGMENT_SCHEMA, split_paths
 
 GENERATION_PREFIX = "gen-"
@@ -102,11 +103,20 @@ def ingest_available(
     table: str | None = None,
     reset: bool = False,
     glob: str = "*",
+    preview: str | None = None,
 ) -> DataFrame:
     """Loads every document present in ``folder`` not loaded before, then stops.
 
-    Returns the fragment table (registered as ``table`` when given).
+    Returns the fragment table (registered as ``table`` when given). ``preview``
+    names a view of this session with the first characters of each payload.
     """
+    fragments = _ingest(spark, folder, base, table, reset, glob)
+    if preview:
+        define_view(payload_preview(fragments), preview)
+    return fragments
+
+
+def _ingest(spark: SparkSession, folder: str, base: str, table: str | None, reset: bool, glob: str) -> DataFrame:
     gen = generation_folder(base, reset)
     data, checkpoint = f"{gen}/table", f"{gen}/checkpoint"
     query = stream_to_table(fragment_stream(spark, folder, glob), data, checkpoint)
@@ -116,8 +126,6 @@ def ingest_available(
     if table and not is_folder(data):
         return spark.createDataFrame([], FRAGMENT_SCHEMA)
     if table:
-        from tessera.sources.tables import ensure_database
-
         ensure_database(spark, table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=data, source="parquet", schema=_schema(spark))

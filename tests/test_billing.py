@@ -124,3 +124,26 @@ def test_anomaly_days_are_outside_band(spark, small):
     fc = spark.table(plan.FORECAST_TABLE)
     outside = fc.where("y IS NOT NULL AND (y > yhat_upper OR y < yhat_lower)").count()
     assert outside == len(rows)
+
+
+def test_published_forecast_outlives_its_session(spark, small):
+    import datetime as dt
+    from collections import defaultdict
+
+    for _ in range(2):
+        report = {(r.workspace_id, r.sku): r for r in plan.forecast_publish(spark, small, as_of=dt.date(2024, 7, 1)).collect()}
+    detail = defaultdict(list)
+    for r in spark.newSession().table(plan.PUBLISHED_VIEW).collect():
+        detail[r.workspace_id, r.sku].append(r)
+    assert spark.table(plan.PUBLISHED_VIEW).columns == spark.table(plan.FORECAST_VIEW).columns
+    history = defaultdict(dict)
+    for r in plan.forecast_input(spark, small).collect():
+        if r.y is not None and r.dbus is not None:
+            history[r.workspace_id, r.sku][r.ds] = r.y
+    assert set(report) == set(history) == set(detail)
+    for key, days in history.items():
+        row, last = report[key], max(days)
+        assert (row.history_days, row.last_day, row.future_days) == (len(days), last, 93 if len(days) > 10 else 0)
+        assert len(detail[key]) == row.history_days + row.future_days
+        assert abs(row.past_cost - sum(y for d, y in days.items() if d > last - dt.timedelta(days=93))) < 1e-6 * (1 + row.past_cost)
+        assert (row.expected_cost is None) == (row.future_days == 0) and (row.expected_cost or 0) >= 0

@@ -162,3 +162,10 @@ def test_tier_changes_follow_previous_year(spark):
     df = spark.createDataFrame(rows, "geo_id STRING, year STRING, risk_factor STRING")
     got = sorted(tuple(x) for x in r.tier_changes(df).collect())
     assert got == [("z1", "2014", "2012", "Low Risk", "High Risk"), ("z2", "2013", "2011", "Moderate Risk", "Low Risk")]
+
+
+def test_clusters_that_still_move_are_an_error(spark, small):
+    import pytest
+
+    with pytest.raises(RuntimeError, match="still moved after 1 iterations"):
+        risk.fit_tiers(plan.panel(spark, small), max_iter=1)
