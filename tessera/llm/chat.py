@@ -11,11 +11,10 @@ can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, NEXT, END = "<|turn|>", "<|text|>", "<|next|>", "<|end|>"
-_SO_FAR = "struct<length:int,role:string,pieces:array<string>,loss:array<struct<start:int,length:int>>>"
 
 
 def escaped(text: Column) -> Column:
@@ -26,25 +25,6 @@ def unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
-def _add_turn(learned_role: str):
-    def add(done: Column, turn: Column) -> Column:
-        same = done["role"].eqNullSafe(turn["role"])
-        ended = F.when(done["role"].isNotNull(), F.lit(END)).otherwise(F.lit(""))
-        header = F.concat(ended, F.lit(TURN), escaped(turn["role"]), F.lit(TEXT))
-        lead = F.when(same, F.lit(NEXT)).otherwise(header)
-        text = escaped(turn["text"])
-        start = done["length"] + F.length(lead)
-        learned = F.when(turn["role"] == learned_role, F.array(F.struct(start.alias("start"), F.length(text).alias("length"))))
-        return F.struct(
-            (start + F.length(text)).alias("length"),
-            turn["role"].alias("role"),
-            F.concat(done["pieces"], F.array(lead, text)).alias("pieces"),
-            F.concat(done["loss"], F.coalesce(learned, F.array().cast("array<struct<start:int,length:int>>"))).alias("loss"),
-        ).cast(_SO_FAR)
-
-    return add
-
-
 def format_chats(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """``(conv_id, formatted, loss)`` for rows ``(conv_id, turn, role, text)``; further columns are ignored.
 
@@ -54,14 +34,22 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant") -> DataFrame
     null role or text counts as empty. Rows without ``conv_id`` form one
     conversation. One conversation has to fit into one string.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    nothing = F.struct(
-        F.lit(0), F.lit(None).cast("string"), F.array().cast("array<string>"), F.array().cast("array<struct<start:int,length:int>>")
-    ).cast(_SO_FAR)
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = whole.select("conv_id", F.aggregate("turns", nothing, _add_turn(learned_role)).alias("chat"))
-    return merged.select(
-        "conv_id", F.concat(F.array_join("chat.pieces", ""), F.lit(END)).alias("formatted"), F.col("chat.loss").alias("loss")
+    spoken = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    before = F.lag("role").over(order)
+    header = F.concat(F.when(before.isNull(), "").otherwise(END), F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
+    placed = (
+        spoken.withColumns({"place": F.row_number().over(order), "lead": F.when(before == F.col("role"), NEXT).otherwise(header)})
+        .withColumn("piece", escaped(F.col("text")))
+        .withColumn("end", F.sum(F.length("lead") + F.length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    length = F.length("piece")
+    learned = F.struct((F.col("end") - length).cast("int").alias("start"), length.alias("length"))
+    pieces = F.sort_array(F.collect_list(F.struct("place", F.concat("lead", "piece").alias("piece"))))
+    # A conversation is already in one place by then, so that its pieces are joined once and without another shuffle.
+    return placed.groupBy("conv_id").agg(
+        F.concat(F.array_join(pieces["piece"], ""), F.lit(END)).alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == learned_role, learned))).alias("loss"),
     )
 
 

@@ -301,7 +301,8 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     others = _open_pairs(tiles, grouped, percent, closest=False).checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
     grouped = _with_component(sets.select("key", "doc_id"), links).select("key", "component")
-    return all_sets.join(grouped, "key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return all_sets.join(grouped, "key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,12 +71,11 @@ def _tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     for at in range(0, len(query_ids) if len(ids) else 0, step):
         scores = left[at : at + step].astype(kind) @ right
         for query, row in zip(query_ids[at : at + step], scores, strict=True):
-            allowed = ids != query
-            if len(row) > k + 1:
-                # One more than k, for the query itself; all that tie with the last stay for now.
-                least = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
-                allowed &= row >= least
-            found = np.flatnonzero(allowed)
+            found = np.flatnonzero(ids != query)
+            if len(found) > k:
+                # All that tie with the last stay for now.
+                others = row[found]
+                found = found[others >= np.partition(others, len(found) - k)[len(found) - k]]
             # Candidates are in ascending order of id, which a stable sort keeps among ties.
             best = found[np.argsort(-row[found], kind="stable")[:k]]
             out_ids.append(np.full(len(best), query))
@@ -115,10 +114,11 @@ def top_k(
     columns are ignored. Rows with a null id or vector take no part. Vectors of
     unequal length are compared as if the shorter ended in zeros. A candidate
     with the query's own id is left out. A repeated candidate row is listed each
-    time; if a query's id repeats, its rows share one list. With fewer than
+    time; if a query's id repeats, its smallest vector counts. With fewer than
     ``k`` candidates all are listed, and with none the query has no row.
     """
     clean = [d.select(F.col("id").cast("bigint").alias("id"), "vector").dropna() for d in (queries, candidates)]
+    clean[0] = clean[0].groupBy("id").agg(F.min("vector").alias("vector"))
     n_queries, n_candidates = (d.count() for d in clean)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, math.ceil(n_queries / query_block))

@@ -74,3 +74,10 @@ def test_components_of_a_path_and_a_star(spark):
     links = spark.createDataFrame([*path, *star, (7, 7)], "a long, b long")
     found = dict(components(links).collect())
     assert found == {**{i: 0 for i in range(1, 21)}, **{i: 100 for i in range(101, 130)}}
+
+
+def test_rows_without_id_have_no_group(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(None, text), (4, text), (3, text), (None, "other")], "doc_id long, text string")
+    found = [(r["doc_id"], r["component_id"]) for r in similar_groups(rows).collect()]
+    assert sorted(found, key=repr) == [(3, 3), (4, 3), (None, None), (None, None)]

@@ -35,3 +35,12 @@ def test_quantized_vectors(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([],)]
     found = spark.createDataFrame(rows, "v array<float>").select(quantized(F.col("v"))).collect()
     assert [r[0] for r in found] == [[128, -1], None, None, None, None, []]
+
+
+def test_repeated_ids(spark):
+    """Rows that share the query's id don't take the place of others, and a repeated query has one list."""
+    rows = [(1, [9])] * 3 + [(i, [i]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    for block in (100, 3):
+        found = top_k(table.where("id = 1"), table, 5, candidate_block=block).orderBy("rank").collect()
+        assert [tuple(r) for r in found] == [(1, rank, 9 - rank, 9 * (9 - rank)) for rank in range(1, 6)]
