@@ -32,9 +32,9 @@ from tessera.sources.tables import checkpoint_root, read_table
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Characters of the pieces that a Python process remembers.
-_REMEMBERED = 4_000_000
+_REMEMBERED = 8_000_000
 # Bytes of text worked on at once.
-_TEXT_BYTES = 1_000_000
+_TEXT_BYTES = 2_000_000
 # Pieces aligned in one call of the tokenizers, which bounds the objects that they leave.
 _ALIGNED_AT_ONCE = 1_000
 # White space other than single spaces between two words.
@@ -196,10 +196,12 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
 def _aligned(aligner: Aligner, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
     codes = aligner.codes([t or "" for t in texts])
     numbers, links = aligner.tables()
+    flat = np.fromiter(chain.from_iterable(codes), np.int64)
+    of_text = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
     # A text with a piece whose tokens don't give its bytes has no tokens.
-    whole = [c if len(c) and (numbers[c, 0] >= 0).all() else [] for c in codes]
-    flat = np.array([x for c in whole for x in c], np.int64)
-    of_text = np.repeat(np.arange(len(texts)), [len(c) for c in whole])
+    whole = np.array([len(c) > 0 for c in codes], bool)
+    whole[of_text[numbers[flat, 0] < 0]] = False
+    flat, of_text = flat[whole[of_text]], of_text[whole[of_text]]
     sums = np.zeros((len(texts), 4), np.int64)
     np.add.at(sums, of_text, numbers[flat, :4])
     counts = numbers[flat, 3]
@@ -207,7 +209,7 @@ def _aligned(aligner: Aligner, ids: pa.Array, texts: list[str | None]) -> pa.Rec
     # Pairs of ids take 40 bits, which leaves enough for the texts of a batch.
     pairs, times = np.unique(np.repeat(of_text, counts) * ID_STEP**2 + links[at], return_counts=True)
     bounds = pa.array(np.searchsorted(pairs, np.arange(len(texts) + 1) * ID_STEP**2), pa.int32())
-    digests = [hashlib.sha256(";".join([aligner.groups[x] for x in c]).encode()).hexdigest() if len(c) else "" for c in whole]
+    digests = [hashlib.sha256(";".join([aligner.groups[x] for x in c]).encode()).hexdigest() if w else "" for c, w in zip(codes, whole, strict=True)]
     columns = [ids, *(pa.array(sums[:, i]) for i in range(4)), pa.array(digests, pa.string())]
     lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (pairs % ID_STEP**2, times.astype(np.int32))]
     return pa.RecordBatch.from_arrays([*columns, *lists], [name.split()[0] for name in _ALIGNED_SCHEMA.split(", ")])
