@@ -124,24 +124,51 @@ def _document_sets(documents: DataFrame, n: int, percent: int, frequent: np.ndar
     return documents.select("doc_id", "text").mapInArrow(run, _SET_SCHEMA)
 
 
+def _around_hubs(pairs: DataFrame) -> DataFrame:
+    """``(hub, block, own, doc_id)``: who is compared with ``b`` of the pairs ``(a, b)``, which is its own first member of each block.
+
+    The partners of one document are spread over blocks, so that no task gets them all.
+    """
+    crowds = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    block = F.coalesce(F.pmod(F.xxhash64("a"), "blocks"), F.lit(0)).cast("int")
+    placed = lookup_join(pairs, crowds, "b", "left").select("a", F.col("b").alias("hub"), block.alias("block"))
+    hubs = placed.select("hub", "block", F.lit(True).alias("own"), F.col("hub").alias("doc_id")).distinct()
+    return hubs.unionByName(placed.select("hub", "block", F.lit(False).alias("own"), F.col("a").alias("doc_id")))
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose sets are similar, by exact intersection."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = keep_members(documents.select("doc_id", "text"), members, "doc_id")
-    both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
-    )
+    """Those of the pairs ``(a, b)`` whose sets are similar, by exact intersection.
+
+    Texts move once for each pair: all partners of a document follow it in one
+    sorted partition, where only its own set is kept while they pass.
+    """
+    texts = lookup_join(documents.select("doc_id", "text"), _around_hubs(pairs), "doc_id", "inner")
+    rows = texts.repartition("hub", "block").sortWithinPartitions("hub", "block", F.desc("own"))
+
+    def similar(one: np.ndarray, other: np.ndarray) -> bool:
+        total = len(one) + len(other)
+        if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+            return False
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * shared >= percent * (total - shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in by_text_size(iter([whole]), "text_a"):
-                ones, others = (shingle_sets(batch.column(c), n) for c in ("text_a", "text_b"))
-                shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(ones, others, strict=True)], np.int64)
-                sizes = np.array([len(x) + len(y) for x, y in zip(ones, others, strict=True)], np.int64)
-                similar = 100 * shared >= percent * (sizes - shared)
-                yield batch.select(["a", "b"]).filter(pa.array(similar))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+        now, kept = None, []
+        for batch in by_text_size(batches, "text"):
+            sets = shingle_sets(batch.column("text"), n)
+            found = []
+            for hub, block, own, doc_id, shingles in zip(*(batch.column(c).to_pylist() for c in ("hub", "block", "own", "doc_id")), sets, strict=True):
+                if (hub, block) != now:
+                    now, kept = (hub, block), []
+                if not own:
+                    if any(similar(shingles, s) for s in kept):
+                        found.append((doc_id, hub))
+                elif not any(np.array_equal(shingles, s) for s in kept):
+                    # An id that repeats can have several.
+                    kept.append(shingles)
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return rows.select("hub", "block", "own", "doc_id", "text").mapInArrow(run, "a bigint, b bigint")
 
 
 def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool) -> tuple[np.ndarray, np.ndarray]:
