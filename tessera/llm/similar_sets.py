@@ -84,10 +84,14 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
     return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _crowded(sets: DataFrame, frequent: np.ndarray) -> np.ndarray:
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``(shingle, n)``: n-grams by which two sets or more meet, and their number."""
+    return sets.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
+def _crowded(meetings: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """N-grams outside ``frequent`` by which too many sets would meet, the commonest last."""
-    met = sets.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    rows = met.where(F.col("n") > _CROWDED).orderBy("n", "shingle").collect()
+    rows = meetings.where(F.col("n") > _CROWDED).orderBy("n", "shingle").collect()
     found = np.array([r["shingle"] for r in rows], np.int64).view(np.uint64)
     return found[~np.isin(found, frequent)]
 
@@ -213,15 +217,16 @@ def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
+def _tiles(sets: DataFrame, meetings: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Sets of different components that share one of their first n-grams, in tiles of an n-gram and a size band.
 
     Close sets share many n-grams. Of all n-grams that the same sets have, one is enough.
     """
-    met = sets.select("doc_id", "component", "n_shingles", F.explode("first").alias("shingle"))
+    met = keep_members(sets.select("doc_id", "n_shingles", F.explode("first").alias("shingle")), meetings, "shingle")
+    met = _with_component(met, found)
     members = [F.bit_xor(F.xxhash64(F.lit(salt), "doc_id")).alias(f"members_{salt}") for salt in (0, 1)]
     shared = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
-    shared = shared.groupBy("members_0", "members_1").agg(F.min("shingle").alias("shingle")).select("shingle")
+    shared = shared.groupBy("members_0", "members_1").agg(F.min("shingle").alias("shingle")).select("shingle").checkpoint()
     # Similar sets are in one size band or in neighbouring ones.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
     tiles = keep_members(met, shared, "shingle").select(
@@ -280,9 +285,9 @@ def _open_pairs(tiles: DataFrame, sets: DataFrame, percent: int, closest: bool)
     return rows.groupBy("shingle", "band", "left", "right").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def _with_component(sets: DataFrame, links: DataFrame) -> DataFrame:
-    found = components(links)
-    joined = sets.drop("component").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _with_component(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Adds each set's ``component``, its own id where ``found`` has no other."""
+    joined = lookup_join(sets, found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
@@ -307,7 +312,8 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
             .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "bitmap")])
             .checkpoint()
         )
-        crowded = _crowded(sets, frequent)
+        meetings = _meetings(sets).checkpoint()
+        crowded = _crowded(meetings, frequent)
         if not len(crowded):
             break
         frequent = np.concatenate((crowded, frequent))
@@ -318,16 +324,15 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     near = lookup_join(met, hubs, "shingle", "inner").where(like_size & (F.col("doc_id") != F.col("hub.doc_id")))
     pairs = near.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct().checkpoint()
     links = _linked(pairs, documents, n, percent).checkpoint()
-    grouped = _with_component(sets, links).checkpoint()
-    tiles = _tiles(grouped, percent).checkpoint()
     bitmaps = sets.select("doc_id", "bitmap")
+    found = components(links)
+    tiles = _tiles(sets, meetings, found, percent).checkpoint()
     # One link connects a set to a whole component, so the likeliest of each are tried before all others.
-    likely = _open_pairs(tiles, grouped, percent, closest=True).checkpoint()
+    likely = _open_pairs(tiles, _with_component(bitmaps, found), percent, closest=True).checkpoint()
     links = links.unionByName(_linked(likely, documents, n, percent)).checkpoint()
-    grouped = _with_component(bitmaps, links).checkpoint()
-    others = _open_pairs(tiles, grouped, percent, closest=False).checkpoint()
+    others = _open_pairs(tiles, _with_component(bitmaps, components(links)), percent, closest=False).checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
-    grouped = _with_component(sets.select("key", "doc_id"), links).select("key", "component")
+    grouped = _with_component(sets.select("key", "doc_id"), components(links)).select("key", "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return all_sets.join(grouped, "key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
