@@ -37,7 +37,9 @@ _FIRST_MEETINGS = 3
 # Sets of one block, and bytes of their bitmaps.
 _BLOCK_ROWS, _BLOCK_BYTES = 1_024, 32 << 20
 # Bytes of differing bits worked on at once.
-_STEP_BYTES = 32 << 20
+_STEP_BYTES = 4 << 20
+# Bytes of text hashed at once, unless a single text is longer.
+_TEXT_BYTES = 1 << 20
 
 _SET_SCHEMA = "doc_id bigint, n_shingles bigint, key binary, first array<bigint>, bitmap binary"
 
@@ -73,7 +75,7 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
     """N-grams that many documents hold, the commonest last. Only the order of comparisons depends on them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text"):
+        for batch in by_text_size(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch.column("text"), n)
             found, often = np.unique(np.concatenate(sets), return_counts=True)
             kept = often >= _OFTEN_IN_BATCH
@@ -111,7 +113,7 @@ def _document_sets(documents: DataFrame, n: int, percent: int, frequent: np.ndar
         return np.concatenate((rare, frequent[np.sort(by_hash[at[often]])][: count - len(rare)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text"):
+        for batch in by_text_size(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch.column("text"), n)
             filled = [len(s) > 0 for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +160,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, kept = None, []
-        for batch in by_text_size(batches, "text"):
+        for batch in by_text_size(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch.column("text"), n)
             found = []
             for hub, block, own, doc_id, shingles in zip(*(batch.column(c).to_pylist() for c in ("hub", "block", "own", "doc_id")), sets, strict=True):
