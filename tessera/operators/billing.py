@@ -291,3 +291,34 @@ def warehouse_costs(usage: DataFrame, prices: DataFrame) -> DataFrame:
         F.count(F.when(F.col("list_price").isNull(), 1)).alias("unpriced_rows"),
         F.countDistinct("usage_date").alias("active_days"),
     )
+
+
+def flow_unit_costs(usage: DataFrame, prices: DataFrame, output: DataFrame) -> DataFrame:
+    """Monthly list cost of each data pipeline beside the rows of ``output`` it wrote.
+
+    Cost and output are summed per pipeline and month before they meet, so
+    neither multiplies the other. A month that only one side knows stays.
+    """
+    rows = usage.select("sku_name", "usage_quantity", "usage_date", F.col("usage_metadata.dlt_pipeline_id").alias("pipeline_id"))
+    priced = with_list_price(rows.where(F.col("pipeline_id").isNotNull()), prices)
+    costs = priced.groupBy("pipeline_id", year_month("usage_date").alias("year_month")).agg(F.sum("list_cost").alias("list_cost"))
+    return costs.join(output, ["pipeline_id", "year_month"], "full").select(
+        "pipeline_id", "year_month", "list_cost", "output_rows",
+        F.coalesce("updates", F.lit(0)).alias("updates"),
+        (F.try_divide("list_cost", "output_rows") * 1_000_000).alias("cost_per_million_rows"),
+    )
+
+
+def unread_table_costs(unread: DataFrame, writers: DataFrame, usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Adds to each table the number of ``writers`` ``(table_name, job_id)`` and the list cost of their ``usage``.
+
+    A job that writes several tables counts fully for each of them.
+    """
+    rows = usage.select("sku_name", "usage_quantity", F.col("usage_metadata.job_id").alias("job_id")).where(F.col("job_id").isNotNull())
+    job_cost = with_list_price(rows, prices).groupBy("job_id").agg(F.sum("list_cost").alias("list_cost"))
+    per_table = writers.join(job_cost, "job_id", "left").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("jobs"), F.sum("list_cost").alias("list_cost")
+    )
+    return unread.join(per_table, "table_name", "left").select(
+        "table_name", "last_written", "last_read", F.coalesce("jobs", F.lit(0)).alias("jobs"), "list_cost"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tessera.functions.columns import extract_between
+from tessera.operators.joins import lookup_join
 
 TABLE_PREFIX = "census_zip_codes_"
 TABLE_SUFFIX = "_5yr"
@@ -201,3 +202,25 @@ def reconcile_counts(inputs: DataFrame, panel_df: DataFrame) -> DataFrame:
         F.coalesce("input_rows", F.lit(0)).alias("input_rows"),
         F.coalesce("panel_rows", F.lit(0)).alias("panel_rows"),
     ).withColumn("matches", F.col("input_rows") == F.col("panel_rows"))
+
+
+def access_profile(latest: DataFrame, tiers: DataFrame, broadband: DataFrame, parks: DataFrame, transit: DataFrame) -> DataFrame:
+    """Risk tier and residents of each ZIP of ``latest`` beside its internet speed, park area and transit stops.
+
+    The last three tables hold text and any number of lines for a ZIP code in
+    ``ZCTA19``. Each is brought to one row per ZIP before it is joined. A ZIP
+    without a value has NULL there. A ZIP without a tier is an error.
+    """
+    missing = F.raise_error(F.lit("the stored risk tiers lack a ZIP code of the latest survey year"))
+    out = latest.select("primary_key", "geo_id", "total_pop").join(tiers.select("primary_key", "risk_factor"), "primary_key", "left")
+    sides = [
+        (broadband, F.avg(F.col("AVG_DOWNLOAD_SPEED").try_cast("double")).alias("download_speed")),
+        (parks, F.sum(F.col("PARK_ACRES").try_cast("double")).alias("park_acres")),
+        (transit, F.sum(F.col("STOP_COUNT").try_cast("bigint")).alias("transit_stops")),
+    ]
+    for lines, value in sides:
+        out = lookup_join(out, lines.groupBy(F.col("ZCTA19").alias("geo_id")).agg(value), "geo_id")
+    return out.select(
+        "geo_id", "total_pop", F.coalesce("risk_factor", missing).alias("risk_factor"), "download_speed", "park_acres", "transit_stops",
+        (F.try_divide("transit_stops", "total_pop") * 1000).alias("stops_per_1000"),
+    )

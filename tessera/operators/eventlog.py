@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import year_month
+
 # Typed view of the members of ``details`` that the progress queries read.
 PROGRESS_SCHEMA = (
     "ARRAY<STRUCT<flow_progress: STRUCT<"
@@ -106,3 +108,12 @@ def flow_progress_metrics(log: DataFrame) -> DataFrame:
         F.col("fp.metrics.num_output_rows").alias("num_output_rows"),
         F.col("fp.data_quality.dropped_records").alias("dropped_records"),
     )
+
+
+def monthly_output(log: DataFrame) -> DataFrame:
+    """``(pipeline_id, year_month, output_rows, updates)``: rows that pipelines reported as written, by UTC month."""
+    reports = flow_progress_metrics(log).where(F.col("pipeline_id").isNotNull() & F.col("num_output_rows").isNotNull())
+    month = year_month(F.to_utc_timestamp("timestamp", F.current_timezone()))
+    return reports.groupBy("pipeline_id", month.alias("year_month")).agg(
+        F.sum("num_output_rows").alias("output_rows"), F.countDistinct("update_id").alias("updates")
+    )

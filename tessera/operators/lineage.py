@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,3 +113,32 @@ def impact(
         reached = reached.unionByName(frontier)
     graph.unpersist()
     return reached.select("table_name", F.col("depth").cast("int").alias("depth"))
+
+
+def _written_and_read(links: DataFrame) -> DataFrame:
+    """``(table_name, written, event_time, event_date)``: each write and read of a table. A table that a record copies to itself is only written."""
+    source, target = F.col("source_table_full_name"), F.col("target_table_full_name")
+    uses = F.array(
+        F.struct(target.alias("table_name"), F.lit(True).alias("written")),
+        F.struct(F.when(~source.eqNullSafe(target), source).alias("table_name"), F.lit(False).alias("written")),
+    )
+    return links.select(F.explode(uses).alias("use"), "event_time", "event_date").select("use.*", "event_time", "event_date").where("table_name IS NOT NULL")
+
+
+def unread_tables(links: DataFrame, since: dt.date) -> DataFrame:
+    """``(table_name, last_written, last_read)`` of tables written but not read from ``since`` on; the times are those of the whole log."""
+    recent = F.col("event_date") >= F.lit(since)
+    uses = _written_and_read(links).groupBy("table_name").agg(
+        F.max(F.when(F.col("written"), F.col("event_time"))).alias("last_written"),
+        F.max(F.when(~F.col("written"), F.col("event_time"))).alias("last_read"),
+        F.count_if(recent & F.col("written")).alias("writes"),
+        F.count_if(recent & ~F.col("written")).alias("reads"),
+    )
+    return uses.where("writes > 0 AND reads = 0").drop("writes", "reads")
+
+
+def writing_jobs(links: DataFrame, since: dt.date) -> DataFrame:
+    """Distinct ``(table_name, job_id)`` of jobs that wrote a table from ``since`` on."""
+    writes = links.where((F.col("event_date") >= F.lit(since)) & (F.col("entity_type") == "JOB"))
+    pairs = writes.select(F.col("target_table_full_name").alias("table_name"), F.col("entity_id").alias("job_id"))
+    return pairs.dropna().distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import billing as ops
-from tessera.operators import forecast
+from tessera.operators import eventlog, forecast, lineage
 from tessera.sources.tables import append_table, checkpoint_root, define_view, overwrite_table, publish_view, read_table
 
 CURATED_USAGE_TABLE = "tessera_silver.usage_curated"
@@ -159,6 +159,21 @@ def warehouse_costs(spark: SparkSession, folder: str) -> DataFrame:
     return ops.warehouse_costs(_usage(spark, folder), _prices(spark, folder))
 
 
+def flow_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly list cost of each data pipeline beside the rows it produced."""
+    output = eventlog.monthly_output(read_table(spark, folder, "pipeline_events"))
+    return ops.flow_unit_costs(_usage(spark, folder), _prices(spark, folder), output)
+
+
+def unread_table_costs(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Tables written but not read in the last ``days`` days of the lineage log, with the list cost of the jobs that write them."""
+    links = read_table(spark, folder, "lineage_links")
+    last = links.agg(F.max("event_date")).first()[0] or dt.date.today()
+    since = last - dt.timedelta(days=days - 1)
+    usage = _usage(spark, folder).where(F.col("usage_date").between(F.lit(since), F.lit(last)))
+    return ops.unread_table_costs(lineage.unread_tables(links, since), lineage.writing_jobs(links, since), usage, _prices(spark, folder))
+
+
 def forecast_short_series(spark: SparkSession, folder: str) -> DataFrame:
     """History-only rows of series too short to model."""
     return forecast.short_series(forecast_input(spark, folder))
@@ -325,3 +340,46 @@ FROM ({_PRICED_SQL})
 WHERE usage_metadata.warehouse_id IS NOT NULL
 GROUP BY ALL
 """
+
+FLOW_UNIT_COSTS_SQL = f"""
+WITH costs AS (
+  SELECT usage_metadata.dlt_pipeline_id AS pipeline_id, strftime(usage_date, '%Y-%m') AS year_month, sum(list_cost) AS list_cost
+  FROM ({_PRICED_SQL}) WHERE usage_metadata.dlt_pipeline_id IS NOT NULL GROUP BY 1, 2
+),
+reports AS (
+  SELECT origin.pipeline_id AS pipeline_id, strftime("timestamp", '%Y-%m') AS year_month, origin.update_id AS update_id,
+         CAST(json_extract(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS n
+  FROM (SELECT * FROM pipeline_events WHERE json_valid(details)) WHERE origin.pipeline_id IS NOT NULL
+),
+written AS (
+  SELECT pipeline_id, year_month, CAST(sum(n) AS BIGINT) AS output_rows, count(DISTINCT update_id) AS updates
+  FROM reports WHERE n IS NOT NULL GROUP BY 1, 2
+)
+SELECT pipeline_id, year_month, list_cost, output_rows, coalesce(updates, 0) AS updates,
+       list_cost / nullif(output_rows, 0) * 1000000 AS cost_per_million_rows
+FROM costs FULL JOIN written USING (pipeline_id, year_month)
+"""
+
+UNREAD_TABLE_COSTS_SQL = f"""
+WITH span AS (SELECT max(event_date) AS last, max(event_date) - 89 AS since FROM lineage_links),
+writes AS (SELECT target_table_full_name AS table_name, * FROM lineage_links WHERE target_table_full_name IS NOT NULL),
+reads AS (
+  SELECT source_table_full_name AS table_name, * FROM lineage_links
+  WHERE source_table_full_name IS NOT NULL AND source_table_full_name IS DISTINCT FROM target_table_full_name
+),
+unread AS (
+  SELECT table_name FROM writes, span WHERE event_date >= since
+  EXCEPT SELECT table_name FROM reads, span WHERE event_date >= since
+),
+writers AS (
+  SELECT DISTINCT table_name, entity_id AS job_id FROM writes, span
+  WHERE event_date >= since AND entity_type = 'JOB' AND entity_id IS NOT NULL
+)
+SELECT table_name,
+       (SELECT max(event_time) FROM writes w WHERE w.table_name = t.table_name) AS last_written,
+       (SELECT max(event_time) FROM reads r WHERE r.table_name = t.table_name) AS last_read,
+       (SELECT count(*) FROM writers j WHERE j.table_name = t.table_name) AS jobs,
+       (SELECT sum(p.list_cost) FROM writers j JOIN ({_PRICED_SQL}) p ON p.usage_metadata.job_id = j.job_id, span
+        WHERE j.table_name = t.table_name AND p.usage_date BETWEEN since AND last) AS list_cost
+FROM unread t
+"""

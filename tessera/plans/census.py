@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import census as ops
 from tessera.operators import risk, wellbeing
-from tessera.sources.landing import ingest_directory
+from tessera.sources.files import list_files
+from tessera.sources.landing import ingest_directory, read_raw_file
 from tessera.sources.tables import append_table, output_root, overwrite_table, read_table, scan_table_family
 
 PANEL_TABLE = "tessera_silver.census_panel"
@@ -26,6 +27,9 @@ ELBOW_TABLE = "tessera_gold.risk_elbow_curve"
 INGEST_REPORT_TABLE = "tessera_silver.census_ingest_report"
 SWEEP_TABLE = "tessera_gold.wellbeing_regression_runs"
 
+# Raw files of internet speeds, parks and transit stops by ZIP code.
+ACCESS_FILES = ("Broadband ZCTA 2019.csv", "parks_by_zcta.csv", "Transit Stops (2020)&#.csv")
+
 
 def _survey(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zip_survey")
@@ -161,6 +165,24 @@ def census_risk_tiers(spark: SparkSession, folder: str, record_elbow: bool = Tru
     return stored
 
 
+def zip_access_profile(spark: SparkSession, folder: str, landing: str, tiers: str = TIER_TABLE) -> DataFrame:
+    """Stored risk tier and residents of each ZIP in the latest survey year beside its internet speed, park area and transit stops.
+
+    The last three come from raw files anywhere in the ``landing`` folder, told
+    by their names. ``tiers`` names the table that ``census_risk_tiers`` stored.
+    """
+
+    def lines(name: str) -> DataFrame:
+        found = [path for path in list_files(landing) if path.rsplit("/", 1)[-1] == name]
+        if len(found) != 1:
+            raise ValueError(f"{landing} has {len(found)} files named {name}")
+        return read_raw_file(spark, landing.rstrip("/") + found[0], "csv")
+
+    rows = panel(spark, folder)
+    latest = ops.dedup_panel(rows.where(F.col("year") == rows.agg(F.max("year")).first()[0]))
+    return ops.access_profile(latest, spark.table(tiers), *map(lines, ACCESS_FILES))
+
+
 def _tiers(spark: SparkSession, folder: str, table: str | None) -> DataFrame:
     """Risk tiers as ``census_risk_tiers`` stored them in ``table``, or fitted from the folder when no table is named."""
     if table is not None:

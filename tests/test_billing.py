@@ -1,6 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import billing as ops
+from tessera.operators import lineage
 from tessera.plans import billing as plan
 from tests.oracle import assert_same
 
@@ -17,6 +21,8 @@ CASES = [
     ("tag_cost_allocation", plan.tag_cost_allocation, plan.TAG_COST_ALLOCATION_SQL),
     ("late_usage_days", plan.late_usage_days, plan.LATE_USAGE_DAYS_SQL),
     ("warehouse_costs", plan.warehouse_costs, plan.WAREHOUSE_COSTS_SQL),
+    ("flow_unit_costs", plan.flow_unit_costs, plan.FLOW_UNIT_COSTS_SQL),
+    ("unread_table_costs", plan.unread_table_costs, plan.UNREAD_TABLE_COSTS_SQL),
 ]
 
 
@@ -147,3 +153,19 @@ def test_published_forecast_outlives_its_session(spark, small):
         assert len(detail[key]) == row.history_days + row.future_days
         assert abs(row.past_cost - sum(y for d, y in days.items() if d > last - dt.timedelta(days=93))) < 1e-6 * (1 + row.past_cost)
         assert (row.expected_cost is None) == (row.future_days == 0) and (row.expected_cost or 0) >= 0
+
+
+def test_repeated_links_and_reports_do_not_multiply_cost(spark):
+    usage = spark.createDataFrame([("a", 2.0, "j1", "p1"), ("a", 3.0, "j2", "p1"), ("unknown", 9.0, "j1", "p2")], "sku_name string, usage_quantity double, job string, flow string")
+    usage = usage.selectExpr("*", "date'2024-03-05' AS usage_date", "named_struct('job_id', job, 'dlt_pipeline_id', flow) AS usage_metadata")
+    prices = spark.createDataFrame([("a", 10.0)], "sku string, list_price double")
+    day = dt.date(2024, 3, 5)
+    columns = "source_table_full_name string, target_table_full_name string, entity_type string, entity_id string, event_date date"
+    links = [("raw", "unread", "JOB", "j1", day)] * 3 + [("raw", "unread", "JOB", "j2", day), ("self", "self", "JOB", None, day), ("unread", "old", "JOB", "j1", dt.date(2023, 1, 1)), ("used", "used", "JOB", "j1", day), ("used", None, None, None, day)]
+    log = spark.createDataFrame(links, columns).withColumn("event_time", F.col("event_date").cast("timestamp"))
+    found = ops.unread_table_costs(lineage.unread_tables(log, day), lineage.writing_jobs(log, day), usage, prices).collect()
+    assert {r["table_name"]: (r["jobs"], r["list_cost"], r["last_read"] and r["last_read"].year) for r in found} == {"unread": (2, 50.0, 2023), "self": (0, None, None)}
+
+    output = spark.createDataFrame([("p1", "2024-03", 1000, 2), ("p1", "2024-04", 0, 1)], "pipeline_id string, year_month string, output_rows long, updates long")
+    found = ops.flow_unit_costs(usage, prices, output).collect()
+    assert {tuple(r) for r in found} == {("p1", "2024-03", 50.0, 1000, 2, 50_000.0), ("p1", "2024-04", None, 0, 1, None), ("p2", "2024-03", None, None, 0, None)}
