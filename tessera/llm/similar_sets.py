@@ -87,8 +87,10 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """``(shingle, n)``: n-grams by which two sets or more meet, and their number."""
-    return sets.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    """``(shingle, n, members_0, members_1)``: n-grams by which two sets or more meet, their number and a digest of their ids."""
+    members = [F.bit_xor(F.xxhash64(F.lit(salt), "doc_id")).alias(f"members_{salt}") for salt in (0, 1)]
+    met = sets.select("doc_id", F.explode("first").alias("shingle"))
+    return met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), *members).where("n > 1")
 
 
 def _crowded(meetings: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -219,16 +221,13 @@ def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def _tiles(sets: DataFrame, meetings: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Sets of different components that share one of their first n-grams, in tiles of an n-gram and a size band.
+def _tiles(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Sets that share one of their first n-grams, in tiles of an n-gram and a size band.
 
     Close sets share many n-grams. Of all n-grams that the same sets have, one is enough.
     """
-    met = keep_members(sets.select("doc_id", "n_shingles", F.explode("first").alias("shingle")), meetings, "shingle")
-    met = _with_component(met, found)
-    members = [F.bit_xor(F.xxhash64(F.lit(salt), "doc_id")).alias(f"members_{salt}") for salt in (0, 1)]
-    shared = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
-    shared = shared.groupBy("members_0", "members_1").agg(F.min("shingle").alias("shingle")).select("shingle").checkpoint()
+    met = sets.select("doc_id", "n_shingles", F.explode("first").alias("shingle"))
+    shared = meetings.groupBy("members_0", "members_1").agg(F.min("shingle").alias("shingle")).select("shingle").checkpoint()
     # Similar sets are in one size band or in neighbouring ones.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
     tiles = keep_members(met, shared, "shingle").select(
@@ -327,10 +326,9 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     pairs = near.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct().checkpoint()
     links = _linked(pairs, documents, n, percent).checkpoint()
     bitmaps = sets.select("doc_id", "bitmap")
-    found = components(links)
-    tiles = _tiles(sets, meetings, found, percent).checkpoint()
+    tiles = _tiles(sets, meetings, percent).checkpoint()
     # One link connects a set to a whole component, so the likeliest of each are tried before all others.
-    likely = _open_pairs(tiles, _with_component(bitmaps, found), percent, closest=True).checkpoint()
+    likely = _open_pairs(tiles, _with_component(bitmaps, components(links)), percent, closest=True).checkpoint()
     links = links.unionByName(_linked(likely, documents, n, percent)).checkpoint()
     others = _open_pairs(tiles, _with_component(bitmaps, components(links)), percent, closest=False).checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
