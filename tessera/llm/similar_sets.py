@@ -34,6 +34,8 @@ _MOST_FREQUENT = 100_000
 _CROWDED = 4_096
 # First n-grams by which close copies meet before all others are compared.
 _FIRST_MEETINGS = 3
+# Partners that a set is tried with at once; with more, its likeliest comes first.
+_FEW = 8
 # Sets of one block, and bytes of their bitmaps.
 _BLOCK_ROWS, _BLOCK_BYTES = 1_024, 32 << 20
 # Bytes of differing bits worked on at once.
@@ -179,16 +181,17 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
     return rows.select("hub", "block", "own", "doc_id", "text").mapInArrow(run, "a bigint, b bigint")
 
 
-def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int, closest: bool) -> tuple[np.ndarray, np.ndarray, bool]:
     """Pairs of one or two blocks that may be similar and aren't connected yet, at least one of each in the tile's own size band.
 
     Two blocks are compared with each other, a single one with itself. ``closest``
-    gives each set only the partner whose bitmap differs least.
+    gives a set with many partners only the one whose bitmap differs least. The
+    last result tells whether that left any out.
     """
     sizes, parts, own, ids = group["n"], group["component"], group["own"], group["doc_id"]
     names, which, counts = np.unique(parts, return_inverse=True, return_counts=True)
     if len(names) < 2:
-        return ids[:0], ids[:0]
+        return ids[:0], ids[:0], False
     if group["left"][0] == group["right"][0]:
         # The largest component's members are compared with all others, never among themselves.
         rows, others = np.flatnonzero(which != counts.argmax()), np.arange(len(ids))
@@ -200,7 +203,7 @@ def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int
     at_once = max(1, _STEP_BYTES // (8 * (words + 8)))
     across = max(1, min(len(others), math.isqrt(8 * at_once)))
     down = max(1, at_once // across)
-    found_a, found_b = [ids[:0]], [ids[:0]]
+    found_a, found_b, left_out = [ids[:0]], [ids[:0]], False
     for at in range(0, len(rows), down):
         some = rows[at : at + down]
         for start in range(0, len(others), across):
@@ -211,14 +214,15 @@ def _tile_pairs(group: dict[str, np.ndarray], bitmaps: list[bytes], percent: int
             may = 100 * (total - apart) >= percent * (total + apart)
             may &= 100 * np.minimum(sizes[some][:, None], sizes[rest][None, :]) >= percent * np.maximum(sizes[some][:, None], sizes[rest][None, :])
             may &= (parts[some][:, None] != parts[rest][None, :]) & (own[some][:, None] | own[rest][None, :])
-            if closest:
-                i = np.flatnonzero(may.any(axis=1))
-                j = np.where(may[i], apart[i], np.iinfo(np.int64).max).argmin(axis=1) if len(i) else i
-            else:
-                i, j = np.nonzero(may)
+            if closest and len(many := np.flatnonzero(may.sum(axis=1) > _FEW)):
+                nearest = np.where(may[many], apart[many], np.iinfo(np.int64).max).argmin(axis=1)
+                may[many] = False
+                may[many, nearest] = True
+                left_out = True
+            i, j = np.nonzero(may)
             found_a.append(ids[some[i]])
             found_b.append(ids[rest[j]])
-    return np.concatenate(found_a), np.concatenate(found_b)
+    return np.concatenate(found_a), np.concatenate(found_b), left_out
 
 
 def _tiles(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
@@ -275,15 +279,19 @@ def _blocks(tiles: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _open_pairs(tiles: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs of sets in different components that meet in a tile and whose bitmaps allow similarity."""
+    """Pairs of sets in different components that meet in a tile and whose bitmaps allow similarity.
+
+    ``shingle`` and ``band`` name the tile if it left out other pairs, else they are NULL.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         group = {c: table[c].to_numpy() for c in ("doc_id", "component", "n", "own", "block", "left", "right")}
-        a, b = _tile_pairs(group, table["bitmap"].to_pylist(), percent, closest)
-        return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
+        a, b, left_out = _tile_pairs(group, table["bitmap"].to_pylist(), percent, closest)
+        tile = [pa.array([table[c][0].as_py() if left_out else None] * len(a), kind) for c, kind in (("shingle", pa.int64()), ("band", pa.int32()))]
+        return pa.table([pa.array(np.maximum(a, b), pa.int64()), pa.array(np.minimum(a, b), pa.int64()), *tile], ["a", "b", "shingle", "band"])
 
     rows = _blocks(tiles, sets).join(sets.select("doc_id", "bitmap"), "doc_id")
-    return rows.groupBy("shingle", "band", "left", "right").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.groupBy("shingle", "band", "left", "right").applyInArrow(compare, "a bigint, b bigint, shingle bigint, band int").distinct()
 
 
 def _with_component(sets: DataFrame, found: DataFrame) -> DataFrame:
@@ -327,10 +335,11 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
     links = _linked(pairs, documents, n, percent).checkpoint()
     bitmaps = sets.select("doc_id", "bitmap")
     tiles = _tiles(sets, meetings, percent).checkpoint()
-    # One link connects a set to a whole component, so the likeliest of each are tried before all others.
+    # One link connects a set to a whole component, so of many partners the likeliest is tried before all others.
     likely = _open_pairs(tiles, _with_component(bitmaps, components(links)), percent, closest=True).checkpoint()
-    links = links.unionByName(_linked(likely, documents, n, percent)).checkpoint()
-    others = _open_pairs(tiles, _with_component(bitmaps, components(links)), percent, closest=False).checkpoint()
+    links = links.unionByName(_linked(likely.select("a", "b").distinct(), documents, n, percent)).checkpoint()
+    unfinished = keep_members(tiles, likely.select("shingle", "band").dropna(), ["shingle", "band"])
+    others = _open_pairs(unfinished, _with_component(bitmaps, components(links)), percent, closest=False).select("a", "b").distinct().checkpoint()
     links = links.unionByName(_linked(others, documents, n, percent))
     grouped = _with_component(sets.select("key", "doc_id"), components(links)).select("key", "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -46,6 +46,7 @@ def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_sets, "_BLOCK_ROWS", 8)
     monkeypatch.setattr(similar_sets, "_CROWDED", 20)
     monkeypatch.setattr(similar_sets, "_MOST_FREQUENT", 5)
+    monkeypatch.setattr(similar_sets, "_FEW", 1)
     rnd = random.Random(6)
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base[: i % 50], f"new{i}", *base[i % 50 + 1 :]])) for i in range(60)]
