@@ -17,6 +17,9 @@ CATALOG_SERVICE = "unityCatalog"
 ACCOUNT_LEVEL = "ACCOUNT_LEVEL"
 WORKSPACE_LEVEL = "WORKSPACE_LEVEL"
 
+# What a permission change of a table lists for each principal.
+CHANGES_SCHEMA = "array<struct<principal: string, add: array<string>, remove: array<string>>>"
+
 # Columns of the audit log in table order.
 AUDIT_COLUMNS = (
     "event_id", "version", "event_time", "event_date", "workspace_id", "account_id",
@@ -271,3 +274,43 @@ def failed_requests(audit: DataFrame) -> DataFrame:
         "server_errors", (F.col("failed_requests") / F.col("requests")).alias("failure_rate"),
         "failing_identities",
     )
+
+
+def table_grants(audit: DataFrame, service: str = CATALOG_SERVICE) -> DataFrame:
+    """Privileges on tables that principals hold after all recorded changes, who granted them, and when they last read the table.
+
+    A privilege is held if it was added after it was last removed and after its
+    table was last deleted; within one event, removal wins. Only the latest
+    event of each kind counts, so the log needs no replay in order and repeated
+    deliveries change nothing.
+    """
+    table = F.col("request_params")["full_name_arg"]
+    events = audit.where(
+        (F.col("service_name") == service)
+        & F.col("action_name").isin("updatePermissions", "deleteTable", "getTable")
+        & (F.col("response.status_code") == 200)
+        & table.isNotNull()
+    ).select("action_name", table.alias("table_name"), F.struct("event_time", "event_id").alias("at"), F.col("user_identity.email").alias("email"), "request_params")
+    # As the only element of a list, so that text after the document makes it malformed.
+    listed = F.from_json(F.concat(F.lit("["), F.col("request_params")["changes"], F.lit("]")), f"array<{CHANGES_SCHEMA}>")
+    changes = events.where(F.col("action_name") == "updatePermissions").select(
+        "table_name", "at", "email", F.explode(F.try_element_at(listed, F.lit(1))).alias("change")
+    )
+    named = lambda kind, added: F.transform(
+        F.coalesce(f"change.{kind}", F.array().cast("array<string>")), lambda p: F.struct(p.alias("privilege"), F.lit(added).alias("added"))
+    )
+    steps = changes.select(
+        "table_name", "at", "email", "change.principal", F.explode(F.concat(named("add", True), named("remove", False))).alias("step")
+    ).select("*", "step.*")
+    held = (
+        steps.dropna(subset=["principal", "privilege"])
+        .groupBy("table_name", "principal", "privilege")
+        .agg(F.max(F.when(F.col("added"), F.struct("at", "email"))).alias("grant"), F.max(F.when(~F.col("added"), F.col("at"))).alias("removed"))
+        .where(F.col("grant").isNotNull() & (F.col("removed").isNull() | (F.col("grant.at") > F.col("removed"))))
+    )
+    deleted = events.where(F.col("action_name") == "deleteTable").groupBy("table_name").agg(F.max("at").alias("deleted"))
+    reads = events.where(F.col("action_name") == "getTable").groupBy("table_name", F.col("email").alias("principal")).agg(F.max("at.event_time").alias("last_read"))
+    left = held.join(deleted, "table_name", "left").where(F.col("deleted").isNull() | (F.col("grant.at") > F.col("deleted")))
+    return left.join(reads, ["table_name", "principal"], "left").select(
+        "table_name", "principal", "privilege", F.col("grant.at.event_time").alias("granted_at"), F.col("grant.email").alias("granted_by"), "last_read"
+    )

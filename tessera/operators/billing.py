@@ -10,7 +10,7 @@ aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import sku_family, year_month
@@ -89,28 +89,30 @@ def inference_costs(usage: DataFrame, prices: DataFrame, tag: str = "Team") -> D
     )
 
 
-def job_flags(audit: DataFrame) -> DataFrame:
-    """One row per (workspace, job) seen in a successful job creation or deletion,
-    with ``job_created_flag`` and ``job_deleted_flag``.
+def _job_events(audit: DataFrame) -> DataFrame:
+    """Successful job creations and deletions with the ``job_id`` that they name.
 
     The created job's id is the ``job_id`` field of the response JSON (NULL
     when the JSON is malformed); a deleted job's id is a request parameter.
-    Both flags come from one aggregation, so repeated events never multiply
-    usage and the audit log is read once.
     """
-    jobs = audit.where(
+    events = audit.where(
         (F.col("service_name") == "jobs")
         & F.col("action_name").isin("create", "delete")
         & (F.col("response.status_code") == 200)
-    ).select(
-        "workspace_id",
-        "action_name",
-        F.when(
-            F.col("action_name") == "create",
-            F.get_json_object(F.concat(F.lit("["), "response.result", F.lit("]")), "$[0].job_id"),
-        ).otherwise(F.col("request_params")["job_id"]).alias("job_id"),
-    ).where(F.col("job_id").isNotNull())
-    return jobs.groupBy("workspace_id", "job_id").agg(
+    )
+    created = F.get_json_object(F.concat(F.lit("["), "response.result", F.lit("]")), "$[0].job_id")
+    job_id = F.when(F.col("action_name") == "create", created).otherwise(F.col("request_params")["job_id"])
+    return events.withColumn("job_id", job_id).where(F.col("job_id").isNotNull())
+
+
+def job_flags(audit: DataFrame) -> DataFrame:
+    """One row per (workspace, job) seen in a successful job creation or deletion,
+    with ``job_created_flag`` and ``job_deleted_flag``.
+
+    Both flags come from one aggregation, so repeated events never multiply
+    usage and the audit log is read once.
+    """
+    return _job_events(audit).groupBy("workspace_id", "job_id").agg(
         F.max(F.col("action_name") == "create").alias("job_created_flag"),
         F.max(F.col("action_name") == "delete").alias("job_deleted_flag"),
     )
@@ -322,3 +324,65 @@ def unread_table_costs(unread: DataFrame, writers: DataFrame, usage: DataFrame,
     return unread.join(per_table, "table_name", "left").select(
         "table_name", "last_written", "last_read", F.coalesce("jobs", F.lit(0)).alias("jobs"), "list_cost"
     )
+
+
+def interactive_job_savings(usage: DataFrame, prices: DataFrame, audit: DataFrame) -> DataFrame:
+    """What each job on all-purpose compute would save on job compute, with its creator.
+
+    The same usage is priced by its own SKU and by the job SKU of that name;
+    usage for which either has no price is only counted, in ``other_rows``.
+    Usage is summed per job and SKU before prices and audit events join it.
+    Creator and name are those of the job's latest creation.
+    """
+    rows = usage.where(F.col("usage_metadata.job_id").isNotNull() & F.col("sku_name").contains("ALL_PURPOSE"))
+    summed = rows.groupBy("workspace_id", F.col("usage_metadata.job_id").alias("job_id"), "sku_name").agg(
+        F.sum("usage_quantity").cast("double").alias("quantity"), F.count(F.lit(1)).alias("rows"), F.max("usage_date").alias("last_used")
+    )
+    priced = lookup_join(summed, _prices(prices), F.col("sku_name") == F.col("_price_sku")).drop("_price_sku")
+    on_jobs = _prices(prices).withColumnRenamed("list_price", "job_price")
+    both = lookup_join(priced, on_jobs, F.replace("sku_name", F.lit("ALL_PURPOSE"), F.lit("JOBS")) == F.col("_price_sku"))
+    comparable = F.col("list_price").isNotNull() & F.col("job_price").isNotNull()
+    costs = both.groupBy("workspace_id", "job_id").agg(
+        F.max("last_used").alias("last_used"),
+        F.sum(F.when(comparable, F.col("quantity") * F.col("list_price"))).alias("list_cost"),
+        F.sum(F.when(comparable, F.col("quantity") * F.col("job_price"))).alias("job_compute_cost"),
+        F.sum(F.when(comparable, 0).otherwise(F.col("rows"))).alias("other_rows"),
+    )
+    created = F.when(F.col("action_name") == "create", F.struct("event_time", "event_id"))
+    by = F.struct(F.col("user_identity.email").alias("creator"), F.col("request_params")["name"].alias("job_name"))
+    jobs = _job_events(audit).groupBy("workspace_id", "job_id").agg(
+        F.max_by(by, created).alias("by"), F.max(F.col("action_name") == "delete").alias("deleted")
+    )
+    return costs.join(jobs, ["workspace_id", "job_id"], "left").select(
+        "workspace_id", "job_id", "by.creator", "by.job_name", F.coalesce("deleted", F.lit(False)).alias("job_deleted_flag"), "last_used",
+        "list_cost", "job_compute_cost", (F.col("list_cost") - F.col("job_compute_cost")).alias("saving"), "other_rows",
+    )
+
+
+def team_chargeback(usage: DataFrame, prices: DataFrame, tag_keys: tuple[str, ...] = ("Team", "team")) -> DataFrame:
+    """Monthly bill per team: its tagged cost and its share of the untagged cost of the workspaces that it uses.
+
+    The first of ``tag_keys`` with a value names the team; case and outer
+    spaces don't count. Untagged cost is shared in proportion to tagged cost.
+    Where a workspace has none in a month, the cost stays with team NULL, so
+    each month adds up to all priced usage.
+    """
+    tags = [F.trim(F.lower(F.col("custom_tags")[key])) for key in tag_keys]
+    team = F.coalesce(*[F.when(tag != "", tag) for tag in tags])
+    priced = with_list_price(usage, prices).where(F.col("list_cost").isNotNull())
+    place = ["year_month", "workspace_id"]
+    costs = priced.groupBy(year_month("usage_date").alias("year_month"), "workspace_id", team.alias("team")).agg(F.sum("list_cost").alias("cost"))
+    # By now a workspace has one row for each of its teams and months.
+    of_place = Window.partitionBy(*place)
+    tagged = F.sum(F.when(F.col("team").isNotNull(), F.col("cost"))).over(of_place)
+    untagged = F.sum(F.when(F.col("team").isNull(), F.col("cost"))).over(of_place)
+    known = costs.select("*", F.coalesce(tagged, F.lit(0.0)).alias("tagged"), F.coalesce(untagged, F.lit(0.0)).alias("untagged"))
+    shared = (
+        F.when(F.col("team").isNull(), F.col("cost"))
+        .when(F.col("tagged") > 0, F.col("untagged") * F.col("cost") / F.col("tagged"))
+        .otherwise(0.0)
+    )
+    billed = known.where(F.col("team").isNotNull() | (F.col("tagged") <= 0)).groupBy("year_month", "team").agg(
+        F.sum(F.when(F.col("team").isNotNull(), F.col("cost")).otherwise(0.0)).alias("tagged_cost"), F.sum(shared).alias("shared_cost")
+    )
+    return billed.withColumn("total_cost", F.col("tagged_cost") + F.col("shared_cost"))

@@ -60,7 +60,7 @@ def flow_definitions(log: DataFrame) -> DataFrame:
 def _rules(log: DataFrame) -> DataFrame:
     prog = _progress(log).where(F.col("fp.data_quality.expectations").isNotNull())
     return prog.select(
-        "id", "origin", F.explode("fp.data_quality.expectations").alias("rule")
+        "id", "timestamp", "origin", F.explode("fp.data_quality.expectations").alias("rule")
     )
 
 
@@ -117,3 +117,27 @@ def monthly_output(log: DataFrame) -> DataFrame:
     return reports.groupBy("pipeline_id", month.alias("year_month")).agg(
         F.sum("num_output_rows").alias("output_rows"), F.countDistinct("update_id").alias("updates")
     )
+
+
+def quality_rule_alerts(log: DataFrame) -> DataFrame:
+    """Data-quality rules that failed more often in their latest run than in all earlier runs together.
+
+    A run is one pipeline update. Runs are summed first; a rule's latest run is
+    then taken off its totals, so no run is ordered or compared with another.
+    """
+    rules = _rules(log).where(F.col("origin.pipeline_id").isNotNull() & F.col("origin.update_id").isNotNull())
+    rule = ["pipeline_id", "dataset", "name"]
+    runs = rules.groupBy("origin.pipeline_id", "rule.dataset", "rule.name", "origin.update_id").agg(
+        F.max("timestamp").alias("run_time"),
+        F.sum(F.coalesce("rule.failed_records", F.lit(0))).alias("failed"),
+        F.sum(F.coalesce("rule.passed_records", F.lit(0)) + F.coalesce("rule.failed_records", F.lit(0))).alias("checked"),
+    )
+    both = runs.groupBy(*rule).agg(
+        F.max(F.struct("run_time", "update_id", "failed", "checked")).alias("latest"), F.sum("failed").alias("failed"), F.sum("checked").alias("checked")
+    )
+    rates = both.select(
+        *rule, "latest.update_id", "latest.run_time", F.col("latest.failed").alias("failed_records"),
+        F.try_divide("latest.failed", "latest.checked").alias("failure_rate"),
+        F.try_divide(F.col("failed") - F.col("latest.failed"), F.col("checked") - F.col("latest.checked")).alias("usual_rate"),
+    )
+    return rates.where(F.col("failure_rate") > F.col("usual_rate"))

@@ -78,41 +78,44 @@ def busiest_source(links: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def impact(
-    links: DataFrame,
-    start: str,
-    direction: str = "downstream",
-    max_depth: int | None = None,
-) -> DataFrame:
-    """Every table reachable from ``start`` with its fewest steps.
+def _spread(graph: DataFrame, reached: DataFrame, depth: int, max_depth: int | None = None) -> DataFrame:
+    """All ``(node, depth)`` that the edges ``(src, dst)`` lead to from those ``reached``, which are at ``depth``.
 
     Breadth-first search as a loop of joins: each round joins the newest
-    tables to the edges, removes tables already reached (a left anti join),
+    nodes to the edges, removes nodes already reached (a left anti join),
     and stops when a round adds nothing or ``max_depth`` is reached, so
-    cycles end. Each round checkpoints only the tables that it adds, which
-    are the next frontier. The start itself appears only if a cycle leads
-    back to it.
+    cycles end. Each round checkpoints only the nodes that it adds, which
+    are the next frontier.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    graph = table_graph(links, direction).persist()
-    first = graph.where(F.col("src") == start).select(F.col("dst").alias("table_name")).distinct()
-    reached = first.withColumn("depth", F.lit(1)).checkpoint()
-    depth = 1
     frontier = reached
     while (max_depth is None or depth < max_depth) and not frontier.isEmpty():
         depth += 1
         frontier = (
-            frontier.join(graph, frontier.table_name == graph.src)
-            .select(F.col("dst").alias("table_name"))
+            frontier.join(graph, frontier.node == graph.src)
+            .select(F.col("dst").alias("node"))
             .distinct()
-            .join(reached.select("table_name"), "table_name", "left_anti")
+            .join(reached.select("node"), "node", "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         reached = reached.unionByName(frontier)
+    return reached
+
+
+def impact(
+    links: DataFrame,
+    start: str,
+    direction: str = "downstream",
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Every table reachable from ``start`` with its fewest steps; the start itself only if a cycle leads back to it."""
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    graph = table_graph(links, direction).persist()
+    first = graph.where(F.col("src") == start).select(F.col("dst").alias("node")).distinct()
+    reached = _spread(graph, first.withColumn("depth", F.lit(1)).checkpoint(), 1, max_depth)
     graph.unpersist()
-    return reached.select("table_name", F.col("depth").cast("int").alias("depth"))
+    return reached.select(F.col("node").alias("table_name"), "depth")
 
 
 def _written_and_read(links: DataFrame) -> DataFrame:
@@ -142,3 +145,28 @@ def writing_jobs(links: DataFrame, since: dt.date) -> DataFrame:
     writes = links.where((F.col("event_date") >= F.lit(since)) & (F.col("entity_type") == "JOB"))
     pairs = writes.select(F.col("target_table_full_name").alias("table_name"), F.col("entity_id").alias("job_id"))
     return pairs.dropna().distinct()
+
+
+def column_exposure(links: DataFrame, sensitive: DataFrame | None = None, column: str = "customer_key") -> DataFrame:
+    """Every column that data of sensitive columns flows into, with the fewest links to it and who reads its table.
+
+    ``sensitive`` holds ``(table_name, column_name)``; without it, every column
+    named ``column`` is sensitive. These have depth 0. Readers are the distinct
+    users of all records that read the table, whichever columns they name.
+    """
+    checkpoint_root(links.sparkSession)
+    node = lambda side: F.struct(F.col(f"{side}_table").alias("table_name"), F.col(f"{side}_column").alias("column_name"))
+    graph = edges(links, "column").select(node("source").alias("src"), node("target").alias("dst")).checkpoint()
+    nodes = graph.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    if sensitive is None:
+        first = nodes.where(F.col("node.column_name") == column)
+    else:
+        named = sensitive.select(F.struct("table_name", "column_name").alias("node"))
+        first = nodes.join(named, "node", "left_semi")
+    reached = _spread(graph, first.withColumn("depth", F.lit(0)).checkpoint(), 0)
+    reads = links.groupBy(F.col("source_table_full_name").alias("table_name")).agg(
+        F.countDistinct("created_by").alias("readers"), F.max("event_time").alias("last_read")
+    )
+    return reached.select("node.*", "depth").join(reads, "table_name", "left").select(
+        "table_name", "column_name", "depth", F.coalesce("readers", F.lit(0)).alias("readers"), "last_read"
+    )

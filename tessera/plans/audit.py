@@ -87,6 +87,11 @@ def active_user_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.active_user_counts_approx(_audit(spark, folder))
 
 
+def table_access_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Who holds which privilege on which table, who granted it, and whether it was used."""
+    return ops.table_grants(_audit(spark, folder))
+
+
 _REST_PERMS = """event_id, version, event_date, workspace_id, account_id, source_ip_address,
        user_agent, session_id, user_identity, service_name, request_id, response, audit_level"""
 

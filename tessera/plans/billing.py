@@ -91,6 +91,16 @@ def late_usage_days(spark: SparkSession, folder: str, lag_days: int = 1) -> Data
     return ops.late_usage_days(_usage(spark, folder), lag_days)
 
 
+def interactive_job_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each job on interactive compute would save on job compute, with who created it."""
+    return ops.interactive_job_savings(_usage(spark, folder), _prices(spark, folder), read_table(spark, folder, "audit_events"))
+
+
+def team_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bill per team, with its share of the untagged cost of its workspaces."""
+    return ops.team_chargeback(_usage(spark, folder), _prices(spark, folder))
+
+
 def forecast_input(spark: SparkSession, folder: str, unit: str = "DBU") -> DataFrame:
     """Complete days of every (workspace, family) series, 'ALL' totals included."""
     return forecast.series_rows(usage_subtotals(spark, folder, unit))
@@ -383,3 +393,53 @@ SELECT table_name,
         WHERE j.table_name = t.table_name AND p.usage_date BETWEEN since AND last) AS list_cost
 FROM unread t
 """
+
+INTERACTIVE_JOB_SAVINGS_SQL = f"""
+WITH {_JOB_EVENTS_SQL.strip()},
+creations AS (
+  SELECT workspace_id, CASE WHEN json_valid(response.result) THEN json_extract_string(response.result, '$.job_id') END AS job_id,
+         user_identity.email AS creator, request_params['name'] AS job_name
+  FROM audit_events
+  WHERE service_name = 'jobs' AND action_name = 'create' AND response.status_code = 200
+  QUALIFY row_number() OVER (PARTITION BY workspace_id, job_id ORDER BY event_time DESC, event_id DESC) = 1
+),
+priced AS (
+  SELECT u.workspace_id, u.usage_metadata.job_id AS job_id, u.usage_date, p.list_price IS NOT NULL AND j.list_price IS NOT NULL AS comparable,
+         p.list_price * CAST(usage_quantity AS DOUBLE) AS here, j.list_price * CAST(usage_quantity AS DOUBLE) AS on_jobs
+  FROM usage_records u
+  LEFT JOIN list_prices p ON p.sku = u.sku_name
+  LEFT JOIN list_prices j ON j.sku = replace(u.sku_name, 'ALL_PURPOSE', 'JOBS')
+  WHERE u.usage_metadata.job_id IS NOT NULL AND contains(u.sku_name, 'ALL_PURPOSE')
+),
+costs AS (
+  SELECT workspace_id, job_id, max(usage_date) AS last_used, sum(here) FILTER (WHERE comparable) AS list_cost,
+         sum(on_jobs) FILTER (WHERE comparable) AS job_compute_cost, count(*) FILTER (WHERE NOT comparable) AS other_rows
+  FROM priced GROUP BY 1, 2
+)
+SELECT workspace_id, job_id, creator, job_name,
+       EXISTS (SELECT 1 FROM deleted d WHERE d.workspace_id = c.workspace_id AND d.job_id = c.job_id) AS job_deleted_flag,
+       last_used, list_cost, job_compute_cost, list_cost - job_compute_cost AS saving, other_rows
+FROM costs c LEFT JOIN creations USING (workspace_id, job_id)
+"""
+
+TEAM_CHARGEBACK_SQL = f"""
+WITH rows AS (
+  SELECT strftime(usage_date, '%Y-%m') AS year_month, workspace_id, list_cost,
+         coalesce(nullif(trim(lower(custom_tags['Team'])), ''), nullif(trim(lower(custom_tags['team'])), '')) AS team
+  FROM ({_PRICED_SQL}) WHERE list_cost IS NOT NULL
+),
+places AS (
+  SELECT year_month, workspace_id, coalesce(sum(list_cost) FILTER (WHERE team IS NOT NULL), 0) AS tagged,
+         coalesce(sum(list_cost) FILTER (WHERE team IS NULL), 0) AS untagged, count(*) FILTER (WHERE team IS NULL) AS untagged_rows
+  FROM rows GROUP BY 1, 2
+),
+bills AS (
+  SELECT year_month, team, sum(list_cost) AS tagged_cost,
+         CASE WHEN any_value(tagged) > 0 THEN any_value(untagged) * sum(list_cost) / any_value(tagged) ELSE 0 END AS shared_cost
+  FROM rows JOIN places USING (year_month, workspace_id) WHERE team IS NOT NULL GROUP BY year_month, team, workspace_id
+  UNION ALL
+  SELECT year_month, NULL, 0, untagged FROM places WHERE tagged <= 0 AND untagged_rows > 0
+)
+SELECT year_month, team, sum(tagged_cost) AS tagged_cost, sum(shared_cost) AS shared_cost, sum(tagged_cost + shared_cost) AS total_cost
+FROM bills GROUP BY 1, 2
+"""

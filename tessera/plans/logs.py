@@ -69,6 +69,20 @@ def lineage_impact(
     return lineage.impact(links, start, direction, max_depth)
 
 
+def quality_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality rules that failed more often in their latest run than before."""
+    return eventlog.quality_rule_alerts(_events(spark, folder))
+
+
+def column_exposure(spark: SparkSession, folder: str, sensitive: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Columns that data of the ``sensitive`` (table, column) pairs flows into, and how many people read their tables.
+
+    Without pairs, every column named ``customer_key`` is sensitive.
+    """
+    pairs = None if sensitive is None else spark.createDataFrame(sensitive, "table_name string, column_name string")
+    return lineage.column_exposure(_links(spark, folder), pairs)
+
+
 _DETAILS_OK = "json_valid(details)"
 
 FLOW_DEFINITIONS_SQL = f"""
@@ -85,7 +99,7 @@ ORDER BY "timestamp", id
 """
 
 _RULES_SQL = f"""
-SELECT id, origin, unnest(json_extract(details, '$.flow_progress.data_quality.expectations[*]')) AS rule
+SELECT id, "timestamp", origin, unnest(json_extract(details, '$.flow_progress.data_quality.expectations[*]')) AS rule
 FROM pipeline_events
 WHERE {_DETAILS_OK}
   AND coalesce(json_type(details, '$.flow_progress.metrics'), 'NULL') <> 'NULL'
@@ -161,3 +175,24 @@ walk(table_name, depth) AS (
 )
 SELECT table_name, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY table_name
 """
+
+QUALITY_RULE_ALERTS_SQL = f"""
+WITH results AS (
+  SELECT origin.pipeline_id AS pipeline_id, json_extract_string(rule, '$.dataset') AS dataset, json_extract_string(rule, '$.name') AS name,
+         origin.update_id AS update_id, "timestamp",
+         coalesce(CAST(json_extract(rule, '$.failed_records') AS BIGINT), 0) AS failed,
+         coalesce(CAST(json_extract(rule, '$.passed_records') AS BIGINT), 0) AS passed
+  FROM ({_RULES_SQL}) WHERE origin.pipeline_id IS NOT NULL AND origin.update_id IS NOT NULL
+),
+runs AS (
+  SELECT pipeline_id, dataset, name, update_id, max("timestamp") AS run_time, sum(failed) AS failed, sum(passed) AS passed
+  FROM results GROUP BY 1, 2, 3, 4
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY pipeline_id, dataset, name ORDER BY run_time DESC, update_id DESC) = 1 AS latest FROM runs)
+SELECT pipeline_id, dataset, name, max(update_id) FILTER (WHERE latest) AS update_id, max(run_time) FILTER (WHERE latest) AS run_time,
+       CAST(sum(failed) FILTER (WHERE latest) AS BIGINT) AS failed_records,
+       sum(failed) FILTER (WHERE latest) / nullif(sum(failed + passed) FILTER (WHERE latest), 0) AS failure_rate,
+       sum(failed) FILTER (WHERE NOT latest) / nullif(sum(failed + passed) FILTER (WHERE NOT latest), 0) AS usual_rate
+FROM ranked GROUP BY 1, 2, 3
+HAVING failure_rate > usual_rate
+"""

@@ -1,5 +1,10 @@
+import datetime as dt
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators import audit as ops
 from tessera.plans import audit as plan
 from tests.oracle import assert_same
 
@@ -37,3 +42,65 @@ def test_action_counts_other_service(spark, small):
     rows = plan.audit_action_counts(spark, small, service="jobs").collect()
     counts = [r.action_count for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def _replayed(audit):
+    """Grants left after all events in order."""
+    used = audit.where("service_name = 'unityCatalog' AND response.status_code = 200 AND request_params['full_name_arg'] IS NOT NULL")
+    events = sorted(set(used.selectExpr("event_time", "event_id", "action_name", "request_params['full_name_arg']", "user_identity.email", "request_params['changes']").collect()), key=lambda r: r[:2])
+    held, reads = {}, {}
+    for time, _, action, table, email, changes in events:
+        if action == "getTable":
+            reads[table, email] = time
+        elif action == "deleteTable":
+            held = {k: v for k, v in held.items() if k[0] != table}
+        elif action == "updatePermissions":
+            try:
+                parsed = json.loads(changes or "[]")
+            except ValueError:
+                continue
+            for kind in ("add", "remove"):
+                for change in parsed:
+                    for privilege in change.get(kind) or []:
+                        if change.get("principal") is None or privilege is None:
+                            continue
+                        key = (table, change["principal"], privilege)
+                        if kind == "add":
+                            held[key] = (time, email)
+                        else:
+                            held.pop(key, None)
+    return {(*k, *v, reads.get(k[:2])) for k, v in held.items()}
+
+
+def test_access_review_equals_a_replay(spark, odd, medium):
+    for folder in (odd, medium):
+        found = [tuple(r) for r in plan.table_access_review(spark, folder).collect()]
+        assert len(found) == len(set(found)) > 0
+        assert set(found) == _replayed(spark.read.parquet(f"{folder}/audit_events.parquet"))
+
+
+def test_grants_end_by_removal_and_deletion(spark):
+    # Permission changes made up for this test.
+    add = lambda *names, who="ann": json.dumps([{"principal": who, "add": list(names)}])
+    both = json.dumps([{"principal": "ann", "add": ["MODIFY"], "remove": ["MODIFY"]}, {"principal": None, "add": ["SELECT"]}])
+    steps = [
+        ("updatePermissions", "t", "root", add("SELECT", "MODIFY")),
+        ("updatePermissions", "t", "root", both),
+        ("updatePermissions", "t", "boss", add("SELECT")),
+        ("updatePermissions", "t", "root", add("ALL") + " junk"),
+        ("updatePermissions", "gone", "root", add("SELECT")),
+        ("deleteTable", "gone", "root", None),
+        ("updatePermissions", "back", "root", add("SELECT", "ALL", who="bob")),
+        ("deleteTable", "back", "root", None),
+        ("updatePermissions", "back", "root", add("SELECT", None, who="bob")),
+        ("getTable", "back", "bob", None),
+    ]
+    start = dt.datetime(2024, 5, 1)
+    rows = [(f"e{i}", start + dt.timedelta(hours=i), *s) for i, s in enumerate(steps)] * 2
+    log = spark.createDataFrame(rows, "event_id string, event_time timestamp, action_name string, t string, email string, changes string").select(
+        "event_id", "event_time", "action_name", F.lit("unityCatalog").alias("service_name"), F.struct("email").alias("user_identity"),
+        F.struct(F.lit(200).alias("status_code")).alias("response"), F.create_map(F.lit("full_name_arg"), "t", F.lit("changes"), "changes").alias("request_params"),
+    )
+    found = {tuple(r) for r in ops.table_grants(log).collect()}
+    at = lambda i: start + dt.timedelta(hours=i)
+    assert found == {("t", "ann", "SELECT", at(2), "boss", None), ("back", "bob", "SELECT", at(8), "root", at(9))} == _replayed(log)

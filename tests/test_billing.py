@@ -23,6 +23,8 @@ CASES = [
     ("warehouse_costs", plan.warehouse_costs, plan.WAREHOUSE_COSTS_SQL),
     ("flow_unit_costs", plan.flow_unit_costs, plan.FLOW_UNIT_COSTS_SQL),
     ("unread_table_costs", plan.unread_table_costs, plan.UNREAD_TABLE_COSTS_SQL),
+    ("interactive_job_savings", plan.interactive_job_savings, plan.INTERACTIVE_JOB_SAVINGS_SQL),
+    ("team_chargeback", plan.team_chargeback, plan.TEAM_CHARGEBACK_SQL),
 ]
 
 
@@ -169,3 +171,30 @@ def test_repeated_links_and_reports_do_not_multiply_cost(spark):
     output = spark.createDataFrame([("p1", "2024-03", 1000, 2), ("p1", "2024-04", 0, 1)], "pipeline_id string, year_month string, output_rows long, updates long")
     found = ops.flow_unit_costs(usage, prices, output).collect()
     assert {tuple(r) for r in found} == {("p1", "2024-03", 50.0, 1000, 2, 50_000.0), ("p1", "2024-04", None, 0, 1, None), ("p2", "2024-03", None, None, 0, None)}
+
+
+def test_teams_share_untagged_cost(spark):
+    rows = [("w1", "Team", " Red ", 30.0), ("w1", "team", "blue", 10.0), ("w1", "Team", " ", 8.0), ("w1", None, None, 12.0), ("w2", None, None, 5.0), ("w3", "Team", "RED", 1.0)]
+    usage = spark.createDataFrame(rows, "workspace_id string, k string, v string, usage_quantity double").selectExpr(
+        "workspace_id", "usage_quantity", "'a' AS sku_name", "date'2024-03-05' AS usage_date", "if(k IS NULL, NULL, map(k, v)) AS custom_tags"
+    )
+    prices = spark.createDataFrame([("a", 2.0)], "sku string, list_price double")
+    found = {r["team"]: (r["tagged_cost"], r["shared_cost"], r["total_cost"]) for r in ops.team_chargeback(usage, prices).collect()}
+    assert found == {"red": (62.0, 30.0, 92.0), "blue": (20.0, 10.0, 30.0), None: (0.0, 10.0, 10.0)}
+    assert sum(total for *_, total in found.values()) == 2 * sum(r[3] for r in rows)
+
+
+def test_savings_use_the_latest_creation_and_count_other_rows(spark):
+    rows = [("ALL_PURPOSE_X", "j1", 4.0), ("ALL_PURPOSE_X", "j1", 6.0), ("ALL_PURPOSE_Y", "j1", 9.0), ("ALL_PURPOSE_Y", "j2", 1.0), ("JOBS_X", "j3", 1.0)]
+    usage = spark.createDataFrame(rows, "sku_name string, job string, usage_quantity double").selectExpr(
+        "'w' AS workspace_id", "sku_name", "usage_quantity", "date'2024-03-05' AS usage_date", "named_struct('job_id', job) AS usage_metadata"
+    )
+    prices = spark.createDataFrame([("ALL_PURPOSE_X", 5.0), ("JOBS_X", 2.0), ("ALL_PURPOSE_Y", 7.0)], "sku string, list_price double")
+    # Audit events made up for this test; the second creation is delivered twice and has no creator.
+    events = [("e1", 1, "create", "ann", "old"), ("e2", 2, "create", None, "new"), ("e2", 2, "create", None, "new"), ("e3", 3, "delete", "bob", None)]
+    audit = spark.createDataFrame(events, "event_id string, event_time int, action_name string, email string, name string").selectExpr(
+        "'w' AS workspace_id", "event_id", "event_time", "action_name", "'jobs' AS service_name", "named_struct('email', email) AS user_identity",
+        "map('job_id', 'j1', 'name', name) AS request_params", """named_struct('status_code', 200, 'result', '{"job_id": "j1"}') AS response""",
+    )
+    found = {r["job_id"]: tuple(r)[2:5] + tuple(r)[6:] for r in ops.interactive_job_savings(usage, prices, audit).collect()}
+    assert found == {"j1": (None, "new", True, 50.0, 20.0, 30.0, 1), "j2": (None, None, False, None, None, None, 1)}

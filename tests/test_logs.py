@@ -11,6 +11,7 @@ CASES = [
     ("expectation_results", plan.expectation_results, plan.EXPECTATION_RESULTS_SQL, False),
     ("expectation_summary", plan.expectation_summary, plan.EXPECTATION_SUMMARY_SQL, False),
     ("flow_progress_metrics", plan.flow_progress_metrics, plan.FLOW_PROGRESS_METRICS_SQL, False),
+    ("quality_rule_alerts", plan.quality_rule_alerts, plan.QUALITY_RULE_ALERTS_SQL, False),
     ("lineage_edges", plan.lineage_edges, plan.LINEAGE_EDGES_SQL, False),
     ("lineage_column_edges", plan.lineage_column_edges, plan.LINEAGE_COLUMN_EDGES_SQL, False),
     ("lineage_entity_types", plan.lineage_entity_types, plan.LINEAGE_ENTITY_TYPES_SQL, False),
@@ -62,3 +63,57 @@ def test_text_after_a_json_document_makes_it_malformed(spark):
     )
     assert [r["id"] for r in eventlog.flow_definitions(log).collect()] == ["good"]
     assert [r["id"] for r in eventlog.flow_progress_metrics(log).collect()] == ["good"]
+
+
+def test_alerts_compare_the_latest_run_with_all_earlier_ones(spark):
+    def event(hour, update, *rules):
+        expectations = [{"dataset": "d", "name": name, "passed_records": passed, "failed_records": failed} for name, passed, failed in rules]
+        details = {"flow_progress": {"metrics": {"num_output_rows": 1}, "data_quality": {"expectations": expectations}}}
+        return f"{update}-{hour}", f"2024-05-01 {hour:02}:00:00", update, json.dumps(details)
+
+    rows = [
+        event(1, "a", ("worse", 9, 1), ("same", 9, 1), ("once_empty", 0, 0)),
+        event(2, "b", ("worse", 5, 5), ("same", 18, 2), ("once_empty", 1, 1)),
+        event(3, "c", ("worse", None, 3), ("same", 4, 0), ("new", 0, 9)),
+        event(4, "c", ("worse", 1, None), ("same", 5, 1), ("once_empty", 0, 1)),
+    ]
+    log = spark.createDataFrame(rows, "id string, t string, update_id string, details string").selectExpr(
+        "id", "to_timestamp(t) AS timestamp", "named_struct('pipeline_id', 'p', 'update_id', update_id) AS origin", "details"
+    )
+    found = {r["name"]: r for r in eventlog.quality_rule_alerts(log).collect()}
+    assert set(found) == {"worse", "once_empty"}
+    worse = found["worse"]
+    assert (worse.update_id, worse.run_time.hour, worse.failed_records, worse.failure_rate, worse.usual_rate) == ("c", 4, 3, 0.75, 0.3)
+
+
+def _exposed(links, sensitive=None):
+    """Depth, readers and last read of each exposed column, by a search over plain dictionaries."""
+    flows = {((r.source_table_full_name, r.source_column_name), (r.target_table_full_name, r.target_column_name)) for r in links}
+    flows = {(a, b) for a, b in flows if None not in a + b}
+    nodes = {n for flow in flows for n in flow}
+    depth = {n: 0 for n in nodes if (n in sensitive if sensitive is not None else n[1] == "customer_key")}
+    step = set(depth)
+    while step:
+        step = {b for a, b in flows if a in step} - set(depth)
+        depth |= {n: max(depth.values()) + 1 for n in step}
+    reads = {}
+    for r in links:
+        reads.setdefault(r.source_table_full_name, []).append((r.created_by, r.event_time))
+    use = lambda t: (len({who for who, _ in reads.get(t, [])}), max((at for _, at in reads.get(t, [])), default=None))
+    return {(*n, d, *use(n[0])) for n, d in depth.items()}
+
+
+def test_column_exposure_equals_a_plain_search(spark, odd):
+    links = spark.read.parquet(f"{odd}/lineage_links.parquet").collect()
+    found = [tuple(r) for r in plan.column_exposure(spark, odd).collect()]
+    assert len(found) == len(set(found)) > 0 and set(found) == _exposed(links)
+    start = sorted((r.source_table_full_name, r.source_column_name) for r in links if r.source_column_name and r.source_table_full_name)[:2] + [("no", "column")]
+    assert {tuple(r) for r in plan.column_exposure(spark, odd, start).collect()} == _exposed(links, set(start))
+
+
+def test_column_exposure_ends_on_cycles(spark):
+    rows = [("a", "customer_key", "b", "x"), ("b", "x", "c", "y"), ("c", "y", "b", "x"), ("c", "y", "a", "customer_key"), ("a", None, "d", "z"), ("e", "q", "f", "r")] * 2
+    names = "source_table_full_name string, source_column_name string, target_table_full_name string, target_column_name string"
+    links = spark.createDataFrame(rows, names).selectExpr("*", "'ann' AS created_by", "timestamp'2024-05-01 00:00:00' AS event_time")
+    found = {tuple(r)[:4] for r in lineage.column_exposure(links).collect()}
+    assert found == {("a", "customer_key", 0, 1), ("b", "x", 1, 1), ("c", "y", 2, 1)}
