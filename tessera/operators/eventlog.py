@@ -15,7 +15,7 @@ from tessera.functions.columns import year_month
 
 # Typed view of the members of ``details`` that the progress queries read.
 PROGRESS_SCHEMA = (
-    "ARRAY<STRUCT<flow_progress: STRUCT<"
+    "ARRAY<STRUCT<update_progress: STRUCT<state: STRING>, flow_progress: STRUCT<"
     "status: STRING, "
     "metrics: STRUCT<num_output_rows: BIGINT>, "
     "data_quality: STRUCT<dropped_records: BIGINT, "
@@ -29,11 +29,16 @@ def _listed(column: str) -> Column:
     return F.concat(F.lit("["), F.col(column), F.lit("]"))
 
 
+def _details() -> Column:
+    """An event's details, parsed; NULL if malformed."""
+    return F.try_element_at(F.from_json(_listed("details"), PROGRESS_SCHEMA), F.lit(1))
+
+
 def _progress(log: DataFrame) -> DataFrame:
     """Events with a non-NULL ``flow_progress.metrics``, details parsed once."""
     parsed = log.select(
         "id", "timestamp", "origin",
-        F.try_element_at(F.from_json(_listed("details"), PROGRESS_SCHEMA), F.lit(1)).getField("flow_progress").alias("fp"),
+        _details().getField("flow_progress").alias("fp"),
     )
     return parsed.where(F.col("fp.metrics").isNotNull())
 
@@ -141,3 +146,44 @@ def quality_rule_alerts(log: DataFrame) -> DataFrame:
         F.try_divide(F.col("failed") - F.col("latest.failed"), F.col("checked") - F.col("latest.checked")).alias("usual_rate"),
     )
     return rates.where(F.col("failure_rate") > F.col("usual_rate"))
+
+
+def run_report(log: DataFrame) -> DataFrame:
+    """One row per pipeline update: when it ran, how it ended, what it wrote and dropped, and what failed.
+
+    Events are summed per flow first, so a long run is spread over its flows
+    and tasks. A flow that failed and then completed doesn't count as failed.
+    """
+    run = ["pipeline_id", "update_id"]
+    of_run = log.where(F.col("origin.pipeline_id").isNotNull() & F.col("origin.update_id").isNotNull())
+    status, state = F.col("event.flow_progress.status"), F.col("event.update_progress.state")
+    flows = of_run.select("id", "timestamp", "level", "origin", _details().alias("event")).groupBy(
+        "origin.pipeline_id", "origin.update_id", "origin.flow_name"
+    ).agg(
+        F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("finished_at"),
+        F.max(F.when(state.isNotNull(), F.struct("timestamp", "id", state.alias("state")))).alias("last"),
+        F.count(status).alias("reports"),
+        F.count_if(status == "FAILED").alias("failures"),
+        F.count_if(status == "COMPLETED").alias("completions"),
+        F.sum("event.flow_progress.metrics.num_output_rows").alias("output_rows"),
+        F.sum("event.flow_progress.data_quality.dropped_records").alias("dropped_records"),
+        F.count_if(F.col("level") == "ERROR").alias("errors"),
+    )
+    named = F.col("flow_name").isNotNull()
+    runs = flows.groupBy(*run).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("finished_at").alias("finished_at"),
+        F.max("last").alias("last"),
+        F.count_if(named & (F.col("reports") > 0)).alias("flows"),
+        F.count_if(named & (F.col("failures") > 0) & (F.col("completions") == 0)).alias("failed_flows"),
+        F.sum("output_rows").alias("output_rows"),
+        F.sum("dropped_records").alias("dropped_records"),
+        F.sum("errors").alias("errors"),
+    )
+    failed = _rules(of_run).where(F.col("rule.failed_records") > 0).select("origin.pipeline_id", "origin.update_id", "rule.dataset", "rule.name")
+    rules = failed.distinct().groupBy(*run).agg(F.count(F.lit(1)).alias("failed_rules"))
+    return runs.join(rules, run, "left").select(
+        *run, "started_at", "finished_at", "last.state", "flows", "failed_flows", "output_rows", "dropped_records",
+        F.coalesce("failed_rules", F.lit(0)).alias("failed_rules"), "errors",
+    )

@@ -16,11 +16,15 @@ the in-sample residuals, widened with the forecast distance.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import checkpoint_root
+
 HORIZON_DAYS = 93
 INTERVAL = 0.8
 MIN_HISTORY = 10
@@ -261,3 +265,32 @@ def anomaly_days(forecast: DataFrame) -> DataFrame:
         F.when(y > hi, F.lit("above")).otherwise(F.lit("below")).alias("direction"),
         F.when(y > hi, y - hi).otherwise(y - lo).alias("excess"),
     )
+
+
+def backtest(series: DataFrame, last_day: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
+    """How the forecast would have predicted each series over the ``days`` up to ``last_day``.
+
+    Each series is fitted to its complete days before that time only, and
+    compared with those in it. Series too short to fit, or without a day to
+    compare, give no row.
+    """
+    checkpoint_root(series.sparkSession)
+    keys = list(SERIES_KEYS)
+    cutoff = last_day - dt.timedelta(days=days)
+    known = F.col("ds") <= F.lit(cutoff)
+    tested = series.groupBy(*keys).agg(
+        F.count_if(known).alias("history_days"), F.count_if(~known).alias("test_days"), F.max(F.when(known, F.col("ds"))).alias("last_known")
+    ).where((F.col("history_days") > MIN_HISTORY) & (F.col("test_days") > 0)).checkpoint()
+    # A forecast starts after the last known day of its series, which can lie before the cutoff.
+    first_start = tested.agg(F.min("last_known")).first()[0] or cutoff
+    history = series.where(known).join(tested, keys, "left_semi")
+    predicted = forecast_series(history, cutoff, horizon=(last_day - first_start).days).select("ds", *keys, "yhat", "yhat_lower", "yhat_upper")
+    sums = series.where(~known).join(predicted, ["ds", *keys]).groupBy(*keys).agg(
+        F.sum("y").alias("actual_cost"),
+        F.sum(F.greatest("yhat", F.lit(0.0))).alias("predicted_cost"),
+        F.count_if(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))).alias("days_in_band"),
+    )
+    return tested.join(sums, keys).select(
+        *keys, "history_days", "test_days", "actual_cost", "predicted_cost",
+        (F.try_divide("predicted_cost", "actual_cost") - 1).alias("cost_error"), "days_in_band",
+    )

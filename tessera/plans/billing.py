@@ -130,6 +130,13 @@ def billing_forecast(
     return stored
 
 
+def forecast_backtest(spark: SparkSession, folder: str, days: int = forecast.HORIZON_DAYS) -> DataFrame:
+    """How well the forecast would have predicted the latest ``days`` of each series."""
+    last = _usage(spark, folder).agg(F.max("usage_date")).first()[0] or dt.date.today()
+    checkpoint_root(spark)
+    return forecast.backtest(forecast_input(spark, folder).checkpoint(), last, days)
+
+
 def forecast_publish(
     spark: SparkSession, folder: str, as_of: dt.date | None = None, table: str = FORECAST_TABLE, published: str = PUBLISHED_VIEW
 ) -> DataFrame:

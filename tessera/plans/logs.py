@@ -74,6 +74,11 @@ def quality_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return eventlog.quality_rule_alerts(_events(spark, folder))
 
 
+def flow_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pipeline run: times, final state, rows written and dropped, failed flows and rules."""
+    return eventlog.run_report(_events(spark, folder))
+
+
 def column_exposure(spark: SparkSession, folder: str, sensitive: list[tuple[str, str]] | None = None) -> DataFrame:
     """Columns that data of the ``sensitive`` (table, column) pairs flows into, and how many people read their tables.
 
@@ -196,3 +201,33 @@ SELECT pipeline_id, dataset, name, max(update_id) FILTER (WHERE latest) AS updat
 FROM ranked GROUP BY 1, 2, 3
 HAVING failure_rate > usual_rate
 """
+
+FLOW_RUN_REPORT_SQL = f"""
+WITH events AS (
+  SELECT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id, origin.flow_name AS flow_name, id, "timestamp", level,
+         CASE WHEN json_valid(details) THEN details END AS d
+  FROM pipeline_events WHERE origin.pipeline_id IS NOT NULL AND origin.update_id IS NOT NULL
+),
+parsed AS (
+  SELECT *, json_extract_string(d, '$.update_progress.state') AS state, json_extract_string(d, '$.flow_progress.status') AS status,
+         CAST(json_extract(d, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS written,
+         CAST(json_extract(d, '$.flow_progress.data_quality.dropped_records') AS BIGINT) AS dropped
+  FROM events
+),
+completed AS (SELECT DISTINCT pipeline_id, update_id, flow_name, true AS done FROM parsed WHERE status = 'COMPLETED'),
+failed_rules AS (
+  SELECT pipeline_id, update_id, count(*) AS n FROM (
+    SELECT DISTINCT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id,
+           json_extract_string(rule, '$.dataset') AS dataset, json_extract_string(rule, '$.name') AS name
+    FROM ({_RULES_SQL}) WHERE CAST(json_extract(rule, '$.failed_records') AS BIGINT) > 0
+  ) GROUP BY 1, 2
+)
+SELECT pipeline_id, update_id, min("timestamp") AS started_at, max("timestamp") AS finished_at,
+       first(state ORDER BY "timestamp" DESC, id DESC) FILTER (WHERE state IS NOT NULL) AS state,
+       count(DISTINCT flow_name) FILTER (WHERE status IS NOT NULL) AS flows,
+       count(DISTINCT flow_name) FILTER (WHERE status = 'FAILED' AND done IS NULL) AS failed_flows,
+       CAST(sum(written) AS BIGINT) AS output_rows, CAST(sum(dropped) AS BIGINT) AS dropped_records,
+       coalesce(any_value(n), 0) AS failed_rules, count(*) FILTER (WHERE level = 'ERROR') AS errors
+FROM parsed LEFT JOIN completed USING (pipeline_id, update_id, flow_name) LEFT JOIN failed_rules USING (pipeline_id, update_id)
+GROUP BY 1, 2
+"""

@@ -198,3 +198,21 @@ def test_savings_use_the_latest_creation_and_count_other_rows(spark):
     )
     found = {r["job_id"]: tuple(r)[2:5] + tuple(r)[6:] for r in ops.interactive_job_savings(usage, prices, audit).collect()}
     assert found == {"j1": (None, "new", True, 50.0, 20.0, 30.0, 1), "j2": (None, None, False, None, None, None, 1)}
+
+
+def test_backtest_never_sees_the_days_that_it_predicts(spark):
+    from tessera.operators import forecast
+
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    day = lambda i: first + dt.timedelta(days=i)
+    n, cut = (last - first).days + 1, (last - first).days + 1 - 30
+    flat = [("w", "FLAT", day(i), 50.0) for i in range(n)]
+    grown = [("w", "GROWN", day(i), 20.0 + i % 7 + (900.0 if i >= cut else 0.0)) for i in range(n)]
+    gap = [("w", "GAP", day(i), 5.0) for i in range(n) if i < 40 or i == n - 1]
+    short = [("w", "SHORT", day(i), 1.0) for i in range(cut - 10, n)]
+    ended = [("w", "ENDED", day(i), 1.0) for i in range(cut)]
+    series = spark.createDataFrame(flat + grown + gap + short + ended, "workspace_id string, sku string, ds date, y double").withColumn("dbus", F.col("y"))
+    found = {r["sku"]: r for r in forecast.backtest(series, last, 30).collect()}
+    assert {k: (r["history_days"], r["test_days"]) for k, r in found.items()} == {"FLAT": (cut, 30), "GROWN": (cut, 30), "GAP": (40, 1)}
+    assert abs(found["FLAT"]["cost_error"]) < 0.01 and abs(found["GAP"]["cost_error"]) < 0.01
+    assert 15 * 30 < found["GROWN"]["predicted_cost"] < 32 * 30 and found["GROWN"]["days_in_band"] == 0

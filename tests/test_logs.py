@@ -12,6 +12,7 @@ CASES = [
     ("expectation_summary", plan.expectation_summary, plan.EXPECTATION_SUMMARY_SQL, False),
     ("flow_progress_metrics", plan.flow_progress_metrics, plan.FLOW_PROGRESS_METRICS_SQL, False),
     ("quality_rule_alerts", plan.quality_rule_alerts, plan.QUALITY_RULE_ALERTS_SQL, False),
+    ("flow_run_report", plan.flow_run_report, plan.FLOW_RUN_REPORT_SQL, False),
     ("lineage_edges", plan.lineage_edges, plan.LINEAGE_EDGES_SQL, False),
     ("lineage_column_edges", plan.lineage_column_edges, plan.LINEAGE_COLUMN_EDGES_SQL, False),
     ("lineage_entity_types", plan.lineage_entity_types, plan.LINEAGE_ENTITY_TYPES_SQL, False),
@@ -117,3 +118,18 @@ def test_column_exposure_ends_on_cycles(spark):
     links = spark.createDataFrame(rows, names).selectExpr("*", "'ann' AS created_by", "timestamp'2024-05-01 00:00:00' AS event_time")
     found = {tuple(r)[:4] for r in lineage.column_exposure(links).collect()}
     assert found == {("a", "customer_key", 0, 1), ("b", "x", 1, 1), ("c", "y", 2, 1)}
+
+
+def test_run_report_forgives_flows_that_recover(spark):
+    progress = lambda status, **more: json.dumps({"flow_progress": {"status": status, **more}})
+    rules = {"metrics": {"num_output_rows": 4}, "data_quality": {"dropped_records": 2, "expectations": [{"name": "n", "failed_records": 1}] * 2}}
+    rows = [
+        (1, "a", "INFO", progress("FAILED")), (2, "a", "INFO", progress("COMPLETED", **rules)), (3, "b", "ERROR", progress("FAILED")), (4, None, "INFO", progress("FAILED")),
+        (5, None, "INFO", '{"update_progress": {"state": "RUNNING"}}'), (5, None, "INFO", '{"update_progress": {"state": "FAILED"}} junk'), (6, "c", "INFO", "{"),
+    ]
+    log = spark.createDataFrame(rows, "hour int, flow string, level string, details string").selectExpr(
+        "string(hour) AS id", "timestamp_seconds(3600 * hour) AS timestamp", "level", "named_struct('pipeline_id', 'p', 'update_id', 'u', 'flow_name', flow) AS origin", "details"
+    )
+    (found,) = eventlog.run_report(log).collect()
+    assert (found.started_at.hour, found.finished_at.hour) == (1, 6)
+    assert tuple(found)[4:] == ("RUNNING", 2, 1, 4, 2, 1, 1)
