@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import billing as ops
 from tessera.operators import eventlog, forecast, lineage
 from tessera.sources.tables import append_table, checkpoint_root, define_view, overwrite_table, publish_view, read_table
+from tessera.streaming import usage_costs
 
 CURATED_USAGE_TABLE = "tessera_silver.usage_curated"
 FORECAST_TABLE = "tessera_gold.billing_forecast"
@@ -130,6 +131,11 @@ def billing_forecast(
     return stored
 
 
+def usage_cost_refresh(spark: SparkSession, folder: str, landing: str, state: str) -> DataFrame:
+    """Brings the daily cost table kept in ``state`` up to date with the usage files that arrived in ``landing`` since the last run."""
+    return usage_costs.refresh_costs(landing, _prices(spark, folder), state)
+
+
 def forecast_backtest(spark: SparkSession, folder: str, days: int = forecast.HORIZON_DAYS) -> DataFrame:
     """How well the forecast would have predicted the latest ``days`` of each series."""
     last = _usage(spark, folder).agg(F.max("usage_date")).first()[0] or dt.date.today()
