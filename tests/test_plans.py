@@ -6,7 +6,8 @@ import pytest
 
 from tessera.plans import audit, billing, census, logs, rates
 
-PYTHON_ALLOWED = {"rates", "billing_forecast"}
+# Modules and jobs that parse documents or fit models in Python.
+PYTHON_ALLOWED = {"rates", "billing_forecast", "forecast_backtest"}
 SKIP = {"fragments", "panel", "forecast_input", "busiest_code_and_tin", "model_path", "fit_risk_model",
         "price_transparency", "census_risk_tiers", "risk_elbow_curve", "wellbeing_regression_sweep",
         "risk_tier_counts", "zip_risk_history", "risk_model_batch_scoring", "billing_forecast", "usage_dedup",
@@ -19,8 +20,9 @@ def _jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in SKIP:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            # Jobs that also need a folder of arriving files are run by tests of their own.
+            params = inspect.signature(fn).parameters.values()
+            if [p.name for p in params if p.default is p.empty] == ["spark", "folder"]:
                 yield mod.__name__.rsplit(".", 1)[-1], name, fn
 
 
@@ -33,7 +35,7 @@ def test_plan_shape(spark, small, module, name, fn):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    if module not in PYTHON_ALLOWED:
+    if not {module, name} & PYTHON_ALLOWED:
         assert "MapInArrow" not in plan and "FlatMapGroupsInPandas" not in plan and "ArrowEvalPython" not in plan
 
 
