@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import ordinal_key
 from tessera.operators.joins import lookup_join
-from tessera.streaming.fragments import FRAGMENT_SCHEMA, HEADER_KEY, split_contents
+from tessera.streaming.fragments import FRAGMENT_SCHEMA, HEADER_KEY, split_pieces
 
 HEADER_SCHEMA = (
     "reporting_entity_name STRING, reporting_entity_type STRING, last_updated_on STRING, version STRING"
@@ -45,14 +45,28 @@ ITEM_FIELDS = (
 )
 
 
+# Bytes of a document that travel as one row, so that a batch of rows is small however large documents are.
+_PIECE_BYTES = 4096
+
+
+def document_pieces(files: DataFrame) -> DataFrame:
+    """(file_name, content) rows of whole documents -> rows (file_name, start, piece) of their bytes, in order."""
+    whole = files.select("file_name", F.col("content").cast("binary").alias("content"))
+    starts = F.sequence(F.lit(0), F.octet_length("content"), F.lit(_PIECE_BYTES))
+    return whole.select("file_name", "content", F.explode(starts).alias("start")).select(
+        "file_name", "start", F.substring("content", F.col("start") + 1, F.lit(_PIECE_BYTES)).alias("piece")
+    )
+
+
 def split_documents(files: DataFrame) -> DataFrame:
     """(file_name, content) rows of whole documents -> fragment rows.
 
-    One document is split by one task; the fragments are then rebalanced
-    into partitions of like size, however large the input, so that the parse
-    that follows is even when one document is most of the data.
+    One document is split by one task, which reads it piece by piece; the
+    fragments are then rebalanced into partitions of like size, however large
+    the input, so that the parse that follows is even when one document is
+    most of the data.
     """
-    return files.select("file_name", "content").mapInArrow(split_contents, FRAGMENT_SCHEMA).hint("rebalance")
+    return document_pieces(files).mapInArrow(split_pieces, FRAGMENT_SCHEMA).hint("rebalance")
 
 
 def route(fragments: DataFrame, header_key: str) -> DataFrame:

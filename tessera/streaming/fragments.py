@@ -22,9 +22,12 @@ Spark's own JSON functions.
 
 from __future__ import annotations
 
+import codecs
 import io
 import json
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -33,7 +36,9 @@ from tessera.sources.files import locate
 SPLIT_KEYS = ("provider_references", "in_network")
 HEADER_KEY = ""
 FRAGMENT_SCHEMA = "file_name STRING, header_key STRING, ordinal BIGINT, json_payload STRING"
-DEFAULT_CHUNK = 1 << 24
+# Characters read at once, and those of fragments sent on at once; a longer element is read and sent whole.
+DEFAULT_CHUNK = 1 << 20
+DEFAULT_BATCH_CHARS = 1 << 22
 _WS = " \t\n\r"
 
 
@@ -164,20 +169,43 @@ def _batch(names, keys, ords, texts) -> pa.RecordBatch:
     )
 
 
-def split_contents(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK,
-                   max_rows: int = 4096, max_chars: int = 1 << 25) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` function over (file_name, content) rows holding whole documents."""
+class _PieceReader:
+    """Text of one document from its consecutive pieces of UTF-8 bytes."""
 
-    def rows():
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces = pieces
+        self.decoder = codecs.getincrementaldecoder("utf-8")()
+
+    def read(self, size: int) -> str:
+        """At least ``size`` characters, unless the document ends; a piece is never kept back."""
+        parts, length = [], 0
+        while length < size and (piece := next(self.pieces, None)) is not None:
+            parts.append(self.decoder.decode(piece))
+            length += len(parts[-1])
+        return "".join(parts)
+
+
+def split_pieces(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK,
+                 max_rows: int = 4096, max_chars: int = DEFAULT_BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` function over (file_name, start, piece) rows: documents cut into pieces of bytes, in order.
+
+    A piece that starts at 0 begins a new document.
+    """
+
+    def pieces():
+        document = 0
         for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            contents = batch.column("content")
-            for i, name in enumerate(names):
-                text = contents[i].as_py()
-                if text is None:
-                    continue
-                for key, ordinal, payload in split_document(io.StringIO(text), chunk):
-                    yield name, key, ordinal, payload
+            names, starts = batch.column("file_name").to_pylist(), batch.column("start").to_pylist()
+            for name, start, piece in zip(names, starts, batch.column("piece"), strict=True):
+                document += start == 0
+                yield document, name, piece.as_py()
+
+    def rows():
+        for _, own in groupby(pieces(), key=itemgetter(0)):
+            _, name, first = next(own)
+            reader = _PieceReader(chain([first], map(itemgetter(2), own)))
+            for key, ordinal, payload in split_document(reader, chunk):
+                yield name, key, ordinal, payload
 
     yield from _batches(rows(), max_rows, max_chars)
 
@@ -190,7 +218,7 @@ def open_text(path: str):
 
 
 def split_paths(batches: Iterator[pa.RecordBatch], chunk: int = DEFAULT_CHUNK,
-                max_rows: int = 4096, max_chars: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+                max_rows: int = 4096, max_chars: int = DEFAULT_BATCH_CHARS) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` function over rows with a ``path`` column: each task opens its files.
 
     The file name reported is the last path segment, without a ``.gz``

@@ -342,3 +342,17 @@ def test_tin_code_prices_edge_links(spark):
            for r in ops.tin_code_prices(summaries).collect()}
     # Tax id A: 2 prices x 2 listings of id 1 x 2 groups = 8 links; B: 2 prices x 1 listing x 1 group.
     assert got == {"A": (8, 1, 10.0, 30.0, 20.0), "B": (2, 1, 10.0, 30.0, 20.0)}
+
+
+def test_documents_are_split_from_small_pieces(spark):
+    # Made-up documents for the test, with characters of several bytes where pieces end.
+    docs = {f"{i}.json": {"in_network": [{"name": "x" * i + "☃é" * 5000}, {"name": "last"}], "version": "1"} for i in range(3)}
+    rows = [(name, json.dumps(doc, ensure_ascii=False)) for name, doc in docs.items()]
+    files = spark.createDataFrame([*rows, rows[0], (None, rows[1][1]), ("none", None)], "file_name STRING, content STRING").coalesce(1)
+    assert max(len(r.piece) for r in ops.document_pieces(files).collect()) <= 4096
+    got = Counter((r.file_name, r.header_key, r.ordinal, r.json_payload) for r in ops.split_documents(files).collect())
+    text = lambda value: json.dumps(value, ensure_ascii=False)
+    expected = Counter()
+    for name, doc in [*docs.items(), ("0.json", docs["0.json"]), (None, docs["1.json"])]:
+        expected.update([(name, "", 0, text({"version": "1"})), *((name, "in_network", i, text(x)) for i, x in enumerate(doc["in_network"]))])
+    assert got == expected
