@@ -8,7 +8,9 @@ map or struct access so they push down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import iso_date, year_month
@@ -200,32 +202,16 @@ def active_users(audit: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _active_user_grains(audit: DataFrame, count_expr, dedupe: bool) -> DataFrame:
-    """Daily and monthly users per workspace and account in one aggregation.
+# The four grains of active users: by day and by month, per workspace and for the account.
+_USER_GRAINS = [["day", "workspace_id"], ["day"], ["month", "workspace_id"], ["month"]]
 
-    With ``dedupe`` the log is first reduced to distinct (day, workspace,
-    email): that aggregation combines map-side, so a very active identity
-    costs one row per day and workspace, not one per event. One grouping-sets
-    aggregation then yields all four grains.
-    """
-    base = audit.where(F.col("user_identity.email").isNotNull()).select(
-        "event_date", "workspace_id", F.col("user_identity.email").alias("user_email")
-    )
-    if dedupe:
-        base = base.distinct()
-    base = (
-        base.select(
-            iso_date("event_date").alias("day"),
-            year_month("event_date").alias("month"),
-            "workspace_id",
-            "user_email",
-        )
+
+def _active_user_grains(users: DataFrame, count: Column) -> DataFrame:
+    """``count`` of users per grain, in one grouping-sets aggregation of rows ``(event_date, workspace_id, ...)``."""
+    dated = users.withColumns({"day": iso_date("event_date"), "month": year_month("event_date")})
+    agg = dated.groupingSets(_USER_GRAINS, "day", "month", "workspace_id").agg(
+        count.alias("active_users"), F.grouping("day").alias("g_day"), F.grouping("workspace_id").alias("g_ws")
     )
-    agg = base.groupingSets(
-        [["day", "workspace_id"], ["day"], ["month", "workspace_id"], ["month"]],
-        "day", "month", "workspace_id",
-    ).agg(count_expr("user_email").alias("active_users"),
-          F.grouping("day").alias("g_day"), F.grouping("workspace_id").alias("g_ws"))
     return agg.select(
         F.when(F.col("g_day") == 0, F.lit("day")).otherwise(F.lit("month")).alias("grain"),
         F.when(F.col("g_day") == 0, F.col("day")).otherwise(F.col("month")).alias("period"),
@@ -234,20 +220,44 @@ def _active_user_grains(audit: DataFrame, count_expr, dedupe: bool) -> DataFrame
     )
 
 
+def _user_events(audit: DataFrame) -> DataFrame:
+    email = F.col("user_identity.email")
+    return audit.where(email.isNotNull()).select("event_date", "workspace_id", email.alias("user_email"))
+
+
 def active_user_counts(audit: DataFrame) -> DataFrame:
-    """Exact daily and monthly active users per workspace and for the account."""
-    return _active_user_grains(audit, F.countDistinct, dedupe=True)
+    """Exact daily and monthly active users per workspace and for the account.
+
+    The log is first reduced to distinct (day, workspace, email): that
+    aggregation combines map-side, so a very active identity costs one row per
+    day and workspace, not one per event.
+    """
+    return _active_user_grains(_user_events(audit).distinct(), F.countDistinct("user_email"))
+
+
+def daily_user_sketches(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``(event_date, workspace_id, users)``: a HyperLogLog sketch of each workspace's users of a day.
+
+    A sketch takes a few bytes for each user up to a fixed size, so many quiet
+    workspaces need little memory. ``rsd`` is the relative standard deviation
+    of an estimate from merged sketches.
+    """
+    precision = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches leave out empty text, so they take a hash of it.
+    users = F.hll_sketch_agg(F.xxhash64("user_email"), precision)
+    return _user_events(audit).groupBy("event_date", "workspace_id").agg(users.alias("users"))
 
 
 def active_user_counts_approx(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`active_user_counts` with HyperLogLog++ sketches per group.
+    """As :func:`active_user_counts` with mergeable sketches per group.
 
-    No exact distinct step: each task builds fixed-size sketches and only
+    No exact distinct step: each task builds sketches of bounded size and only
     sketches are shuffled, so the cost does not grow with the number of
-    distinct users of a hot workspace. ``rsd`` is the relative standard
+    distinct users of a hot workspace. Months and the account merge the
+    sketches of days and workspaces. ``rsd`` is the relative standard
     deviation of each estimate.
     """
-    return _active_user_grains(audit, lambda c: F.approx_count_distinct(c, rsd), dedupe=False)
+    return _active_user_grains(daily_user_sketches(audit, rsd), F.hll_sketch_estimate(F.hll_union_agg("users")))
 
 
 def failed_requests(audit: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ def test_approx_counts_within_five_percent(spark, odd):
         assert abs(approx[k] - v) <= 0.05 * v, (k, v, approx[k])
 
 
+def test_sketches_of_few_users_are_small(spark):
+    events = spark.range(300).selectExpr("date'2024-01-01' AS event_date", "cast(id % 30 AS string) AS workspace_id", "named_struct('email', if(id < 30, '', string(id))) AS user_identity")
+    assert ops.daily_user_sketches(events).selectExpr("max(octet_length(users))").first()[0] < 200
+    counts = {(r.grain, r.workspace_id): r.active_users for r in ops.active_user_counts_approx(events).collect()}
+    assert counts == {(g, str(w)): 10 for g in ("day", "month") for w in range(30)} | {("day", "ALL"): 271, ("month", "ALL"): 271}
+
+
 def test_action_counts_other_service(spark, small):
     rows = plan.audit_action_counts(spark, small, service="jobs").collect()
     counts = [r.action_count for r in rows]
