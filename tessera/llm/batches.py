@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from tessera.llm.words import text_bytes
 
-# Bytes of text worked on at once, unless a single text is longer.
-TEXT_BYTES = 4_000_000
+# Bytes of text worked on at once, unless a single text is longer. Arrays of its words take about fifty times as much.
+TEXT_BYTES = 1_000_000
 
 
 def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,6 +23,8 @@ def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = TE
             end = max(end, at + 1)
             yield batch.slice(at, end - at)
             at = end
+    # The process stays for later tasks; Arrow would keep the memory of this one's batches.
+    pa.default_memory_pool().release_unused()
 
 
 def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:

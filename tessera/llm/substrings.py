@@ -26,9 +26,11 @@ from tessera.sources.tables import checkpoint_root, read_table
 RUN_WORDS = 13
 _ANCHOR_WORDS = 4
 # Passages of one index shard; it ends with the anchor that reaches this many.
-_SHARD_PASSAGES = 200_000
+_SHARD_PASSAGES = 50_000
 # An anchor with more than this share of all passages, and more than the least number, files each run by its own hash.
 _DENSE_SHARE, _DENSE_LEAST = 1 / 20_000, 10_000
+# Bytes of text cut into passages at once, unless a single text is longer; passages overlap, so together they are longer.
+_CUT_BYTES = 500_000
 # Anchors and removed spans up to this size are sent to every task instead of sorting the texts by them.
 _LOOKUP_ROWS, _LOOKUP_BYTES = 5_000_000, 192 << 20
 _SPACE = 0x20
@@ -106,7 +108,7 @@ def _passage_rows(texts: DataFrame, n: int, dense: np.ndarray) -> DataFrame:
     """Every passage of every text: document, place of its first word, anchor and words, and whether it is a run with a dense anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text", 2_000_000):
+        for batch in by_text_size(batches, "text", _CUT_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             starts, ends, firsts = word_spans(data, bounds)
             anchors, runs, counts, alone = _passages(hash_spans(data, starts, ends), firsts, n, dense)
