active_user_counts: shuffle one row per user and month

Symptom: counting active users shuffled 51 MB for a 0.03 GB log of 405 thousand events.
Evidence: each distinct day, workspace and user was sent once, then up to four times more, for each of the four counts (38 of the 51 MB).
Fix: reduce the log to one row per user, workspace and month with a bit for each active day; days and months are counted from these rows and their union over workspaces.
Effect: at 1 GB of input CPU 275 -> 227 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 80 MB; at 6 GB of input CPU 1122 -> 433 s, shuffle 3.49 -> 1.26 GB, spill 1.92 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 66 -> 9 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 235 -> 232 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 210 -> 80 MB.

@@ -206,10 +206,10 @@ def active_users(audit: DataFrame) -> DataFrame:
 _USER_GRAINS = [["day", "workspace_id"], ["day"], ["month", "workspace_id"], ["month"]]
 
 
-def _active_user_grains(users: DataFrame, count: Column) -> DataFrame:
+def _active_user_grains(users: DataFrame, count: Column, grains: list[list[str]] = _USER_GRAINS) -> DataFrame:
     """``count`` of users per grain, in one grouping-sets aggregation of rows ``(event_date, workspace_id, ...)``."""
     dated = users.withColumns({"day": iso_date("event_date"), "month": year_month("event_date")})
-    agg = dated.groupingSets(_USER_GRAINS, "day", "month", "workspace_id").agg(
+    agg = dated.groupingSets(grains, "day", "month", "workspace_id").agg(
         count.alias("active_users"), F.grouping("day").alias("g_day"), F.grouping("workspace_id").alias("g_ws")
     )
     return agg.select(
@@ -225,14 +225,35 @@ def _user_events(audit: DataFrame) -> DataFrame:
     return audit.where(email.isNotNull()).select("event_date", "workspace_id", email.alias("user_email"))
 
 
+def _active_days(months: DataFrame) -> DataFrame:
+    """``(event_date, workspace_id, new)``: one row for each bit of ``days``; ``new`` marks the first of the month."""
+    dated = months.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(30)))).where(F.getbit("days", "day") == 1)
+    earlier = F.expr("days & (shiftleft(1L, day) - 1)")
+    return dated.select(F.date_add("month_start", "day").alias("event_date"), "workspace_id", (earlier == 0).alias("new"))
+
+
 def active_user_counts(audit: DataFrame) -> DataFrame:
     """Exact daily and monthly active users per workspace and for the account.
 
-    The log is first reduced to distinct (day, workspace, email): that
-    aggregation combines map-side, so a very active identity costs one row per
-    day and workspace, not one per event.
+    The log is first reduced to one row for each user, workspace and month,
+    with a bit for each active day. Only these rows and their union over
+    workspaces are shuffled with the user; both combine map-side, so a very
+    active identity costs one row per month and workspace, not one per event.
+    Each user then counts once in each day, and in the month on the first day.
     """
-    return _active_user_grains(_user_events(audit).distinct(), F.countDistinct("user_email"))
+    # Events without a date are one day of a month without a date.
+    day_bit = F.expr("shiftleft(1L, coalesce(dayofmonth(event_date), 1) - 1)")
+    months = (
+        _user_events(audit)
+        .groupBy(F.trunc("event_date", "month").alias("month_start"), "workspace_id", "user_email")
+        .agg(F.bit_or(day_bit).alias("days"))
+    )
+    account = months.groupBy("month_start", "user_email").agg(F.bit_or("days").alias("days"), F.lit(None).cast("string").alias("workspace_id"))
+    count = F.when(F.grouping("day") == 0, F.count(F.lit(1))).otherwise(F.count_if("new"))
+    per_workspace, overall = ([g for g in _USER_GRAINS if ("workspace_id" in g) == named] for named in (True, False))
+    return _active_user_grains(_active_days(months), count, per_workspace).unionByName(
+        _active_user_grains(_active_days(account), count, overall)
+    )
 
 
 def daily_user_sketches(audit: DataFrame, rsd: float = 0.01) -> DataFrame:

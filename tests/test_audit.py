@@ -30,6 +30,35 @@ def test_matches_sql(spark, odd, name, job, sql, ordered):
     assert_same(job(spark, odd), odd, sql, ordered=ordered)
 
 
+def _user_log(spark):
+    """Months of all lengths, repeated events, missing days, workspaces and emails, and a workspace named as the account is."""
+    days = ["2024-02-29", "2024-02-01", "2024-01-31", "2024-03-01", "2023-12-31", None]
+    rows = [(day, w, u) for i, day in enumerate(days) for j, w in enumerate(["1", "2", "ALL", None]) for k, u in enumerate(["ann", "Ann", "", "bob", None]) if (i + 2 * j + 3 * k) % 4]
+    return rows, spark.createDataFrame(rows * 2, "event_date string, workspace_id string, email string").select(
+        F.to_date("event_date").alias("event_date"), "workspace_id", F.struct("email").alias("user_identity")
+    )
+
+
+def test_user_counts_of_odd_rows(spark):
+    rows, log = _user_log(spark)
+    users = {}
+    for day, workspace, email in rows:
+        if email is not None:
+            # The account's own rows are kept apart from those of a workspace of that name.
+            for grain, period in (("day", day), ("month", day and day[:7])):
+                for scope in ((workspace, False), ("ALL", True)):
+                    users.setdefault((grain, period, *scope), set()).add(email)
+    expected = [(*key[:3], len(found)) for key, found in users.items()]
+    assert sorted(map(tuple, ops.active_user_counts(log).collect()), key=repr) == sorted(expected, key=repr)
+    assert ops.active_user_counts(log.limit(0)).count() == 0
+
+
+def test_users_are_shuffled_by_month_only(spark):
+    plan = ops.active_user_counts(_user_log(spark)[1])._jdf.queryExecution().executedPlan().toString()
+    by_user = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "user_email" in line]
+    assert by_user and not any("event_date" in line or "day#" in line for line in by_user)
+
+
 def test_approx_counts_within_five_percent(spark, odd):
     exact = {tuple(r[:3]): r[3] for r in plan.active_user_counts(spark, odd).collect()}
     approx = {tuple(r[:3]): r[3] for r in plan.active_user_counts_approx(spark, odd).collect()}
