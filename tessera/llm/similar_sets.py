op4_ngram_jaccard_join: skip n-grams that decide no pair

Symptom: comparing sets by shared n-grams cost the most, and its shuffle grew faster than the documents.
Evidence: over 0.51 GB, 1.33 million rows with bitmaps (255 MB) were compared in 201 task seconds; many sets in them can't be similar.
Fix: leave out n-grams that come late in all of their sets, since the first one that similar sets share comes early in the smaller set, and tiles without a set of their own size band.
Effect: at 0.6 GB of input CPU 1534 -> 1780 s, shuffle 1.82 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 70 -> 66 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 16673 -> 12302 s, shuffle 30.49 -> 26.73 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 30.20 GB, longest task 97 -> 52 s, peak JVM execution memory of a task 780 -> 780 MB; with hot keys, at 0.6 GB of input CPU 1641 -> 1138 s, shuffle 0.81 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -88,11 +88,17 @@ def _frequent(documents: DataFrame, n: int) -> np.ndarray:
     return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """``(shingle, n, members_0, members_1)``: n-grams by which two sets or more meet, their number and a digest of their ids."""
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, n, members_0, members_1)``: n-grams by which two similar sets may meet, the number of sets and a digest of their ids.
+
+    Similar sets share ``2 * percent / (100 + percent)`` of the smaller one at
+    least, so the first n-gram that they share has as many of its n-grams from
+    there on. An n-gram that comes later in all of its sets decides no pair.
+    """
     members = [F.bit_xor(F.xxhash64(F.lit(salt), "doc_id")).alias(f"members_{salt}") for salt in (0, 1)]
-    met = sets.select("doc_id", F.explode("first").alias("shingle"))
-    return met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), *members).where("n > 1")
+    met = sets.select("doc_id", "n_shingles", F.posexplode("first").alias("at", "shingle"))
+    early = (100 + percent) * (F.col("n_shingles") - F.col("at")) >= 2 * percent * F.col("n_shingles")
+    return met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(early).alias("early"), *members).where("n > 1 AND early").drop("early")
 
 
 def _crowded(meetings: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -243,6 +249,7 @@ def _tiles(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
 def _blocks(tiles: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows of the tiles with sets of different components, once for each pair of blocks ``(left, right)`` that compares them.
 
+    A tile without a set of its own size band has no pairs, so it is left out.
     A large tile's largest component has blocks of its own, which meet those of
     the other sets but not each other. All its members go along: a set can be
     similar to any single one of them.
@@ -252,8 +259,8 @@ def _blocks(tiles: DataFrame, sets: DataFrame) -> DataFrame:
     room = F.greatest(F.lit(1), F.least(F.lit(_BLOCK_ROWS), F.floor(4 * _BLOCK_BYTES / F.max("n")))).alias("room")
     mixed = (
         known.groupBy(*tile)
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows"), room)
-        .where("low < high")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows"), room, F.max("own").alias("own"))
+        .where("own AND low < high")
         .select(*tile, "rows", "room")
         .checkpoint()
     )
@@ -321,7 +328,7 @@ def similar_groups(documents: DataFrame, n: int = 4, percent: int = 85) -> DataF
             .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "bitmap")])
             .checkpoint()
         )
-        meetings = _meetings(sets).checkpoint()
+        meetings = _meetings(sets, percent).checkpoint()
         crowded = _crowded(meetings, frequent)
         if not len(crowded):
             break

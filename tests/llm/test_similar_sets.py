@@ -65,6 +65,29 @@ def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
     assert all(frozenset((a, b)) in met for a in range(100, 130) for b in range(130))
 
 
+def test_sets_of_unlike_size_near_the_limit(spark):
+    """Sets of made-up words, each with variants that lack or add up to half of them, so that many pairs just reach the limit or miss it."""
+    rnd = random.Random(7)
+    rows = []
+    for k in range(40):
+        base = [f"b{k}w{i}" for i in range(rnd.randrange(5, 60))]
+        for _ in range(4):
+            kept = rnd.sample(base, rnd.randrange(len(base) // 2, len(base)) + 1)
+            rows.append((len(rows), " ".join(kept + [f"x{len(rows)}y{i}" for i in range(rnd.randrange(len(base) // 5 + 1))])))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), n=1, percent=70).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _brute_force(rows, n=1, percent=70)
+
+
+def test_meetings_that_decide_no_pair_are_left_out(spark):
+    # Of 100 n-grams, similar sets share 92 at least: the first that they share is among the first nine of one of them.
+    sets = spark.createDataFrame([(1, 100, list(range(16))), (2, 100, [50, *range(1, 16)])], "doc_id long, n_shingles long, first array<long>")
+    assert {r["shingle"] for r in similar_sets._meetings(sets, 85).collect()} == set(range(1, 9))
+    # Both sets of the second tile come from the smaller band.
+    tiles = spark.createDataFrame([(7, i, 50, band, band == 1) for band in (1, 2) for i in (1, 2)], "shingle long, doc_id long, n long, band int, own boolean")
+    rows = similar_sets._blocks(tiles, spark.createDataFrame([(1, 1), (2, 2)], "doc_id long, component long")).collect()
+    assert sorted((r["band"], r["doc_id"]) for r in rows) == [(1, 1), (1, 2)]
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
