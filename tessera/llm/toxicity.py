@@ -192,22 +192,24 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     )
     checkpoint_root(labelled.sparkSession)
     support = support.checkpoint()
+    # Log-likelihood ratio against a term that toxic documents hold as often as others: with as many candidates as
+    # there are, chance alone should not bring a single one over the bar.
+    share = n_toxic / max(n_toxic + n_clean, 1)
+    bar = 2 * math.log(max(support.count(), 2))
+    # Only toxic documents hold a term at best. One that can't pass even so needs no counting; rounding gets some room.
+    candidates = support.where(-2 * F.col("contexts") * F.log(F.lit(share)) > bar * (1 - 1e-9))
     held = rows.select((F.col("toxic") == 1).alias("bad"), F.explode(F.array_distinct(F.flatten(F.transform(F.array_distinct(_words("text")), _with_stems)))).alias("term"))
     used = (
-        lookup_join(held, support, "term", "inner")
+        lookup_join(held, candidates, "term", "inner")
         .groupBy("term")
         .agg(F.least(F.count_if("bad"), F.first("contexts")).alias("toxic"), F.count_if(~F.col("bad")).alias("clean"))
     )
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    # Log-likelihood ratio against a term that toxic documents hold as often as others: with as many candidates as
-    # there are, chance alone should not bring a single one over the bar.
-    share = n_toxic / max(n_toxic + n_clean, 1)
     n = F.col("toxic") + F.col("clean")
     surprise = 2 * (
         F.col("toxic") * F.log(F.greatest("toxic", F.lit(1)) / (n * share))
         + F.col("clean") * F.log(F.greatest("clean", F.lit(1)) / (n * (1 - share) + 1e-9))
     )
-    bar = 2 * math.log(max(support.count(), 2))
     strong = used.where(F.col("toxic") > 2 * F.col("clean")).withColumn("weight", weight).where((F.col("weight") > 2) & (surprise > bar))
     found = strong.select("term", F.least("weight", F.lit(_MOST_WEIGHT))).toArrow()
     weights = dict(zip(*(c.to_pylist() for c in found.columns), strict=True))

@@ -1,5 +1,6 @@
 import random
 
+from tessera.llm import toxicity
 from tessera.llm.toxicity import THRESHOLD, Lexicon, Trie, document_toxicity, learn_lexicon, score_texts
 from tessera.sources.tables import read_table
 
@@ -79,6 +80,24 @@ def test_terms_with_combining_marks(spark):
     assert all(lexicon.score(f"x {t} y") > THRESHOLD for t in terms)
 
 
+def test_terms_that_chance_explains_are_not_counted(spark, monkeypatch):
+    """Made-up words: one in 40 toxic texts, and one in three, which chance explains even if no other text holds it."""
+    join, counted = toxicity.lookup_join, []
+
+    def watched(left, right, *how):
+        counted.append({r["term"] for r in right.collect()})
+        return join(left, right, *how)
+
+    monkeypatch.setattr(toxicity, "lookup_join", watched)
+    toxic = [(f"p{k} badword", 1) for k in range(40)] + [(f"q{k} seldom", 1) for k in range(3)]
+    lexicon = learn_lexicon(spark.createDataFrame([*toxic, *[("plain", 0)] * 20], "text string, toxic int"))
+    assert counted == [{"badword", "badw*", "badwo*", "badwor*"}]
+    assert set(lexicon.terms) == {"badword"} and set(lexicon.stems) == {"badw", "badwo", "badwor"}
+    # Without harmless texts nothing tells toxic terms apart, and without toxic ones there are none.
+    for rows in (toxic, [("plain", 0)] * 20):
+        assert not learn_lexicon(spark.createDataFrame(rows, "text string, toxic int")).terms
+
+
 def test_no_labels_and_odd_texts(spark):
     lexicon = learn_lexicon(spark.createDataFrame([("a", None), (None, 1)], "text string, toxic int"))
     rows = spark.createDataFrame([(1, None, 9), (1, "", 9), (None, "x", 9)], "doc_id long, text string, score int")
